@@ -21,6 +21,8 @@ from dockflow.functions.keys import (
     path_decode,
 )
 from dockflow.functions.items import (
+    JSON_OPTIONS,
+    JSON_OPTIONS_TEXT,
     canonical_json,
     decode_message,
     encode_message,
@@ -32,6 +34,8 @@ from dockflow.functions.measures import clean, clean_nonneg, text_number
 
 __all__ = [
     "DATETIME_TEXT",
+    "JSON_OPTIONS",
+    "JSON_OPTIONS_TEXT",
     "MONTH_NAMES",
     "canonical_json",
     "clean",

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # microseconds in timestamps.
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
 
+# The same without a timestamp format, for bodies built from text and numbers only.
+JSON_OPTIONS_TEXT = {"ignoreNullFields": "false"}
+
 _NUMERIC_VARIANT = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
