@@ -65,7 +65,7 @@ def kv_put_tables(items: DataFrame, store: str, tables: Sequence[str] = KV_TABLE
     spark = items.sparkSession
     stage = f"{store}/_staging/{uuid.uuid4().hex[:12]}"
     items.where(F.col("table_name").isin(*tables)).write.partitionBy("table_name").parquet(stage)
-    staged = spark.read.parquet(stage)
+    staged = spark.read.schema(items.schema).parquet(stage)
     for t in tables:
         kv_put(staged.where(F.col("table_name") == t).drop("table_name"), f"{store}/{t}", keys)
 

@@ -142,7 +142,7 @@ def load_items(lines: DataFrame, files: DataFrame, head: int | None = None) -> D
 
     ``files`` has ``object_key``, ``landed_at``, ``header``, ``role`` and ``s``:
     data lines load into ``data_month`` (key ``s``), count lines into ``count_month``
-    (key ``s_count``), and each data file's daily means into ``agv_month`` (key ``s``).
+    (key ``s_count``), and each data file version's daily means into ``agv_month`` (key ``s``).
     """
     rows = file_lines(lines, files, head=head)
     key = F.when(F.col("role") == "data", F.col("s")).otherwise(F.concat("s", F.lit("_count")))
@@ -151,9 +151,9 @@ def load_items(lines: DataFrame, files: DataFrame, head: int | None = None) -> D
 
     v, h = F.col("values"), F.col("header")
     data = rows.where(F.col("role") == "data").select(
-        "s", F.dayofmonth(parse_timestamp(field(v, h, "departure"))).alias("day"),
+        *FILE_KEYS, "s", F.dayofmonth(parse_timestamp(field(v, h, "departure"))).alias("day"),
         *[text_number(field(v, h, hdr)).alias(out) for hdr, out in MEASURE_HEADERS.items()])
-    means = (data.where(F.col("day").isNotNull()).groupBy("s", "day")
+    means = (data.where(F.col("day").isNotNull()).groupBy(*FILE_KEYS, "s", "day")
              .agg(*[F.avg(c).alias(c) for c in MEASURE_HEADERS.values()]))
     avg_body = F.to_json(F.struct(*[F.col(c) for c in MEASURE_HEADERS.values()], F.col("s").alias("key")),
                          JSON_OPTIONS_TEXT)
