@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that write intermediate tables, sinks or streaming checkpoints place them under
-    this folder, which on a cluster must be on shared storage. The library never invents
-    a machine-local folder; the caller (or a test) sets the directory.
+    this folder, which on a cluster must be on shared storage. On a cluster the caller sets
+    it; only a local-mode session without one gets a fresh temporary folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own temporary
+        # folder is the shared folder of that one machine.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="dockflow-ckpt-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
