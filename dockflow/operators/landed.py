@@ -17,10 +17,12 @@ from dockflow.operators.flows import endpoint_counts
 from dockflow.operators.windows import head_per_group
 from dockflow.session import broadcast_if_small
 
-# Widest line a landed file may have; fields beyond it are ignored.
+# Upper bound on the fields of a header that the loader names; wider lines keep their
+# extra fields unnamed.
 MAX_FIELDS = 64
-_CSV_SCHEMA = ", ".join(f"c{i} STRING" for i in range(MAX_FIELDS))
-_CSV_OPTIONS = {"escape": '"'}
+
+# A comma that is followed by an even number of quotes lies outside any quoted field.
+_CSV_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 # Header names of the measure columns in landed data files, and the names they load as.
 MEASURE_HEADERS = {"distance (m)": "distance_m", "duration (sec.)": "duration_sec",
@@ -29,10 +31,20 @@ MEASURE_HEADERS = {"distance (m)": "distance_m", "duration (sec.)": "duration_se
 FILE_KEYS = ["object_key", "landed_at"]
 
 
+def _unquote(x: Column) -> Column:
+    quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
+    inner = F.replace(x.substr(F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))
+    text = F.when(quoted, inner).otherwise(x)
+    return F.when(text != "", text)
+
+
 def csv_fields(line) -> Column:
-    """The fields of one CSV line as an array (quotes honoured, empty field null)."""
-    parsed = F.from_csv(line, _CSV_SCHEMA, _CSV_OPTIONS)
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
+    """The fields of one CSV line as an array: quotes honoured (``""`` is a quote), empty field null.
+
+    The line is split on commas outside quotes with one regular expression, which keeps
+    the parse inside generated code instead of a per-row CSV parser.
+    """
+    return F.transform(F.split(line, _CSV_SEPARATOR), _unquote)
 
 
 def field(values, header, name: str) -> Column:
@@ -177,6 +189,9 @@ def count_file_drift(lines: DataFrame) -> DataFrame:
         F.col("s").alias("key"), field(v, h, "name").alias("name"),
         field(v, h, "departure_count").try_cast("bigint").alias("stored_departures"),
         field(v, h, "return_count").try_cast("bigint").alias("stored_returns"))
+    # A count file may list a name more than once; its stored count is then the sum.
+    stored = stored.groupBy("key", "name").agg(F.sum("stored_departures").alias("stored_departures"),
+                                               F.sum("stored_returns").alias("stored_returns"))
     j = stored.join(computed, ["key", "name"], "full_outer")
     differ = (~F.col("stored_departures").eqNullSafe(F.col("computed_departures"))
               | ~F.col("stored_returns").eqNullSafe(F.col("computed_returns")))
