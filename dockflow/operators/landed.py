@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dockflow.functions import JSON_OPTIONS_TEXT, key_stem, text_number
 from dockflow.functions.calendar import parse_timestamp
 from dockflow.operators.flows import endpoint_counts
-from dockflow.operators.windows import head_per_group
+from dockflow.operators.windows import head_per_source
 from dockflow.session import broadcast_if_small
 
 # Upper bound on the fields of a header that the loader names; wider lines keep their
@@ -91,7 +91,7 @@ def file_lines(lines: DataFrame, catalog: DataFrame, head: int | None = None) ->
     cat = broadcast_if_small(catalog)
     joined = body.join(cat, FILE_KEYS, "inner")
     if head is not None:
-        joined = head_per_group(joined, head, FILE_KEYS, ["line_no"])
+        joined = head_per_source(joined, head, FILE_KEYS, ["line_no"])
     return joined.withColumn("values", csv_fields("line"))
 
 

@@ -31,6 +31,16 @@ def dated_rows(df: DataFrame, text_col: str = "departure") -> DataFrame:
             .withColumn("day", F.dayofmonth("departure_at")))
 
 
+def month_filter(df: DataFrame, ts_col: str, month: int) -> DataFrame:
+    """Rows whose timestamp falls in month of year ``month`` (1..12), any year."""
+    return df.where(F.month(ts_col) == month)
+
+
+def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Keep the columns named in ``mapping``, renamed to its values, in that order."""
+    return df.withColumnsRenamed(mapping).select(*mapping.values())
+
+
 def distinct_trips(df: DataFrame, id_col: str = "id") -> DataFrame:
     """One row per trip id; copies are identical, so any copy stands for the trip."""
     return df.dropDuplicates([id_col])

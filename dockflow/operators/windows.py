@@ -29,7 +29,7 @@ def row_index(df: DataFrame, order: Sequence[str | Column], by: Sequence[str] =
             .drop("_pid", "_mono", "_offset", "_first"))
 
 
-def head_per_group(df: DataFrame, n: int, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+def head_per_source(df: DataFrame, n: int, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The first ``n`` rows of each group in ``order``.
 
     Planned as a window group limit, so each map task keeps at most ``n`` rows per group

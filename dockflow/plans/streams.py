@@ -85,7 +85,7 @@ def stream_queue_resume(spark: SparkSession, root: str, work: str | None = None)
     work = work or new_work_dir(spark, "stream_queue_resume")
     msgs = stream_table(spark, root, "queue_messages")
     out = nt.unacked_count_messages(msgs).select("message_id", "key", F.lit(True).alias("redeliver"))
-    sj.run_until_caught_up(sj.file_sink(out, f"{work}/redeliver", f"{work}/checkpoint"))
+    sj.run_until_caught_up(sj.stream_resume(out, f"{work}/redeliver", f"{work}/checkpoint", ("message_id",)))
     return spark.read.parquet(f"{work}/redeliver")
 
 
@@ -93,10 +93,9 @@ def stream_load_months(spark: SparkSession, root: str, work: str | None = None)
     """File pairs loaded into the three key-value tables as their arrivals stream in."""
     work = work or new_work_dir(spark, "stream_load_months")
     store = f"{work}/tables"
-    sj.ensure_tables(spark, store)
     lines = read_table(spark, root, "landed_lines")
     pairs = sj.stream_pairs(stream_table(spark, root, "object_arrivals"))
-    sj.run_until_caught_up(sj.batch_sink(pairs, f"{work}/checkpoint", sj.load_pairs(lines, store)))
+    sj.run_until_caught_up(sj.stream_fanout(pairs, lines, store, f"{work}/checkpoint"))
     return kv.read_kv_tables(spark, store)
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.functions import month_name
+from dockflow.functions import key_stem, month_name, object_key
 from dockflow.operators.windows import row_index
 
 CSV_WRITE_OPTIONS = {
@@ -47,6 +47,11 @@ def restore_id(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("_c0", "id") if "_c0" in df.columns else df
 
 
+def tag_source_key(df: DataFrame, path_col: str = "_metadata.file_path") -> DataFrame:
+    """Add ``key``: the stem of the file each row came from (``may`` for ``.../may.csv``)."""
+    return df.withColumn("key", key_stem(object_key(F.col(path_col))))
+
+
 def from_export_headers(df: DataFrame) -> DataFrame:
     """Rename export headers (``distance (m)`` ...) to engine names, and ``_c0`` to ``id``."""
     back = {v: k for k, v in EXPORT_HEADERS.items() if v}

@@ -142,3 +142,21 @@ def ensure_tables(spark: SparkSession, store: str) -> None:
     for t in kv.KV_TABLES:
         if kv.read_kv_table(spark, f"{store}/{t}") is None:
             kv.replace_table(spark, f"{store}/{t}")
+
+
+def stream_fanout(pairs: DataFrame, lines: DataFrame, store: str, checkpoint: str) -> StreamingQuery:
+    """For each streamed pair, load trips, station counts and daily averages into the three tables."""
+    ensure_tables(pairs.sparkSession, store)
+    return batch_sink(pairs, checkpoint, load_pairs(lines, store))
+
+
+def stream_resume(stream: DataFrame, table_path: str, checkpoint: str,
+                  keys: tuple[str, ...] = kv.ITEM_KEYS) -> StreamingQuery:
+    """Incrementally load a stream of items into one key-value table.
+
+    Progress lives in ``checkpoint``: acknowledged batches are not read again, and a batch
+    that is replayed after a stop is anti-joined away by :func:`kv_put`, so it adds nothing.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        kv.kv_put(batch, table_path, keys)
+    return batch_sink(stream, checkpoint, write)
