@@ -5,12 +5,14 @@ from dockflow.functions.calendar import (
     MONTH_NAMES,
     day_of_month,
     epoch_instant,
+    micros_between,
     month_key,
     month_name,
     month_name_of_number,
     month_of_year,
     parse_timestamp,
     seconds_between,
+    wall_micros,
 )
 from dockflow.functions.keys import (
     form_decode,
@@ -48,6 +50,7 @@ __all__ = [
     "json_object_or_null",
     "key_kind",
     "key_stem",
+    "micros_between",
     "month_key",
     "month_name",
     "month_name_of_number",
@@ -60,4 +63,5 @@ __all__ = [
     "path_decode",
     "seconds_between",
     "text_number",
+    "wall_micros",
 ]

@@ -64,18 +64,35 @@ def month_key(name, kind: str = "data") -> Column:
     return F.concat(_col(name), F.lit(suffix))
 
 
+def wall_micros(ts) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a ``timestamp_ntz`` wall-clock value.
+
+    Computed from the calendar fields, so no session time zone (and no daylight-saving
+    shift) enters the arithmetic.
+    """
+    ts = _col(ts)
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    secs = F.hour(ts).cast("bigint") * 3600 + F.minute(ts).cast("bigint") * 60
+    frac = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+    return days * 86_400_000_000 + secs * 1_000_000 + frac
+
+
+def micros_between(start, end) -> Column:
+    """Microseconds from ``start`` to ``end`` (both wall-clock ``timestamp_ntz``)."""
+    return wall_micros(end) - wall_micros(start)
+
+
 def epoch_instant(ts) -> Column:
     """A ``timestamp`` for a ``timestamp_ntz`` wall-clock value, read as UTC.
 
     Watermarks need ``timestamp``; a plain cast would depend on the session time zone and
     fold daylight-saving gaps, so the wall clock is mapped through epoch microseconds.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))
-    return F.timestamp_micros(micros)
+    return F.timestamp_micros(wall_micros(ts))
 
 
 def seconds_between(start, end) -> Column:
     """Whole seconds from ``start`` to ``end``, the fraction truncated toward zero."""
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    micros = micros_between(start, end)
     return (F.when(micros >= 0, F.floor(micros / 1_000_000))
             .otherwise(-F.floor(-micros / 1_000_000))).cast("bigint")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockflow.functions import clean, clean_nonneg, seconds_between
+from dockflow.functions import clean, clean_nonneg, micros_between, seconds_between
 from dockflow.operators.trips import dated_rows, distinct_trips
 from dockflow.session import broadcast_if_small
 
@@ -106,7 +106,7 @@ def late_trip_rows(trips: DataFrame, min_lag_sec: int = 86400, block_size: int =
     earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("prior_hw", F.max("bmax").over(earlier)).select("block", "prior_hw")
     t = t.join(blocks, "block", "left").withColumn("high_water", F.greatest("block_hw", "prior_hw"))
-    late = t.where(F.timestamp_diff("MICROSECOND", "departure_at", "high_water") > min_lag_sec * 1_000_000)
+    late = t.where(micros_between("departure_at", "high_water") > min_lag_sec * 1_000_000)
     return late.select("id", F.col("departure_at").alias("departure"),
                        seconds_between("departure_at", "high_water").alias("lag_sec"))
 

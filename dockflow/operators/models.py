@@ -37,7 +37,8 @@ def daily_demand_forecast(trips: DataFrame, horizon_days: int = 7, history_weeks
     """
     t = dated_rows(distinct_trips(trips.select("id", "departure", "departure_id")))
     t = t.where(F.col("departure_id").isNotNull()).withColumn("d", F.to_date("departure_at"))
-    end = t.select(F.max("d")).scalar()
+    # The last dated day; copies share their departure, so no de-duplication is needed here.
+    end = dated_rows(trips.select("departure")).select(F.to_date(F.max("departure_at"))).scalar()
     window_days = history_weeks * 7
     hist = t.where(F.col("d") > F.date_sub(end, window_days))
     daily = hist.groupBy(F.col("departure_id").alias("station_id"), "d").agg(F.count(F.lit(1)).alias("n"))
@@ -63,10 +64,14 @@ def trip_duration_anomalies(trips: DataFrame, z_threshold: float = 4.0, min_rout
     """Trips whose duration is far from what their route, distance and hour predict.
 
     Model: log duration = a_h + b_h * log(1 + distance), fitted per hour of departure over
-    all valid trips. Residuals are then centred and scaled per route by the median and the
-    median absolute deviation (sketched quantiles), or globally for routes with fewer than
-    ``min_route_trips`` trips. A trip is flagged when its robust z-score exceeds
-    ``z_threshold`` in either direction.
+    all valid trips. Residuals are then centred by the route's median and scaled by its
+    interquartile range (IQR / 1.349 estimates a standard deviation robustly), both from
+    one sketched-quantile aggregation per route; routes with fewer than
+    ``min_route_trips`` trips use the quantiles of all residuals. A trip is flagged when
+    its robust z-score exceeds ``z_threshold`` in either direction.
+
+    The whole model is one query: the hour fit (24 rows) and the global quantiles (1 row)
+    are broadcast by construction, and the per-route table is joined back by route.
     """
     t = dated_rows(distinct_trips(trips.select("id", "departure", "departure_id", "return_id",
                                                "distance_m", "duration_sec")))
@@ -79,21 +84,16 @@ def trip_duration_anomalies(trips: DataFrame, z_threshold: float = 4.0, min_rout
                                 F.avg("y").alias("ybar"))
     fit = fit.select("hour", F.coalesce("a", "ybar").alias("a"), F.coalesce("b", F.lit(0.0)).alias("b"))
     scored = t.join(F.broadcast(fit), "hour").withColumn("r", F.col("y") - F.col("a") - F.col("b") * F.col("x"))
-    route_med = scored.groupBy("departure_id", "return_id").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("r", 0.5, accuracy).alias("med"))
-    with_med = scored.join(route_med, ["departure_id", "return_id"])
-    route_mad = with_med.groupBy("departure_id", "return_id").agg(
-        F.percentile_approx(F.abs(F.col("r") - F.col("med")), 0.5, accuracy).alias("mad"))
-    glob = scored.agg(F.percentile_approx("r", 0.5, accuracy).alias("gmed"))
-    gmed = glob.first()["gmed"]
-    gmad = scored.agg(F.percentile_approx(F.abs(F.col("r") - F.lit(gmed)), 0.5, accuracy)).first()[0]
-    routes = route_med.join(route_mad, ["departure_id", "return_id"])
+    quartiles = F.percentile_approx("r", [0.25, 0.5, 0.75], accuracy)
+    routes = (scored.groupBy("departure_id", "return_id")
+              .agg(F.count(F.lit(1)).alias("n"), quartiles.alias("q")))
+    overall = scored.agg(quartiles.alias("gq")).withColumn("_one", F.lit(1))
     use_route = F.col("n") >= min_route_trips
-    routes = routes.select(
-        "departure_id", "return_id",
-        F.when(use_route, F.col("med")).otherwise(F.lit(gmed)).alias("center"),
-        F.greatest(F.when(use_route, F.col("mad")).otherwise(F.lit(gmad)), F.lit(1e-3)).alias("scale"))
-    z = (F.col("r") - F.col("center")) / (F.lit(1.4826) * F.col("scale"))
+    q = F.when(use_route, F.col("q")).otherwise(F.col("gq"))
+    routes = (routes.withColumn("_one", F.lit(1)).join(F.broadcast(overall), "_one")
+              .select("departure_id", "return_id", q[1].alias("center"),
+                      F.greatest((q[2] - q[0]) / F.lit(1.349), F.lit(1e-3)).alias("scale")))
+    z = (F.col("r") - F.col("center")) / F.col("scale")
     expected = F.exp(F.col("a") + F.col("b") * F.col("x") + F.col("center"))
     out = (scored.join(routes, ["departure_id", "return_id"])
            .select("id", "departure_id", "return_id", "departure_at", "distance_m", "duration_sec",
