@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockflow.session import BROADCAST_MAX_ROWS
+
 
 def trip_edges(trips: DataFrame) -> DataFrame:
     """Directed weighted edges: trips per (src, dst) over distinct trip ids with both ends known."""
@@ -55,29 +57,49 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, ma
     return labels.select(F.col("v").alias("station_id"), F.col("label").alias("component"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 200) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rounds: int = 400,
+             rounds_per_check: int = 10) -> DataFrame:
     """Stationary PageRank of a weighted directed graph; dangling mass is spread evenly.
 
     rank(v) = (1-d)/V + d * (sum_a rank(a) w(a,v)/out(a) + sum_dangling rank / V).
-    Iterates until the largest change is below ``tol``.
+    Because dangling mass is spread like the teleport term, the ranks are proportional to
+    the solution of x = (1-d)/V + d * P'x, where dangling vertices simply have no out
+    edges; that iteration needs no global sum per round. Rounds run in groups of
+    ``rounds_per_check`` (each a join and an aggregation), the group is checkpointed, and
+    the loop stops when the last round changed no value by ``tol`` or more. The result is
+    normalised to sum to one.
     """
     vertices = edges.select(F.col("src").alias("v")).union(edges.select(F.col("dst").alias("v"))).distinct()
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
     norm = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).checkpoint()
+    vertices = vertices.checkpoint()
     n = vertices.count()
-    has_out = out.select(F.col("src").alias("v"), F.lit(True).alias("has_out"))
-    ranks = vertices.join(has_out, "v", "left").select(
-        "v", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")).checkpoint()
-    for _ in range(max_rounds):
-        dangling = ranks.where(~F.col("has_out")).select(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-        contrib = (norm.join(ranks.select(F.col("v").alias("src"), "rank"), "src")
-                   .groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = (ranks.select("v", "has_out", F.col("rank").alias("old")).join(contrib, "v", "left")
-               .select("v", "has_out", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"), "old")
-               .checkpoint())
-        delta = new.select(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks = new.drop("old")
+    teleport = (1.0 - damping) / n
+
+    # The vertex values are broadcast into each round's joins when the counted number of
+    # vertices proves them small; otherwise both joins shuffle.
+    small = n <= BROADCAST_MAX_ROWS
+
+    def bc(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
+    def step(x: DataFrame) -> DataFrame:
+        # x is referenced once per round, so the plan of a group of rounds stays linear.
+        contrib = (norm.join(bc(x.select(F.col("v").alias("src"), "x")), "src")
+                   .groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("x") * F.col("p")).alias("c")))
+        return (vertices.join(bc(contrib), "v", "left")
+                .select("v", (F.lit(teleport) + damping * F.coalesce("c", F.lit(0.0))).alias("x")))
+
+    x = vertices.select("v", F.lit(1.0 / n).alias("x"))
+    done = 0
+    while done < max_rounds:
+        for _ in range(rounds_per_check - 1):
+            x = step(x)
+        last = step(x).join(x.select("v", F.col("x").alias("old")), "v").checkpoint()
+        done += rounds_per_check
+        delta = last.select(F.max(F.abs(F.col("x") - F.col("old")))).first()[0]
+        x = last.select("v", "x")
         if delta is None or delta < tol:
             break
-    return ranks.select(F.col("v").alias("station_id"), "rank")
+    total = x.select(F.sum("x")).first()[0]
+    return x.select(F.col("v").alias("station_id"), (F.col("x") / F.lit(total)).alias("rank"))

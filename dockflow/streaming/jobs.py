@@ -121,12 +121,21 @@ def kv_merge_batches(store: str) -> Callable[[DataFrame, int], None]:
 def load_pairs(lines: DataFrame, store: str) -> Callable[[DataFrame, int], None]:
     """A batch writer that loads each pair's landed versions into the three tables.
 
-    Only data keys ``<s>.csv`` with count keys ``<s>_count.csv`` load. The versions are
-    joined to the landed lines by (key, landed time); no path or row goes to the driver.
+    Only data keys ``<s>.csv`` with count keys ``<s>_count.csv`` load. The batch's pairs
+    are first written under ``<store>/_pairs/batch_id=<id>`` (a replay overwrites them),
+    so the streaming join runs once per batch however often the load reads the pairs; the
+    versions are then joined to the landed lines by (key, landed time), and no path or row
+    goes to the driver.
     """
     def write(pairs: DataFrame, batch_id: int) -> None:
-        p = pairs.where((F.col("data_key") == F.concat("pair_key", F.lit(".csv")))
-                        & (F.col("count_key") == F.concat("pair_key", F.lit("_count.csv"))))
+        spark = pairs.sparkSession
+        staged_path = f"{store}/_pairs/batch_id={batch_id}"
+        pairs.write.mode("overwrite").parquet(staged_path)
+        p = spark.read.schema(pairs.schema).parquet(staged_path)
+        if p.isEmpty():
+            return
+        p = p.where((F.col("data_key") == F.concat("pair_key", F.lit(".csv")))
+                    & (F.col("count_key") == F.concat("pair_key", F.lit("_count.csv"))))
         files = (p.select(F.col("data_key").alias("object_key"), F.col("data_at").alias("landed_at"),
                           F.lit("data").alias("role"), F.col("pair_key").alias("s"))
                  .union(p.select(F.col("count_key").alias("object_key"), F.col("count_at").alias("landed_at"),
