@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockflow.functions import clean, clean_nonneg, micros_between, seconds_between
+from dockflow.functions import clean, clean_nonneg, micros_between, parse_timestamp, seconds_between
 from dockflow.operators.trips import dated_rows, distinct_trips
 from dockflow.session import broadcast_if_small
 
@@ -187,3 +187,36 @@ def station_name_variants(trips: DataFrame, stations: DataFrame) -> DataFrame:
             .where(F.col("name_used") != F.col("registry_name"))
             .select("station_id", "name_used", "registry_name", "occurrences",
                     (fold_name(F.col("name_used")) == fold_name(F.col("registry_name"))).alias("fold_equal")))
+
+
+def trip_time_consistency(trips: DataFrame, tolerance_sec: int = 60) -> DataFrame:
+    """Dated trips whose return time contradicts the departure or the recorded duration.
+
+    ``issue`` is ``no_return`` when the return text is not a real date-time,
+    ``return_before_departure`` when it is earlier than the departure, and
+    ``duration_mismatch`` when the elapsed wall-clock time differs from ``duration_sec``
+    (when present) by more than ``tolerance_sec``.
+    """
+    t = dated_rows(distinct_trips(trips.select("id", "departure", "return_time", "duration_sec")))
+    t = t.withColumn("return_at", parse_timestamp("return_time"))
+    elapsed = micros_between("departure_at", "return_at") / F.lit(1_000_000.0)
+    dur = clean(F.col("duration_sec"))
+    issue = (F.when(F.col("return_at").isNull(), F.lit("no_return"))
+             .when(F.col("return_at") < F.col("departure_at"), F.lit("return_before_departure"))
+             .when(dur.isNotNull() & (F.abs(elapsed - dur) > tolerance_sec), F.lit("duration_mismatch")))
+    return (t.select("id", "departure_at", "return_at", "duration_sec", elapsed.alias("elapsed_sec"), issue.alias("issue"))
+            .where(F.col("issue").isNotNull()))
+
+
+def station_capacity_pressure(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Daily departures and arrivals per registry station relative to its dock capacity.
+
+    ``turnover`` is (departures + arrivals) / capacity and ``net_per_dock`` is
+    (arrivals - departures) / capacity; stations without a positive capacity are left out.
+    """
+    flow = station_net_flow_daily(trips)
+    cap = broadcast_if_small(stations.where(F.col("capacity") > 0).select("station_id", "capacity"))
+    return (flow.join(cap, "station_id", "inner")
+            .select("day", "station_id", "capacity", "departures", "arrivals",
+                    ((F.col("departures") + F.col("arrivals")) / F.col("capacity")).alias("turnover"),
+                    (F.col("net") / F.col("capacity")).alias("net_per_dock")))

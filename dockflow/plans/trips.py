@@ -310,3 +310,37 @@ SELECT id, departure_at, CAST(month(departure_at) AS INT) AS month, lower(monthn
        CASE WHEN NOT isnan(air_temp_c) THEN air_temp_c END AS air_temp_c
 FROM p
 """
+
+
+def trip_time_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Dated trips whose return time contradicts the departure or the recorded duration."""
+    return analytics.trip_time_consistency(_trips(spark, root))
+
+
+TRIP_TIME_CONSISTENCY_SQL = DATED_TRIPS_SQL + r"""
+, r AS (SELECT *, CASE WHEN regexp_full_match(return_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+                       THEN TRY_CAST(return_time AS TIMESTAMP) END AS return_at FROM u),
+e AS (SELECT *, (epoch_us(return_at) - epoch_us(departure_at)) / 1e6 AS elapsed_sec FROM r),
+i AS (SELECT id, departure_at, return_at, duration_sec, elapsed_sec,
+             CASE WHEN return_at IS NULL THEN 'no_return'
+                  WHEN return_at < departure_at THEN 'return_before_departure'
+                  WHEN duration_sec IS NOT NULL AND NOT isnan(duration_sec) AND abs(elapsed_sec - duration_sec) > 60
+                  THEN 'duration_mismatch' END AS issue FROM e)
+SELECT * FROM i WHERE issue IS NOT NULL
+"""
+
+
+def station_capacity_pressure(spark: SparkSession, root: str) -> DataFrame:
+    """Daily station departures and arrivals relative to dock capacity."""
+    return analytics.station_capacity_pressure(_trips(spark, root), read_table(spark, root, "stations"))
+
+
+STATION_CAPACITY_PRESSURE_SQL = DATED_TRIPS_SQL + """
+, e AS (SELECT CAST(departure_at AS DATE) AS day, departure_id AS station_id, 1 AS d, 0 AS a FROM u
+        UNION ALL SELECT CAST(departure_at AS DATE), return_id, 0, 1 FROM u),
+f AS (SELECT day, station_id, sum(d)::BIGINT AS departures, sum(a)::BIGINT AS arrivals
+      FROM e WHERE station_id IS NOT NULL GROUP BY 1, 2)
+SELECT f.day, f.station_id, s.capacity, f.departures, f.arrivals,
+       (f.departures + f.arrivals) / s.capacity AS turnover, (f.arrivals - f.departures) / s.capacity AS net_per_dock
+FROM f JOIN stations s ON s.station_id = f.station_id WHERE s.capacity > 0
+"""

@@ -28,6 +28,8 @@ CASES = [
     (jobs.station_name_variants, jobs.STATION_NAME_VARIANTS_SQL),
     (jobs.duplicate_trip_rows, jobs.DUPLICATE_TRIP_ROWS_SQL),
     (jobs.parse_trip_records, jobs.PARSE_TRIP_RECORDS_SQL),
+    (jobs.trip_time_consistency, jobs.TRIP_TIME_CONSISTENCY_SQL),
+    (jobs.station_capacity_pressure, jobs.STATION_CAPACITY_PRESSURE_SQL),
 ]
 
 
