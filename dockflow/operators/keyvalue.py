@@ -56,11 +56,12 @@ def kv_put(items: DataFrame, path: str, keys: Sequence[str] = ITEM_KEYS) -> None
 
 
 def kv_put_tables(items: DataFrame, store: str, tables: Sequence[str] = KV_TABLES,
-                  keys: Sequence[str] = ITEM_KEYS) -> None:
+                  keys: Sequence[str] = ITEM_KEYS) -> DataFrame:
     """Load items tagged with ``table_name`` into one table folder per name under ``store``.
 
     The items are staged once, partitioned by table name, so each table's load reads only
-    its own partition instead of recomputing the items.
+    its own partition instead of recomputing the items. Returns the staged items, so a
+    caller can report what it loaded without computing the items again.
     """
     spark = items.sparkSession
     stage = f"{store}/_staging/{uuid.uuid4().hex[:12]}"
@@ -68,6 +69,7 @@ def kv_put_tables(items: DataFrame, store: str, tables: Sequence[str] = KV_TABLE
     staged = spark.read.schema(items.schema).parquet(stage)
     for t in tables:
         kv_put(staged.where(F.col("table_name") == t).drop("table_name"), f"{store}/{t}", keys)
+    return staged.select(*items.columns)
 
 
 def read_kv_tables(spark: SparkSession, store: str, tables: Sequence[str] = KV_TABLES) -> DataFrame:

@@ -83,9 +83,7 @@ def load_new_items(spark: SparkSession, root: str) -> DataFrame:
     puts = _puts(spark, root)
     kv.kv_put_tables(puts.select("table_name", "id", "body"), store)
     candidates = ld.load_items(lines, ld.paired_catalog(ld.file_catalog(lines)))
-    added = new_items(candidates, puts)
-    kv.kv_put_tables(added, store)
-    return added
+    return kv.kv_put_tables(new_items(candidates, puts), store)
 
 
 def kv_merge_puts(spark: SparkSession, root: str) -> DataFrame:
