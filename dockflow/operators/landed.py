@@ -15,7 +15,7 @@ from dockflow.functions import JSON_OPTIONS_TEXT, key_stem, text_number
 from dockflow.functions.calendar import parse_timestamp
 from dockflow.operators.flows import endpoint_counts
 from dockflow.operators.windows import head_per_source
-from dockflow.session import broadcast_if_small
+from dockflow.session import broadcast_if_small, checkpoint_root
 
 # Upper bound on the fields of a header that the loader names; wider lines keep their
 # extra fields unnamed.
@@ -59,10 +59,23 @@ def latest_versions(lines: DataFrame) -> DataFrame:
 
 
 def file_catalog(lines: DataFrame, versions: DataFrame | None = None) -> DataFrame:
-    """One row per file version (latest by default) with ``stem`` and parsed ``header``."""
-    versions = latest_versions(lines) if versions is None else versions.select(*FILE_KEYS).distinct()
-    headers = lines.where(F.col("line_no") == 1).select(*FILE_KEYS, csv_fields("line").alias("header"))
-    return (versions.join(headers, FILE_KEYS, "left")
+    """One row per file version (latest by default) with ``stem`` and parsed ``header``.
+
+    The latest version and its header line come from one aggregation per object key (a
+    version holds one line 1), so the catalog costs a single map-side combined scan of the
+    lines. Given ``versions``, their header lines are looked up instead.
+    """
+    if versions is None:
+        first = F.col("line_no") == 1
+        cat = (lines.groupBy("object_key")
+               .agg(F.max("landed_at").alias("landed_at"),
+                    F.max(F.when(first, F.col("landed_at"))).alias("_header_at"),
+                    F.max_by(F.when(first, F.col("line")), F.when(first, F.col("landed_at"))).alias("_h"))
+               .select(*FILE_KEYS, F.when(F.col("_header_at") == F.col("landed_at"), F.col("_h")).alias("_h")))
+    else:
+        headers = lines.where(F.col("line_no") == 1).select(*FILE_KEYS, F.col("line").alias("_h"))
+        cat = versions.select(*FILE_KEYS).distinct().join(headers, FILE_KEYS, "left")
+    return (cat.select(*FILE_KEYS, csv_fields("_h").alias("header"))
             .withColumn("stem", key_stem("object_key")))
 
 
@@ -88,7 +101,10 @@ def file_lines(lines: DataFrame, catalog: DataFrame, head: int | None = None) ->
     applied before the shuffle).
     """
     body = lines.where(F.col("line_no") >= 2)
-    cat = broadcast_if_small(catalog)
+    # The catalog is computed once into the shared checkpoint folder, so neither its size
+    # check nor the join scans the lines again for it.
+    checkpoint_root(lines.sparkSession)
+    cat = broadcast_if_small(catalog.checkpoint())
     joined = body.join(cat, FILE_KEYS, "inner")
     if head is not None:
         joined = head_per_source(joined, head, FILE_KEYS, ["line_no"])
