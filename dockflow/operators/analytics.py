@@ -197,7 +197,7 @@ def trip_time_consistency(trips: DataFrame, tolerance_sec: int = 60) -> DataFram
     ``duration_mismatch`` when the elapsed wall-clock time differs from ``duration_sec``
     (when present) by more than ``tolerance_sec``.
     """
-    t = dated_rows(distinct_trips(trips.select("id", "departure", "return_time", "duration_sec")))
+    t = dated_rows(distinct_trips(trips.select("id", "departure", "return_time", "duration_sec"), exact=True))
     t = t.withColumn("return_at", parse_timestamp("return_time"))
     elapsed = micros_between("departure_at", "return_at") / F.lit(1_000_000.0)
     dur = clean(F.col("duration_sec"))

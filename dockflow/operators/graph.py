@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockflow.operators.trips import distinct_trips
 from dockflow.session import BROADCAST_MAX_ROWS
 
 
 def trip_edges(trips: DataFrame) -> DataFrame:
     """Directed weighted edges: trips per (src, dst) over distinct trip ids with both ends known."""
-    t = (trips.select("id", "departure_id", "return_id").dropDuplicates(["id"])
+    t = (distinct_trips(trips.select("id", "departure_id", "return_id"))
          .where(F.col("departure_id").isNotNull() & F.col("return_id").isNotNull()))
     return (t.groupBy(F.col("departure_id").alias("src"), F.col("return_id").alias("dst"))
             .agg(F.count(F.lit(1)).cast("double").alias("w")))

@@ -74,7 +74,7 @@ def trip_duration_anomalies(trips: DataFrame, z_threshold: float = 4.0, min_rout
     are broadcast by construction, and the per-route table is joined back by route.
     """
     t = dated_rows(distinct_trips(trips.select("id", "departure", "departure_id", "return_id",
-                                               "distance_m", "duration_sec")))
+                                               "distance_m", "duration_sec"), exact=True))
     t = t.where(F.col("departure_id").isNotNull() & F.col("return_id").isNotNull()
                 & (F.col("duration_sec") > 0) & (F.col("distance_m") >= 0)
                 & ~F.isnan("duration_sec") & ~F.isnan("distance_m"))

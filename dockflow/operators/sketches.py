@@ -61,7 +61,7 @@ def sample_trips_by_month(trips: DataFrame, fraction: float = 0.01, seed: int =
     which keeps the de-duplication to the sample's size.
     """
     d = dated_rows(trips.select("id", "departure"))
-    return hash_sample(d, "id", fraction, seed).select("id", "month").dropDuplicates(["id"])
+    return hash_sample(d, "id", fraction, seed).select("id", "month").distinct()
 
 
 def approx_distinct_routes_daily(trips: DataFrame, lg_config_k: int = 12) -> DataFrame:

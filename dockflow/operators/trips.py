@@ -2,8 +2,8 @@
 
 The export repeats whole rows when chunks are re-delivered; rows sharing an ``id`` are
 identical. Queries that count *rows* keep the repeats, queries that count *trips* collapse
-them. De-duplication is an aggregation on ``id`` whose partial (map-side) step folds copies
-before the shuffle, so a heavily repeated id never lands whole on one task.
+them. De-duplication is an aggregation whose partial (map-side) step folds copies before
+the shuffle, so a heavily repeated id never lands whole on one task.
 """
 
 from __future__ import annotations
@@ -41,14 +41,20 @@ def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.withColumnsRenamed(mapping).select(*mapping.values())
 
 
-def distinct_trips(df: DataFrame, id_col: str = "id") -> DataFrame:
-    """One row per trip id; copies are identical, so any copy stands for the trip."""
-    return df.dropDuplicates([id_col])
+def distinct_trips(df: DataFrame, id_col: str = "id", exact: bool = False) -> DataFrame:
+    """One row per trip id; copies are identical, so any copy stands for the trip.
+
+    Because copies are identical, de-duplicating whole rows leaves one row per id, and that
+    runs as a hash aggregation keyed by the row (no sort). Grouping folds -0.0 into 0.0, so
+    jobs that output the raw measure values pass ``exact=True``, which keeps one copy of each
+    id unchanged (an aggregation on ``id`` alone that sorts each partition).
+    """
+    return df.dropDuplicates([id_col]) if exact else df.distinct()
 
 
 def parse_trip_records(trips: DataFrame) -> DataFrame:
     """Typed trips: one row per id, departure parsed once, calendar fields, NaN made null."""
-    t = distinct_trips(trips.select("id", "departure", "departure_name", "return_name", *MEASURES))
+    t = distinct_trips(trips.select("id", "departure", "departure_name", "return_name", *MEASURES), exact=True)
     ts = parse_timestamp("departure")
     return t.select(
         "id",
@@ -103,5 +109,5 @@ def outlier_reason(distance="distance_m", duration="duration_sec",
 
 def measure_outliers(trips: DataFrame) -> DataFrame:
     """Distinct trips with a reason their distance or duration cannot be true."""
-    t = distinct_trips(trips.select("id", "distance_m", "duration_sec"))
+    t = distinct_trips(trips.select("id", "distance_m", "duration_sec"), exact=True)
     return t.withColumn("reason", outlier_reason()).where(F.col("reason").isNotNull())

@@ -107,7 +107,7 @@ _DOUBLE_FIELDS = ("distance_m", "duration_sec", "avg_speed_kmh", "air_temp_c")
 
 
 def _packable_trips(trips: DataFrame) -> DataFrame:
-    t = tr.distinct_trips(trips.select("id", *PACK_FIELDS))
+    t = tr.distinct_trips(trips.select("id", *PACK_FIELDS), exact=True)
     t = t.withColumns({c: clean(c) for c in _DOUBLE_FIELDS})
     return t.withColumn("key", month_name(parse_timestamp("departure")))
 
@@ -160,7 +160,7 @@ def quarantine_undated_trips(spark: SparkSession, root: str) -> DataFrame:
 def measure_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Write clean trips and impossible-measure trips apart; return the quarantine with its reasons."""
     out = new_work_dir(spark, "measure_quarantine")
-    t = tr.distinct_trips(_trips(spark, root).select("id", "distance_m", "duration_sec"))
+    t = tr.distinct_trips(_trips(spark, root).select("id", "distance_m", "duration_sec"), exact=True)
     t = t.withColumn("reason", tr.outlier_reason())
     status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined"))
     t.withColumn("status", status).write.partitionBy("status").parquet(out)
