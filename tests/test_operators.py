@@ -233,3 +233,35 @@ def test_land_dataset_replaces_only_given_keys(spark):
     fs.land_dataset(spark.createDataFrame([("a.csv", 3)], "object_key string, v int"), "object_key", root)
     got = sorted((r.object_key, int(r.v)) for r in fs.csv_scan(spark, root).collect())
     assert got == [("a.csv", 3), ("b.csv", 2)]
+
+
+def test_distinct_trips_folds_copies_by_hash_and_exact_keeps_values(spark):
+    rows = [(1, "2020-01-01 08:00:00", -0.0), (1, "2020-01-01 08:00:00", -0.0),
+            (2, None, float("nan")), (2, None, float("nan")), (3, "NA", None)]
+    df = spark.createDataFrame(rows, "id BIGINT, departure STRING, air_temp_c DOUBLE")
+    fast = tr.distinct_trips(df)
+    assert sorted(r.id for r in fast.collect()) == [1, 2, 3]
+    plan = fast._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
+    exact = {r.id: r.air_temp_c for r in tr.distinct_trips(df, exact=True).collect()}
+    assert sorted(exact) == [1, 2, 3]
+    assert str(exact[1]) == "-0.0"
+
+
+def test_file_catalog_takes_latest_version_and_its_header(spark):
+    from datetime import datetime
+
+    from dockflow.operators import landed as ld
+    t1, t2 = datetime(2020, 1, 1), datetime(2020, 2, 1)
+    lines = spark.createDataFrame([
+        ("may.csv", t1, 1, ",departure,departure_name"), ("may.csv", t1, 2, "0,x,y"),
+        ("may.csv", t2, 1, ',departure,"name, quoted"'), ("may.csv", t2, 2, "0,a,b"),
+        # A later version without its first line has no header.
+        ("june.csv", t1, 1, ",departure"), ("june.csv", t2, 2, "0,z"),
+    ], "object_key STRING, landed_at TIMESTAMP, line_no INT, line STRING")
+    cat = {r.object_key: r for r in ld.file_catalog(lines).collect()}
+    assert cat["may.csv"].landed_at == t2 and cat["may.csv"].header[:3] == [None, "departure", "name, quoted"]
+    assert cat["june.csv"].landed_at == t2 and cat["june.csv"].header is None
+    versions = spark.createDataFrame([("may.csv", t1)], "object_key STRING, landed_at TIMESTAMP")
+    given = ld.file_catalog(lines, versions).collect()
+    assert [(r.landed_at, r.header[2]) for r in given] == [(t1, "departure_name")]
