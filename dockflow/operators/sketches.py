@@ -40,12 +40,15 @@ def heavy_departure_stations(trips: DataFrame, share: float = 0.01) -> DataFrame
     """Departure names with at least ``share`` of all rows that have a name, with their counts.
 
     The counts come from one aggregation with map-side combining; the total is summed from
-    the same aggregated result, so the trips are scanned once.
+    the same aggregated result in the same query (its one row is broadcast), so the shuffle
+    of the counts is reused and the trips are scanned once.
     """
     counts = (trips.where(F.col("departure_name").isNotNull())
               .groupBy("departure_name").agg(F.count(F.lit(1)).alias("trips")))
-    total = counts.select(F.sum("trips")).scalar()
-    return counts.where(F.col("trips") >= F.lit(share) * total)
+    total = counts.agg(F.sum("trips").alias("_total")).withColumn("_one", F.lit(1))
+    return (counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+            .where(F.col("trips") >= F.lit(share) * F.col("_total"))
+            .select("departure_name", "trips"))
 
 
 def hash_sample(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
