@@ -15,6 +15,7 @@ from dockflow.operators import keyvalue as kv
 from dockflow.operators import landed as ld
 from dockflow.operators import notifications as nt
 from dockflow.operators.trips import MEASURES, dated_rows
+from dockflow.session import broadcast_if_small
 
 MAX_WAIT_SEC = 123
 MAX_LEAD_SEC = 86400
@@ -125,7 +126,9 @@ def load_pairs(lines: DataFrame, store: str) -> Callable[[DataFrame, int], None]
     are first written under ``<store>/_pairs/batch_id=<id>`` (a replay overwrites them),
     so the streaming join runs once per batch however often the load reads the pairs; the
     versions are then joined to the landed lines by (key, landed time), and no path or row
-    goes to the driver.
+    goes to the driver. The batch's lines are picked out in one scan of the landed lines
+    (a semi-join with the batch's versions, broadcast after a count proves them small) and
+    checkpointed, so headers and data lines are both read from that small copy.
     """
     def write(pairs: DataFrame, batch_id: int) -> None:
         spark = pairs.sparkSession
@@ -141,8 +144,10 @@ def load_pairs(lines: DataFrame, store: str) -> Callable[[DataFrame, int], None]
                  .union(p.select(F.col("count_key").alias("object_key"), F.col("count_at").alias("landed_at"),
                                  F.lit("count").alias("role"), F.col("pair_key").alias("s")))
                  .distinct())
-        catalog = ld.file_catalog(lines, files).join(files, ld.FILE_KEYS, "inner")
-        kv.kv_put_tables(ld.load_items(lines, catalog), store)
+        versions = broadcast_if_small(files.select(*ld.FILE_KEYS).distinct())
+        batch_lines = lines.join(versions, ld.FILE_KEYS, "left_semi").checkpoint()
+        catalog = ld.file_catalog(batch_lines, files).join(files, ld.FILE_KEYS, "inner")
+        kv.kv_put_tables(ld.load_items(batch_lines, catalog), store)
     return write
 
 
