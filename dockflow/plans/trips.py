@@ -7,7 +7,6 @@ their own names; the tests compare the Spark job with it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dockflow.operators import analytics, flows, trips as tr
 from dockflow.sources.tables import read_table
