@@ -36,12 +36,14 @@ def daily_demand_forecast(trips: DataFrame, horizon_days: int = 7, history_weeks
     to [0.5, 2]. Stations without departures in the window get no forecast.
     """
     t = dated_rows(distinct_trips(trips.select("id", "departure", "departure_id")))
-    t = t.where(F.col("departure_id").isNotNull()).withColumn("d", F.to_date("departure_at"))
-    # The last dated day; copies share their departure, so no de-duplication is needed here.
-    end = dated_rows(trips.select("departure")).select(F.to_date(F.max("departure_at"))).scalar()
+    # One scan of the trips: trips per (station, day) over the whole history, trips without a
+    # station included so the last dated day is that of any dated trip. The result (at most
+    # stations x days rows) is checkpointed, so finding the last day reads only it.
+    per_day = (t.groupBy(F.col("departure_id").alias("station_id"), F.to_date("departure_at").alias("d"))
+               .agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    end = per_day.select(F.max("d")).scalar()
     window_days = history_weeks * 7
-    hist = t.where(F.col("d") > F.date_sub(end, window_days))
-    daily = hist.groupBy(F.col("departure_id").alias("station_id"), "d").agg(F.count(F.lit(1)).alias("n"))
+    daily = per_day.where(F.col("station_id").isNotNull() & (F.col("d") > F.date_sub(F.lit(end), window_days)))
     recent = F.col("d") > F.date_sub(end, 28)
     per_wd = daily.groupBy("station_id", F.dayofweek("d").alias("wd")).agg(F.sum("n").alias("wd_total"))
     level = daily.groupBy("station_id").agg(
