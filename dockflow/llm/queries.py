@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockflow.llm.exact_dedup import exact_duplicates
 from dockflow.llm.line_dedup import drop_boilerplate_lines
 from dockflow.llm.mixing import mix_sources
+from dockflow.llm.simhash import simhash_groups
 from dockflow.llm.url_filter import SiteRule, judge_urls
 from dockflow.sources.tables import read_table
 
@@ -33,3 +35,13 @@ def strip_site_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that its source repeats across its pages."""
     docs = drop_boilerplate_lines(read_table(spark, folder, "documents"))
     return docs.select("doc_id", "lines_dropped", "text")
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with the same text but for the case of A-Z, and which one stays."""
+    return exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def simhash_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents by SimHash of four-word shingles, within four bits."""
+    return simhash_groups(read_table(spark, folder, "documents"), shingle=4, distance=4)
