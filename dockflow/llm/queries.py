@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dockflow.llm.decontamination import find_leaks
 from dockflow.llm.exact_dedup import exact_duplicates
+from dockflow.llm.language import identify_languages, learn_languages
 from dockflow.llm.line_dedup import drop_boilerplate_lines
 from dockflow.llm.mixing import mix_sources
 from dockflow.llm.simhash import simhash_groups
@@ -45,3 +48,21 @@ def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents by SimHash of four-word shingles, within four bits."""
     return simhash_groups(read_table(spark, folder, "documents"), shingle=4, distance=4)
+
+
+def _held_out():
+    """A fifth of the documents, by a checksum of the id, that models never learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from labelled documents outside the held-out fifth."""
+    docs = read_table(spark, folder, "documents")
+    model = learn_languages(docs.where(~_held_out()))
+    given = docs.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "text")
+    return identify_languages(given, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how similar the passage is."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
