@@ -9,7 +9,6 @@ every item within the radius. An exact comparison of the weighted shingles decid
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import combinations
@@ -25,7 +24,8 @@ from xxhash import xxh64_intdigest
 BITS = 64
 BLOCKS = 8                     # blocks of the multi-index, eight bits each
 ITEM_BYTES = 32 << 20          # benchmark text that is sent to every task at a time
-WORDS = re.compile(r"\w+")
+# Letters lower-cased, other ASCII characters but digits as spaces.
+PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
 class Leak(NamedTuple):
@@ -36,21 +36,21 @@ class Leak(NamedTuple):
     at: int
 
 
-def split_words(text: str | None) -> list[str]:
-    """Lower-cased runs of letters, digits and underscores."""
-    return WORDS.findall((text or "").lower())
+def split_words(text: str | None) -> list[bytes]:
+    """Lower-cased words between white space and ASCII punctuation, in UTF-8."""
+    return (text or "").lower().encode("utf-8", "surrogatepass").translate(PLAIN).split()
 
 
-def word_shingles(words: list[str], size: int) -> list[str]:
+def word_shingles(words: list[bytes], size: int) -> list[bytes]:
     """The text's shingles in order, repeats included; a shorter text is one shingle."""
     if len(words) <= size:
-        return [" ".join(words)] if words else []
-    return [" ".join(words[k:k + size]) for k in range(len(words) - size + 1)]
+        return [b" ".join(words)] if words else []
+    return [b" ".join(words[k:k + size]) for k in range(len(words) - size + 1)]
 
 
-def shingle_bits(shingles: list[str]) -> np.ndarray:
+def shingle_bits(shingles: list[bytes]) -> np.ndarray:
     """The 64 hash bits of each shingle, one row a shingle."""
-    hashes = np.array([xxh64_intdigest(s.encode("utf-8", "surrogatepass")) for s in shingles], "<u8")
+    hashes = np.array([xxh64_intdigest(s) for s in shingles], "<u8")
     return np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
 
 
@@ -97,14 +97,14 @@ class BenchmarkIndex:
             self._search(words, known_words, size, best)
         return [best[k] for k in sorted(best)]
 
-    def _search(self, words: list[str], known_words: np.ndarray, size: int, best: dict[int, Leak]) -> None:
+    def _search(self, words: list[bytes], known_words: np.ndarray, size: int, best: dict[int, Leak]) -> None:
         count = len(words) - size + 1
         if count < 1 or known_words.sum() < size:
             return
         runs = np.concatenate([[0], np.cumsum(known_words)])
         hit = np.zeros(count, np.int64)
         for k in np.flatnonzero(runs[size:] - runs[:-size] == size):
-            hit[k] = " ".join(words[k:k + size]) in self.known
+            hit[k] = b" ".join(words[k:k + size]) in self.known
         hits = np.concatenate([[0], np.cumsum(hit)])
         for length in self.by_length:
             wide = length - size + 1          # shingles in a window
@@ -117,11 +117,11 @@ class BenchmarkIndex:
                 for at in range(first, last - wide + 1, 4096):
                     self._windows(words, size, length, group[(group >= at) & (group < at + 4096)], best)
 
-    def _windows(self, words: list[str], size: int, length: int, starts: np.ndarray, best: dict[int, Leak]) -> None:
+    def _windows(self, words: list[bytes], size: int, length: int, starts: np.ndarray, best: dict[int, Leak]) -> None:
         if not len(starts):
             return
         wide, first = length - size + 1, int(starts[0])
-        shingles = [" ".join(words[k:k + size]) for k in range(first, int(starts[-1]) + wide)]
+        shingles = [b" ".join(words[k:k + size]) for k in range(first, int(starts[-1]) + wide)]
         sums = np.concatenate([np.zeros((1, BITS), np.int32), np.cumsum(shingle_bits(shingles), axis=0, dtype=np.int32)])
         own = starts - first
         prints = np.packbits(2 * (sums[own + wide] - sums[own]) > wide, axis=1, bitorder="little").view("<u8").ravel()

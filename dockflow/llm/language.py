@@ -15,8 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockflow.llm.storage import schema_with
+
 PIECE = 256          # codes that are parsed in one go; the pieces of a text are parsed side by side
-TOGETHER = 1 << 14   # pieces in one table, so that it stays in the processor's cache
+TOGETHER = 1 << 21   # bytes of text that are parsed together
 GAP = 1              # code of everything between words
 UNSEEN = 2           # code of bytes that no labelled text has
 UNKNOWN = "und"
@@ -75,7 +77,7 @@ def learn_automata(texts: dict[str, bytes]) -> Automata:
     """Automata of each language's labelled text."""
     plain = {lang: letters(np.frombuffer(t, np.uint8)) for lang, t in sorted(texts.items())}
     seen = np.unique(np.concatenate([x[x > 0] for x in plain.values()]))
-    codes = np.full(256, UNSEEN)
+    codes = np.full(256, UNSEEN, np.int16)
     codes[0] = GAP
     codes[seen] = np.arange(len(seen)) + UNSEEN + 1
     width = len(seen) + UNSEEN + 1
@@ -102,32 +104,58 @@ def learn_automata(texts: dict[str, bytes]) -> Automata:
     return Automata(list(plain), codes, steps.astype(np.int32 if steps.max() < 1 << 31 else np.int64), np.array(starts), bits)
 
 
-def phrase_rates(texts: list[bytes | None], model: Automata) -> np.ndarray:
-    """Phrase bits per code of each text, one column a language."""
-    sizes = np.array([len(t or b"") + 1 for t in texts])
-    data = letters(np.frombuffer(b" ".join([*(t or b"" for t in texts), b""]), np.uint8))
-    doc = np.repeat(np.arange(len(texts)), sizes)
-    code = model.codes[data]
+def count_phrases(texts: list[bytes], model: Automata) -> tuple[np.ndarray, np.ndarray]:
+    """Phrases that end in each text, one column a language, and each text's number of codes."""
+    sizes = np.array([len(t) + 1 for t in texts])
+    code = model.codes[letters(np.frombuffer(b" ".join([*texts, b""]), np.uint8))]
+    doc = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
     fresh = np.concatenate([[True], (code[1:] != GAP) | (code[:-1] != GAP) | (doc[1:] != doc[:-1])])
-    code, doc = code[fresh], doc[fresh]
-    length = np.bincount(doc, minlength=len(texts))
+    code = code[fresh]
+    length = np.bincount(doc[fresh], minlength=len(texts))
     pieces = -(-length // PIECE)
     first = np.concatenate([[0], np.cumsum(pieces)])
     filled = np.zeros(first[-1] * PIECE, np.int32)
     filled[np.arange(len(code)) + np.repeat(first[:-1] * PIECE - np.cumsum(length) + length, length)] = code
-    filled = filled.reshape(-1, PIECE)
-    phrases = np.empty((len(filled), len(model.languages)), np.int64)
-    for at in range(0, len(filled), TOGETHER):
-        columns = np.ascontiguousarray(filled[at:at + TOGETHER].T)
-        for k, start in enumerate(model.starts):
-            state = np.full(columns.shape[1], start, model.steps.dtype)
-            ended = np.zeros(columns.shape[1], np.int32)
-            for c in columns:
-                state = model.steps.take(state + c)
-                ended += state & 1
-                state >>= 1
-            phrases[at:at + TOGETHER, k] = ended
-    return np.add.reduceat(phrases, first[:-1], axis=0) * model.bits / length[:, None]
+    columns = np.ascontiguousarray(filled.reshape(-1, PIECE).T)
+    phrases = np.empty((columns.shape[1], len(model.languages)), np.int64)
+    for k, start in enumerate(model.starts):
+        state = np.full(columns.shape[1], start, model.steps.dtype)
+        ended = np.zeros(columns.shape[1], np.int32)
+        for c in columns:
+            state = model.steps.take(state + c)
+            ended += state & 1
+            state >>= 1
+        phrases[:, k] = ended
+    return np.add.reduceat(phrases, first[:-1], axis=0), length
+
+
+def phrase_rates(texts: list[bytes | None], model: Automata) -> np.ndarray:
+    """Phrase bits per code of each text, one column a language.
+
+    Texts are parsed about ``TOGETHER`` bytes at a time, long ones in parts, to bound memory.
+    """
+    phrases, lengths = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
+    parts: list[bytes] = []
+    owners: list[int] = []
+    waiting = 0
+
+    def parse() -> None:
+        found, length = count_phrases(parts, model)
+        np.add.at(phrases, owners, found)
+        np.add.at(lengths, owners, length)
+
+    for k, text in enumerate(texts):
+        text = text or b""
+        for at in range(0, max(len(text), 1), TOGETHER):
+            parts.append(text[at:at + TOGETHER])
+            owners.append(k)
+            waiting += len(parts[-1])
+            if waiting >= TOGETHER:
+                parse()
+                parts, owners, waiting = [], [], 0
+    if parts:
+        parse()
+    return phrases * model.bits / lengths[:, None]
 
 
 def labelled_texts(docs: DataFrame, lang: str, text: str, doc_id: str, documents: int, chars: int) -> dict[str, bytes]:
@@ -162,7 +190,7 @@ def identify_languages(docs: DataFrame, model: Automata | None, text: str = "tex
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
     readable = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     given = docs.select(*kept, F.when(readable, F.col(text).cast("binary")).alias("__letters"))
-    schema = docs.select(*kept).schema.add("lang_pred", "string").add("score", "double")
+    schema = schema_with(docs.select(*kept), "lang_pred string, score double")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,8 @@ from dockflow.llm.language import identify_languages, learn_languages
 from dockflow.llm.line_dedup import drop_boilerplate_lines
 from dockflow.llm.mixing import mix_sources
 from dockflow.llm.simhash import simhash_groups
+from dockflow.llm.substring_dedup import remove_repeated_passages
+from dockflow.llm.toxicity import learn_toxicity, score_toxicity
 from dockflow.llm.url_filter import SiteRule, judge_urls
 from dockflow.sources.tables import read_table
 
@@ -66,3 +68,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and how similar the passage is."""
     return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from labels outside the held-out fifth."""
+    docs = read_table(spark, folder, "documents")
+    scorer = learn_toxicity(docs.where(~_held_out()), read_table(spark, folder, "labels").where(~_held_out()))
+    given = docs.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "text")
+    return score_toxicity(given, scorer).select("doc_id", "held_out", "score", "predicted", "worst_sentence")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left without passages of 200 bytes that the corpus repeats."""
+    cut = remove_repeated_passages(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

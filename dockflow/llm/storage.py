@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from dockflow.session import new_work_dir
 
@@ -17,3 +18,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def schema_with(df: DataFrame, more: str) -> StructType:
+    """The schema of ``df`` followed by the columns of the declaration ``more``."""
+    return StructType([*df.schema.fields, *StructType.fromDDL(more).fields])
