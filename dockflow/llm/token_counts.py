@@ -24,7 +24,8 @@ from dockflow.llm.storage import schema_with
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PRE_TOKENS = regex.compile(PATTERN)
-RUN = 64   # pre-tokens a leaf holds at first
+RUN = 64         # pre-tokens a leaf holds at first
+TOGETHER = 256   # rows whose trees are in memory at a time
 EDITS = "array<struct<start:int,end:int,text:string>>"
 
 
@@ -127,9 +128,9 @@ def _with_tree(docs: DataFrame, ranks_file: str | None, given: list[str], work)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = _counter(ranks.value)
-        for b in batches:
+        for b in (b.slice(at, TOGETHER) for b in batches for at in range(0, b.num_rows, TOGETHER)):
             rows = [work(count, *(v.as_py() for v in row)) for row in zip(*b.columns[len(kept):])]
-            columns = list(zip(*rows)) or [[]] * 4
+            columns = zip(*rows)
             kinds = [pa.string(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())]
             yield pa.RecordBatch.from_arrays([*b.columns[:len(kept)], *map(pa.array, columns, kinds)], schema.names)
 

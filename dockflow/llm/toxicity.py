@@ -8,6 +8,7 @@ documents' labels alone, and the scorer then tells which sentences are to blame.
 from __future__ import annotations
 
 import math
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
@@ -54,13 +55,21 @@ def learn_scorer(texts: list[bytes], toxic: list[int], min_documents: int = 3, p
     Words of fewer than ``min_documents`` documents are left out; ``penalty`` draws weights to
     zero, and those that end near it are dropped.
     """
-    bags = [[sentence_words(s) for s in sentences(t)] for t in texts]
-    spread = Counter(w for bag in bags for w in set().union(*bag))
+    spread = Counter(w for t in texts for w in set().union(*map(sentence_words, sentences(t))))
     place = {w: k for k, w in enumerate(sorted(w for w, n in spread.items() if n >= min_documents))}
-    rows = [[place[w] for w in s if w in place] for bag in bags for s in bag]
-    sentence = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    word = np.array([w for r in rows for w in r], np.int64)
-    doc = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
+    del spread
+    # Numbers only from here on: the sample's words as sets would fill the driver.
+    words, words_in, sentences_in = array("i"), array("i"), array("i")
+    for t in texts:
+        found = sentences(t)
+        sentences_in.append(len(found))
+        for s in found:
+            known = [place[w] for w in sentence_words(s) if w in place]
+            words.extend(known)
+            words_in.append(len(known))
+    word = np.array(words)
+    sentence = np.repeat(np.arange(len(words_in), dtype=np.int32), words_in)
+    doc = np.repeat(np.arange(len(texts), dtype=np.int32), sentences_in)
     label = np.asarray(toxic, float)
     # The last weight is the bias; toxic and other documents count the same in total.
     weight = np.zeros(len(place) + 1)
@@ -68,9 +77,9 @@ def learn_scorer(texts: list[bytes], toxic: list[int], min_documents: int = 3, p
     share = np.where(label == 1, 0.5 / max(label.sum(), 1), 0.5 / max((1 - label).sum(), 1))
     mean, square = np.zeros_like(weight), np.zeros_like(weight)
     for k in range(1, rounds + 1):
-        odds = np.bincount(sentence, weight[word], len(rows)) + weight[-1]
+        odds = np.bincount(sentence, weight[word], len(words_in)) + weight[-1]
         p = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        clean = np.exp(np.bincount(doc, np.log1p(-np.minimum(p, 1 - 1e-12)), len(bags)))
+        clean = np.exp(np.bincount(doc, np.log1p(-np.minimum(p, 1 - 1e-12)), len(texts)))
         # Slope of the log-likelihood by each sentence's log-odds.
         pull = np.where(label == 1, share * clean / np.maximum(1 - clean, 1e-9), -share)[doc] * p
         slope = np.append(np.bincount(word, pull[sentence], len(place)), pull.sum())
@@ -93,7 +102,7 @@ def score_text(text: bytes | None, scorer: SentenceScorer) -> tuple[float, int,
     return 1 - math.exp(clean), start, end
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, documents: int = 6000, chars: int = 20_000,
+def learn_toxicity(docs: DataFrame, labels: DataFrame, documents: int = 4000, chars: int = 10_000,
                    doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> SentenceScorer:
     """A scorer from a bounded sample: up to ``chars`` characters of about ``documents`` labelled documents.
 
