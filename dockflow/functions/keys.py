@@ -12,6 +12,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _escape_stray(c) -> Column:
+    """Escape every ``%`` that no two hexadecimal digits follow, so that it stands for itself."""
+    return F.regexp_replace(c, "%(?![0-9A-Fa-f]{2})", "%25")
+
+
 def path_decode(c) -> Column:
     """Decode ``%XX`` sequences as UTF-8 while keeping ``+`` as a plus sign.
 
@@ -19,13 +24,13 @@ def path_decode(c) -> Column:
     """
     c = _col(c)
     protected = F.replace(c, F.lit("+"), F.lit("%2B"))
-    return F.coalesce(F.try_url_decode(protected), c)
+    return F.coalesce(F.try_url_decode(_escape_stray(protected)), c)
 
 
 def form_decode(c) -> Column:
     """Decode a URL form value: ``+`` is a space and ``%XX`` bytes are UTF-8."""
     c = _col(c)
-    return F.coalesce(F.try_url_decode(c), c)
+    return F.coalesce(F.try_url_decode(_escape_stray(c)), c)
 
 
 def object_key(path) -> Column:

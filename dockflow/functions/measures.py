@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Decimal notation with an optional exponent; type suffixes and hexadecimal are no numbers.
+NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -24,5 +27,5 @@ def clean_nonneg(c) -> Column:
 
 def text_number(c) -> Column:
     """A finite double read from text, or null for empty, non-numeric, NaN or infinite text."""
-    v = _col(c).try_cast("double")
+    v = F.when(_col(c).rlike(NUMBER_TEXT), _col(c).try_cast("double"))
     return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)

@@ -17,12 +17,9 @@ from dockflow.operators.flows import endpoint_counts
 from dockflow.operators.windows import head_per_source
 from dockflow.session import broadcast_if_small, checkpoint_root
 
-# Upper bound on the fields of a header that the loader names; wider lines keep their
-# extra fields unnamed.
-MAX_FIELDS = 64
-
-# A comma that is followed by an even number of quotes lies outside any quoted field.
-_CSV_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it; commas inside quotes belong to the field. No part of the
+# pattern gives back what it took, so long fields need neither time nor stack for retries.
+_CSV_FIELD = r',((?:[^",]++|"[^"]*+"?+)*+)'
 
 # Header names of the measure columns in landed data files, and the names they load as.
 MEASURE_HEADERS = {"distance (m)": "distance_m", "duration (sec.)": "duration_sec",
@@ -41,10 +38,16 @@ def _unquote(x: Column) -> Column:
 def csv_fields(line) -> Column:
     """The fields of one CSV line as an array: quotes honoured (``""`` is a quote), empty field null.
 
-    The line is split on commas outside quotes with one regular expression, which keeps
-    the parse inside generated code instead of a per-row CSV parser.
+    Fields are found by one regular expression in a single pass, whatever their number.
     """
-    return F.transform(F.split(line, _CSV_SEPARATOR), _unquote)
+    line = F.col(line) if isinstance(line, str) else line
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD)), _unquote)
+
+
+def _from(values, place: int) -> Column:
+    """The array from its ``place``-th element on."""
+    values = F.col(values) if isinstance(values, str) else values
+    return F.slice(values, F.lit(place), F.greatest(F.size(values), F.lit(0)))
 
 
 def field(values, header, name: str) -> Column:
@@ -88,7 +91,7 @@ def data_catalog(catalog: DataFrame) -> DataFrame:
 def count_catalog(catalog: DataFrame) -> DataFrame:
     """Count files: key ends ``_count.csv`` and the header is blank, name, departure_count, return_count."""
     h = F.col("header")
-    rest_empty = F.forall(F.slice(h, 5, MAX_FIELDS - 4), lambda x: x.isNull())
+    rest_empty = F.forall(_from(h, 5), lambda x: x.isNull())
     return catalog.where(F.col("object_key").endswith("_count.csv") & F.get(h, 0).isNull()
                          & (F.get(h, 1) == "name") & (F.get(h, 2) == "departure_count")
                          & (F.get(h, 3) == "return_count") & rest_empty)
@@ -158,9 +161,13 @@ def paired_catalog(catalog: DataFrame) -> DataFrame:
 
 
 def _line_body(key: Column) -> Column:
-    """JSON object of a line's fields (named by the header, first field excluded) plus ``key``."""
-    pairs = F.arrays_zip(F.slice("header", 2, MAX_FIELDS - 1).alias("n"), F.slice("values", 2, MAX_FIELDS - 1).alias("v"))
-    named = F.filter(pairs, lambda p: p["n"].isNotNull())
+    """JSON object of a line's fields (named by the header, first field excluded) plus ``key``.
+
+    Of repeated header names the first counts; the source key takes the place of a field ``key``.
+    """
+    names = _from("header", 2)
+    pairs = F.arrays_zip(names.alias("n"), _from("values", 2).alias("v"))
+    named = F.filter(pairs, lambda p, k: (F.array_position(names, p["n"]) == k + 1) & (p["n"] != "key"))
     m = F.map_concat(F.map_from_entries(named), F.create_map(F.lit("key"), key))
     return F.to_json(m, JSON_OPTIONS_TEXT)
 

@@ -1,8 +1,8 @@
 """Readers for the folder of Parquet tables that the jobs run over.
 
 Every table is ``<root>/<name>.parquet``. Batch reads let Parquet prune columns and push
-filters; streaming reads use a fixed schema and pick the table's file out of the folder
-with ``pathGlobFilter``, so new files of the same name pattern are picked up as they land.
+filters; streaming reads use a fixed schema and find the table's files by name pattern, so new
+ones are picked up as they land.
 """
 
 from __future__ import annotations
@@ -35,9 +35,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one table: every file ``<name>*.parquet`` in ``root``, new ones as they land."""
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """Streaming read of one table: all of ``<name>*.parquet`` in ``root``, files or folders of files.
+
+    New files are picked up as they land.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")
