@@ -55,6 +55,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, ma
         labels = new
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
     return labels.select(F.col("v").alias("station_id"), F.col("label").alias("component"))
 
 
@@ -67,7 +69,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
     the solution of x = (1-d)/V + d * P'x, where dangling vertices simply have no out
     edges; that iteration needs no global sum per round. Rounds run in groups of
     ``rounds_per_check`` (each a join and an aggregation), the group is checkpointed, and
-    the loop stops when the last round changed no value by ``tol`` or more. The result is
+    the loop stops when the last round changed no value by ``tol`` or more; it
+    is an error if that takes over ``max_rounds``. The result is
     normalised to sum to one.
     """
     vertices = edges.select(F.col("src").alias("v")).union(edges.select(F.col("dst").alias("v"))).distinct()
@@ -102,5 +105,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
         x = last.select("v", "x")
         if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {done} rounds")
     total = x.select(F.sum("x")).first()[0]
     return x.select(F.col("v").alias("station_id"), (F.col("x") / F.lit(total)).alias("rank"))
