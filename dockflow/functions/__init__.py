@@ -28,11 +28,11 @@ from dockflow.functions.items import (
     canonical_json,
     decode_message,
     encode_message,
-    json_object_or_null,
+    object_fields,
     pack_item,
     pack_text_body,
 )
-from dockflow.functions.measures import clean, clean_nonneg, text_number
+from dockflow.functions.measures import clean, clean_nonneg, steady_mean, text_number
 
 __all__ = [
     "DATETIME_TEXT",
@@ -47,7 +47,6 @@ __all__ = [
     "encode_message",
     "epoch_instant",
     "form_decode",
-    "json_object_or_null",
     "key_kind",
     "key_stem",
     "micros_between",
@@ -55,6 +54,7 @@ __all__ = [
     "month_name",
     "month_name_of_number",
     "month_of_year",
+    "object_fields",
     "object_key",
     "pack_item",
     "pack_text_body",
@@ -62,6 +62,7 @@ __all__ = [
     "parse_timestamp",
     "path_decode",
     "seconds_between",
+    "steady_mean",
     "text_number",
     "wall_micros",
 ]

@@ -21,10 +21,16 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def json_object_or_null(c) -> Column:
-    """True when the text is a JSON object, false for any other text, null for null."""
+def object_fields(c) -> Column:
+    """The field names of a text that is one JSON object and nothing else; null for any other text.
+
+    ``json_object_keys`` alone takes single quotes and ignores what follows the object. As the first
+    element of an array the text must be strict JSON, and the element after it is only read if
+    nothing else stands in between.
+    """
     c = _col(c)
-    return F.when(c.isNull(), F.lit(None)).otherwise(F.json_object_keys(c).isNotNull())
+    wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"end"]')))
+    return F.when(F.try_variant_get(wrapped, "$[1]", "string") == "end", F.json_object_keys(c))
 
 
 def pack_item(df: DataFrame, id_col: str, fmt: str = "json", columns: Sequence[str] | None = None) -> DataFrame:
@@ -64,7 +70,7 @@ def encode_message(key) -> Column:
 def decode_message(body) -> Column:
     """The string field ``key`` of a JSON-object body; null when unreadable or absent."""
     body = _col(body)
-    return F.when(F.json_object_keys(body).isNotNull(), F.from_json(body, "key STRING")["key"])
+    return F.when(object_fields(body).isNotNull(), F.from_json(body, "key STRING")["key"])
 
 
 def canonical_json(body) -> Column:
@@ -72,16 +78,20 @@ def canonical_json(body) -> Column:
 
     Field order and spacing are ignored (fields are sorted by name) and every number is
     written as a double, so ``4159``, ``4159.0`` and ``4.159e3`` agree while the string
-    ``"4159"`` stays different.
+    ``"4159"`` stays different. Whole numbers that a double cannot tell apart keep all digits.
     """
     body = _col(body)
 
+    def number(v):
+        double = F.variant_get(v, "$", "double")
+        digits = F.when(F.abs(double) >= 2.0**53, F.try_variant_get(v, "$", "decimal(38,0)").cast("string"))
+        return F.coalesce(digits, double.cast("string"))
+
     def field(e):
         kind = F.schema_of_variant(e["value"])
         is_number = kind.isin(*_NUMERIC_VARIANT) | kind.startswith("DECIMAL")
-        value = F.when(is_number, F.concat(F.lit("n:"), F.variant_get(e["value"], "$", "double").cast("string"))
-                       ).otherwise(F.to_json(e["value"]))
+        value = F.when(is_number, F.concat(F.lit("n:"), number(e["value"]))).otherwise(F.to_json(e["value"]))
         return F.struct(e["key"].alias("k"), value.alias("v"))
 
     entries = F.map_entries(F.from_json(body, "map<string, variant>"))
-    return F.when(F.json_object_keys(body).isNotNull(), F.to_json(F.array_sort(F.transform(entries, field))))
+    return F.when(object_fields(body).isNotNull(), F.to_json(F.array_sort(F.transform(entries, field))))

@@ -1,14 +1,15 @@
 """Key-value tables whose items are identified by the pair (``id``, ``body``).
 
-Each table is a Parquet folder. Loading is idempotent: new items are anti-joined (null-safe)
-against the table on both key columns and only the missing ones are appended, so replaying
-a load adds nothing. The same ``id`` with another ``body`` is a second item, never an update.
+A store is one Parquet folder with a partition per table name. Loading is idempotent: new items
+are anti-joined (null-safe) against what the store holds and only the missing ones are appended,
+so replaying a load adds nothing. The same ``id`` with another ``body`` is a second item, never an
+update.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,16 @@ from dockflow.functions import decode_message
 KV_SCHEMA = "id STRING, body STRING"
 KV_TABLES = ("data_month", "count_month", "agv_month")
 ITEM_KEYS = ("id", "body")
+STORE_KEYS = ("table_name", *ITEM_KEYS)
 
 
 def read_kv_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None when no table was ever written there."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -36,55 +40,41 @@ def replace_table(spark: SparkSession, path: str, df: DataFrame | None = None, s
     df.write.mode("overwrite").parquet(path)
 
 
+def missing_items(items: DataFrame, existing: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """Distinct items whose ``keys`` ``existing`` does not hold; null equals null."""
+    new = items.dropDuplicates(list(keys))
+    if existing is None:
+        return new
+    old = existing.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in keys])
+    return new.join(old, same, "left_anti")
+
+
 def kv_put(items: DataFrame, path: str, keys: Sequence[str] = ITEM_KEYS) -> None:
-    """Append the items whose ``keys`` are not yet in the table at ``path``.
+    """Append the items whose ``keys`` are not yet in the table at ``path``."""
+    missing_items(items, read_kv_table(items.sparkSession, path), keys).write.mode("append").parquet(path)
 
-    Identical items inside ``items`` collapse first; keys compare null-safe, so an item
-    with a null part is still recognised as present on a replay.
-    """
-    spark = items.sparkSession
-    new = items.dropDuplicates(list(keys))
-    existing = read_kv_table(spark, path)
-    if existing is not None:
-        old = existing.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
-        cond = None
-        for k in keys:
-            c = F.col(k).eqNullSafe(F.col(f"_old_{k}"))
-            cond = c if cond is None else cond & c
-        new = new.join(old, cond, "left_anti")
-    new.write.mode("append").parquet(path)
-
-
-def kv_put_tables(items: DataFrame, store: str, tables: Sequence[str] = KV_TABLES,
-                  keys: Sequence[str] = ITEM_KEYS) -> DataFrame:
-    """Load items tagged with ``table_name`` into one table folder per name under ``store``.
-
-    The items are staged once, partitioned by table name, so each table's load reads only
-    its own partition instead of recomputing the items. Returns the staged items, so a
-    caller can report what it loaded without computing the items again.
-    """
-    spark = items.sparkSession
-    stage = f"{store}/_staging/{uuid.uuid4().hex[:12]}"
-    items.where(F.col("table_name").isin(*tables)).write.partitionBy("table_name").parquet(stage)
-    staged = spark.read.schema(items.schema).parquet(stage)
-    for t in tables:
-        kv_put(staged.where(F.col("table_name") == t).drop("table_name"), f"{store}/{t}", keys)
-    return staged.select(*items.columns)
+
+def append_items(items: DataFrame, store: str) -> None:
+    """Append items, tagged with ``table_name``, to their tables without looking for them there."""
+    items.write.mode("append").partitionBy("table_name").parquet(store)
+
+
+def kv_put_tables(items: DataFrame, store: str) -> None:
+    """Append the items, tagged with ``table_name``, that their tables in ``store`` lack."""
+    append_items(missing_items(items, read_kv_table(items.sparkSession, store), STORE_KEYS), store)
 
 
-def read_kv_tables(spark: SparkSession, store: str, tables: Sequence[str] = KV_TABLES) -> DataFrame:
-    """All tables of ``store`` as one frame with a ``table_name`` column."""
-    frames = [spark.read.parquet(f"{store}/{t}").select(F.lit(t).alias("table_name"), "*") for t in tables]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def read_kv_tables(spark: SparkSession, store: str) -> DataFrame:
+    """All tables of ``store`` as one frame, ``table_name`` first."""
+    stored = spark.read.parquet(store)
+    return stored.select("table_name", *[c for c in stored.columns if c != "table_name"])
 
 
 def reset_tables(spark: SparkSession, store: str, tables: Sequence[str] = KV_TABLES) -> None:
     """Recreate each table empty, discarding what it held."""
     for t in tables:
-        replace_table(spark, f"{store}/{t}")
+        replace_table(spark, f"{store}/table_name={t}")
 
 
 def merge_puts(puts: DataFrame) -> DataFrame:

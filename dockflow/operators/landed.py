@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.functions import JSON_OPTIONS_TEXT, key_stem, text_number
+from dockflow.functions import JSON_OPTIONS_TEXT, key_stem, steady_mean, text_number
 from dockflow.functions.calendar import parse_timestamp
 from dockflow.operators.flows import endpoint_counts
 from dockflow.operators.windows import head_per_source
@@ -189,7 +189,7 @@ def load_items(lines: DataFrame, files: DataFrame, head: int | None = None) -> D
         *FILE_KEYS, "s", F.dayofmonth(parse_timestamp(field(v, h, "departure"))).alias("day"),
         *[text_number(field(v, h, hdr)).alias(out) for hdr, out in MEASURE_HEADERS.items()])
     means = (data.where(F.col("day").isNotNull()).groupBy(*FILE_KEYS, "s", "day")
-             .agg(*[F.avg(c).alias(c) for c in MEASURE_HEADERS.values()]))
+             .agg(*[steady_mean(c).alias(c) for c in MEASURE_HEADERS.values()]))
     avg_body = F.to_json(F.struct(*[F.col(c) for c in MEASURE_HEADERS.values()], F.col("s").alias("key")),
                          JSON_OPTIONS_TEXT)
     avg_items = means.select(F.lit("agv_month").alias("table_name"), F.col("day").cast("string").alias("id"),

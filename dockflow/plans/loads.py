@@ -50,7 +50,7 @@ def load_landed(spark: SparkSession, lines: DataFrame, store: str, head: int | N
     files = ld.paired_catalog(ld.file_catalog(lines))
     items = ld.load_items(lines, files, head=head)
     kv.reset_tables(spark, store)
-    kv.kv_put_tables(items, store)
+    kv.append_items(items, store)
     return kv.read_kv_tables(spark, store)
 
 
@@ -72,18 +72,20 @@ def new_items(candidates: DataFrame, existing: DataFrame) -> DataFrame:
     return cand.join(have, ["table_name", "id", "_canon"], "left_anti").drop("_canon")
 
 
-def load_new_items(spark: SparkSession, root: str) -> DataFrame:
-    """Items that loading the landed files adds to tables already holding the logged puts.
+def load_new_items(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Load the landed files into existing key-value tables and return the items that this added.
 
-    The tables are seeded with the put log, the new items are appended, and the new items
-    are returned; a rerun finds them present and adds nothing.
+    ``store`` names the tables to add to, so that a rerun on them adds nothing; without it, new
+    tables are first filled from the put log.
     """
+    if store is None:
+        store = new_work_dir(spark, "load_new_items")
+        kv.kv_put_tables(_puts(spark, root).select("table_name", "id", "body"), store)
     lines = _lines(spark, root)
-    store = new_work_dir(spark, "load_new_items")
-    puts = _puts(spark, root)
-    kv.kv_put_tables(puts.select("table_name", "id", "body"), store)
     candidates = ld.load_items(lines, ld.paired_catalog(ld.file_catalog(lines)))
-    return kv.kv_put_tables(new_items(candidates, puts), store)
+    added = new_items(candidates, kv.read_kv_tables(spark, store)).checkpoint()
+    kv.append_items(added, store)
+    return added
 
 
 def kv_merge_puts(spark: SparkSession, root: str) -> DataFrame:
@@ -96,8 +98,7 @@ def kv_merge_puts(spark: SparkSession, root: str) -> DataFrame:
 
 
 KV_MERGE_PUTS_SQL = """
-SELECT table_name, id, body, min(put_at) AS first_put_at FROM kv_puts
-WHERE table_name IN ('data_month', 'count_month', 'agv_month') GROUP BY 1, 2, 3
+SELECT table_name, id, body, min(put_at) AS first_put_at FROM kv_puts GROUP BY 1, 2, 3
 """
 
 

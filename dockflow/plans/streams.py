@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.operators import arrivals as arr
-from dockflow.operators import keyvalue as kv
 from dockflow.operators import notifications as nt
 from dockflow.session import new_work_dir
 from dockflow.sources.tables import read_table, stream_table
@@ -26,11 +25,11 @@ def stream_arrivals(spark: SparkSession, root: str, work: str | None = None) ->
 
 
 def stream_pairs(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Data and count files paired as they stream in, within the waiting bound."""
+    """Data and count files paired as they stream in, within the waiting bound, late arrivals included."""
     work = work or new_work_dir(spark, "stream_pairs")
-    pairs = sj.stream_pairs(stream_table(spark, root, "object_arrivals"))
-    sj.run_until_caught_up(sj.file_sink(pairs, f"{work}/pairs", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/pairs").drop("pair_key")
+    arrivals = stream_table(spark, root, "object_arrivals")
+    sj.run_until_caught_up(sj.batch_sink(arrivals, f"{work}/checkpoint", sj.pair_batches(work)))
+    return sj.read_pairs(spark, work).drop("pair_key", "batch_id")
 
 
 def stream_pending_files(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -40,18 +39,12 @@ def stream_pending_files(spark: SparkSession, root: str, work: str | None = None
 
 
 def stream_notification_router(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Notifications validated and routed continuously; rejects are written to their own sink."""
+    """Notifications validated and routed continuously, each once; rejects are stored apart."""
     work = work or new_work_dir(spark, "stream_notification_router")
-    routed = sj.routed_notifications(stream_table(spark, root, "bucket_notifications"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("status") == 200).write.mode("overwrite").parquet(f"{work}/accepted/batch_id={batch_id}")
-        batch.where(F.col("status") != 200).write.mode("overwrite").parquet(f"{work}/rejected/batch_id={batch_id}")
-
-    sj.run_until_caught_up(sj.batch_sink(routed, f"{work}/checkpoint", write))
-    cols = ["notification_id", "status", "record_no", "object_key", "kind", "action"]
-    return (spark.read.parquet(f"{work}/accepted").select(*cols)
-            .unionByName(spark.read.parquet(f"{work}/rejected").select(*cols)))
+    notifications = stream_table(spark, root, "bucket_notifications")
+    sj.run_until_caught_up(sj.batch_sink(notifications, f"{work}/checkpoint", sj.route_batches(f"{work}/routed")))
+    return sj.read_batches(spark, f"{work}/routed", sj.ROUTED_SCHEMA).select(
+        "notification_id", "status", "record_no", "object_key", "kind", "action")
 
 
 def stream_station_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -74,10 +67,9 @@ def stream_daily_averages(spark: SparkSession, root: str, work: str | None = Non
 def stream_kv_merge(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Key-value puts applied batch by batch; a replayed batch adds no item."""
     work = work or new_work_dir(spark, "stream_kv_merge")
-    store = f"{work}/tables"
     puts = stream_table(spark, root, "kv_puts")
-    sj.run_until_caught_up(sj.batch_sink(puts, f"{work}/checkpoint", sj.kv_merge_batches(store)))
-    return kv.read_kv_tables(spark, store).select("table_name", "id", "body", "first_put_at")
+    sj.run_until_caught_up(sj.batch_sink(puts, f"{work}/checkpoint", sj.kv_merge_batches(f"{work}/items")))
+    return sj.read_merged(spark, f"{work}/items")
 
 
 def stream_queue_resume(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -92,11 +84,10 @@ def stream_queue_resume(spark: SparkSession, root: str, work: str | None = None)
 def stream_load_months(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """File pairs loaded into the three key-value tables as their arrivals stream in."""
     work = work or new_work_dir(spark, "stream_load_months")
-    store = f"{work}/tables"
-    lines = read_table(spark, root, "landed_lines")
-    pairs = sj.stream_pairs(stream_table(spark, root, "object_arrivals"))
-    sj.run_until_caught_up(sj.stream_fanout(pairs, lines, store, f"{work}/checkpoint"))
-    return kv.read_kv_tables(spark, store)
+    load = sj.stream_fanout(read_table(spark, root, "landed_lines"), work)
+    arrivals = stream_table(spark, root, "object_arrivals")
+    sj.run_until_caught_up(sj.batch_sink(arrivals, f"{work}/checkpoint", sj.pair_batches(work, load)))
+    return sj.read_loaded(spark, work)
 
 
 # Reference statements in DuckDB for the final results of the streaming jobs.

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dockflow.functions import epoch_instant
+from dockflow.functions import micros_between
 from dockflow.operators import arrivals as arr
 from dockflow.operators import flows
 from dockflow.operators import keyvalue as kv
@@ -20,6 +22,17 @@ from dockflow.session import broadcast_if_small
 MAX_WAIT_SEC = 123
 MAX_LEAD_SEC = 86400
 
+# What the micro-batches store, each batch in a folder of its own.
+ARRIVAL_SCHEMA = ("event_id BIGINT, object_key STRING, modified_at TIMESTAMP_NTZ, kind STRING, pair_key STRING, "
+                  "month DATE")
+PAIR_COLUMNS = ("data_event_id", "count_event_id", "data_key", "count_key", "data_at", "count_at", "pair_key")
+PAIR_SCHEMA = ("data_event_id BIGINT, count_event_id BIGINT, data_key STRING, count_key STRING, "
+               "data_at TIMESTAMP_NTZ, count_at TIMESTAMP_NTZ, pair_key STRING")
+ROUTED_SCHEMA = ("notification_id BIGINT, status INT, record_no INT, object_key STRING, kind STRING, "
+                 "action STRING")
+MERGED_SCHEMA = "table_name STRING, id STRING, body STRING, first_put_at TIMESTAMP_NTZ"
+ITEM_SCHEMA = "table_name STRING, id STRING, body STRING"
+
 
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish, raising its error if it failed."""
@@ -47,38 +60,77 @@ def batch_sink(df: DataFrame, checkpoint: str, fn: Callable[[DataFrame, int], No
             .outputMode(mode).trigger(availableNow=True).start())
 
 
-def stream_pairs(arrivals: DataFrame, max_wait_sec: int = MAX_WAIT_SEC, max_lead_sec: int = MAX_LEAD_SEC,
-                 lateness: str = "1 hour") -> DataFrame:
-    """Pair data and count arrivals whose times fall within the bound, as a stream-stream join.
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All that micro-batches wrote under ``path``, with ``batch_id``; no rows before the first batch."""
+    schema = f"{schema}, batch_id BIGINT"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, by: Sequence[str] = ()) -> None:
+    """Write one micro-batch's rows to its own folder, which a replay of the batch overwrites."""
+    df.write.mode("overwrite").partitionBy(*by).parquet(f"{path}/batch_id={batch_id}")
+
+
+def pair_batches(folder: str, load: Callable[[DataFrame, int], None] | None = None,
+                 max_wait_sec: int = MAX_WAIT_SEC,
+                 max_lead_sec: int = MAX_LEAD_SEC) -> Callable[[DataFrame, int], None]:
+    """A batch writer that pairs data and count arrivals whose times fall within the bound.
 
     A count file pairs with a data file of the same pair key when the count arrives at most
-    ``max_lead_sec`` before and ``max_wait_sec`` after it. Watermarks on both sides let
-    Spark drop join state once the bound has passed, so waiting state stays bounded.
+    ``max_lead_sec`` before and ``max_wait_sec`` after it. Arrivals wait in ``<folder>/arrivals``,
+    partitioned by month; a batch is matched with itself and with the months that its own times can
+    reach. Rows that come late therefore still find their partners, and old months are not read
+    without need. Pairs go to ``<folder>/pairs``, then to ``load(pairs, batch_id)``.
     """
-    r = arr.route_arrivals(arrivals).withColumn("t", epoch_instant("modified_at"))
-    data = (r.where(F.col("kind") == "data")
-            .select(F.col("event_id").alias("data_event_id"), F.col("object_key").alias("data_key"),
-                    F.col("modified_at").alias("data_at"), F.col("t").alias("data_t"),
-                    F.col("pair_key").alias("data_pair"))
-            .withWatermark("data_t", lateness))
-    count = (r.where(F.col("kind") == "count")
-             .select(F.col("event_id").alias("count_event_id"), F.col("object_key").alias("count_key"),
-                     F.col("modified_at").alias("count_at"), F.col("t").alias("count_t"),
-                     F.col("pair_key").alias("count_pair"))
-             .withWatermark("count_t", lateness))
-    cond = ((F.col("data_pair") == F.col("count_pair"))
-            & (F.col("count_t") >= F.col("data_t") - F.expr(f"INTERVAL {max_lead_sec} SECONDS"))
-            & (F.col("count_t") <= F.col("data_t") + F.expr(f"INTERVAL {max_wait_sec} SECONDS")))
-    return (data.join(count, cond, "inner")
-            .select("data_event_id", "count_event_id", "data_key", "count_key", "data_at", "count_at",
-                    F.col("data_pair").alias("pair_key")))
-
-
-def routed_notifications(notifications: DataFrame, lateness: str = "1 day") -> DataFrame:
-    """Validated, routed notifications; redeliveries (identical rows) are dropped within the watermark."""
-    n = (notifications.withColumn("_t", epoch_instant("received_at")).withWatermark("_t", lateness)
-         .dropDuplicates(["notification_id", "_t"]))
-    return nt.route_notifications(n)
+    span = timedelta(seconds=max(max_wait_sec, max_lead_sec))
+
+    def match(data: DataFrame, count: DataFrame) -> DataFrame:
+        side = "{0}_event_id {0}_key {0}_at pair_key".format
+        d = data.where("kind = 'data'").select("event_id", "object_key", "modified_at", "pair_key").toDF(*side("data").split())
+        c = count.where("kind = 'count'").select("event_id", "object_key", "modified_at", "pair_key").toDF(*side("count").split())
+        gap = micros_between("data_at", "count_at")
+        return (d.join(c, "pair_key").where(gap.between(-max_lead_sec * 1_000_000, max_wait_sec * 1_000_000))
+                .select(*PAIR_COLUMNS))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        routed = arr.route_arrivals(batch).withColumn("month", F.trunc(F.to_date("modified_at"), "MM"))
+        write_batch(routed.select("event_id", "object_key", "modified_at", "kind", "pair_key", "month"),
+                    f"{folder}/arrivals", batch_id, ["month"])
+        stored = read_batches(spark, f"{folder}/arrivals", ARRIVAL_SCHEMA)
+        new = stored.where(F.col("batch_id") == batch_id)
+        first, last = new.select(F.min("modified_at"), F.max("modified_at")).first()
+        if first is None:
+            return
+        months = F.col("month").between((first - span).date().replace(day=1), (last + span).date())
+        old = stored.where((F.col("batch_id") < batch_id) & months)
+        write_batch(match(new, new.unionByName(old)).unionByName(match(old, new)), f"{folder}/pairs", batch_id)
+        if load is not None:
+            load(read_pairs(spark, folder).where(F.col("batch_id") == batch_id), batch_id)
+    return write
+
+
+def read_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs that :func:`pair_batches` found so far."""
+    return read_batches(spark, f"{folder}/pairs", PAIR_SCHEMA)
+
+
+def route_batches(folder: str) -> Callable[[DataFrame, int], None]:
+    """A batch writer that validates and routes notifications not handled by an earlier batch.
+
+    Rejects lie apart from accepted notifications, in the partition of status 400.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        handled = (read_batches(batch.sparkSession, folder, ROUTED_SCHEMA)
+                   .where(F.col("batch_id") < batch_id).select("notification_id"))
+        new = nt.unique_notifications(batch).join(handled, "notification_id", "left_anti")
+        write_batch(nt.route_notifications(new), folder, batch_id, ["status"])
+    return write
 
 
 def station_count_updates(trips: DataFrame) -> DataFrame:
@@ -100,8 +152,7 @@ def write_changes(changes_root: str) -> Callable[[DataFrame, int], None]:
     A replayed batch overwrites its own folder, so the change log stays exactly-once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{changes_root}/batch_id={batch_id}")
+        write_batch(batch, changes_root, batch_id)
     return write
 
 
@@ -112,56 +163,53 @@ def latest_by_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     return changes.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[f"_v.{c}" for c in values])
 
 
-def kv_merge_batches(store: str) -> Callable[[DataFrame, int], None]:
-    """A batch writer that merges a batch of puts into the key-value tables under ``store``."""
+def kv_merge_batches(folder: str) -> Callable[[DataFrame, int], None]:
+    """A batch writer that adds the batch's new items, and known ones whose first put is now earlier."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        kv.kv_put_tables(kv.merge_puts(batch), store)
+        old = (read_batches(batch.sparkSession, folder, MERGED_SCHEMA).where(F.col("batch_id") < batch_id)
+               .select(*[F.col(c).alias(f"_old_{c}") for c in (*kv.STORE_KEYS, "first_put_at")]))
+        known = F.col("_old_first_put_at") <= F.col("first_put_at")
+        for key in kv.STORE_KEYS:
+            known &= F.col(key).eqNullSafe(F.col(f"_old_{key}"))
+        write_batch(kv.merge_puts(batch).join(old, known, "left_anti"), folder, batch_id)
     return write
 
 
-def load_pairs(lines: DataFrame, store: str) -> Callable[[DataFrame, int], None]:
-    """A batch writer that loads each pair's landed versions into the three tables.
+def read_merged(spark: SparkSession, folder: str) -> DataFrame:
+    """The items that :func:`kv_merge_batches` stored, each once, with its first put."""
+    stored = read_batches(spark, folder, MERGED_SCHEMA)
+    return stored.groupBy(*kv.STORE_KEYS).agg(F.min("first_put_at").alias("first_put_at"))
 
-    Only data keys ``<s>.csv`` with count keys ``<s>_count.csv`` load. The batch's pairs
-    are first written under ``<store>/_pairs/batch_id=<id>`` (a replay overwrites them),
-    so the streaming join runs once per batch however often the load reads the pairs; the
-    versions are then joined to the landed lines by (key, landed time), and no path or row
-    goes to the driver. The batch's lines are picked out in one scan of the landed lines
-    (a semi-join with the batch's versions, broadcast after a count proves them small) and
-    checkpointed, so headers and data lines are both read from that small copy.
+
+def stream_fanout(lines: DataFrame, folder: str) -> Callable[[DataFrame, int], None]:
+    """A loader for :func:`pair_batches`: trips, station counts and daily averages of each pair's files.
+
+    Only data keys ``<s>.csv`` with count keys ``<s>_count.csv`` load. File versions that an earlier
+    batch loaded are left out, and a replayed batch overwrites its own items under
+    ``<folder>/items``, so neither adds an item. The batch's lines are picked out in one scan of
+    the landed lines and checkpointed; headers and data lines are both read from that copy.
     """
-    def write(pairs: DataFrame, batch_id: int) -> None:
-        spark = pairs.sparkSession
-        staged_path = f"{store}/_pairs/batch_id={batch_id}"
-        pairs.write.mode("overwrite").parquet(staged_path)
-        p = spark.read.schema(pairs.schema).parquet(staged_path)
-        if p.isEmpty():
+    def versions(pairs: DataFrame) -> DataFrame:
+        p = pairs.where((F.col("data_key") == F.concat("pair_key", F.lit(".csv")))
+                        & (F.col("count_key") == F.concat("pair_key", F.lit("_count.csv"))))
+        sides = [p.select(F.col(f"{role}_key").alias("object_key"), F.col(f"{role}_at").alias("landed_at"),
+                          F.lit(role).alias("role"), F.col("pair_key").alias("s")) for role in ("data", "count")]
+        return sides[0].union(sides[1]).distinct()
+
+    def load(pairs: DataFrame, batch_id: int) -> None:
+        earlier = read_pairs(pairs.sparkSession, folder).where(F.col("batch_id") < batch_id)
+        files = versions(pairs).join(versions(earlier), ld.FILE_KEYS, "left_anti").checkpoint()
+        if files.isEmpty():
             return
-        p = p.where((F.col("data_key") == F.concat("pair_key", F.lit(".csv")))
-                    & (F.col("count_key") == F.concat("pair_key", F.lit("_count.csv"))))
-        files = (p.select(F.col("data_key").alias("object_key"), F.col("data_at").alias("landed_at"),
-                          F.lit("data").alias("role"), F.col("pair_key").alias("s"))
-                 .union(p.select(F.col("count_key").alias("object_key"), F.col("count_at").alias("landed_at"),
-                                 F.lit("count").alias("role"), F.col("pair_key").alias("s")))
-                 .distinct())
-        versions = broadcast_if_small(files.select(*ld.FILE_KEYS).distinct())
-        batch_lines = lines.join(versions, ld.FILE_KEYS, "left_semi").checkpoint()
+        batch_lines = lines.join(broadcast_if_small(files.select(*ld.FILE_KEYS)), ld.FILE_KEYS, "left_semi").checkpoint()
         catalog = ld.file_catalog(batch_lines, files).join(files, ld.FILE_KEYS, "inner")
-        kv.kv_put_tables(ld.load_items(batch_lines, catalog), store)
-    return write
-
-
-def ensure_tables(spark: SparkSession, store: str) -> None:
-    """Create the three key-value tables empty if they do not exist yet."""
-    for t in kv.KV_TABLES:
-        if kv.read_kv_table(spark, f"{store}/{t}") is None:
-            kv.replace_table(spark, f"{store}/{t}")
+        write_batch(ld.load_items(batch_lines, catalog), f"{folder}/items", batch_id, ["table_name"])
+    return load
 
 
-def stream_fanout(pairs: DataFrame, lines: DataFrame, store: str, checkpoint: str) -> StreamingQuery:
-    """For each streamed pair, load trips, station counts and daily averages into the three tables."""
-    ensure_tables(pairs.sparkSession, store)
-    return batch_sink(pairs, checkpoint, load_pairs(lines, store))
+def read_loaded(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct items of all loaded files; versions of a file can share items."""
+    return read_batches(spark, f"{folder}/items", ITEM_SCHEMA).select(*kv.STORE_KEYS).distinct()
 
 
 def stream_resume(stream: DataFrame, table_path: str, checkpoint: str,

@@ -11,13 +11,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from dockflow.plans import streams as jobs
+from dockflow.plans.files import HANDLE_NOTIFICATIONS_SQL
+from dockflow.plans.loads import KV_MERGE_PUTS_SQL
 from dockflow.session import new_work_dir
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
 
 def _write_part(src_folder, table, dest, part, lo, hi, order):
-    t = pq.read_table(os.path.join(src_folder, f"{table}.parquet")).sort_by(order)
+    t = pq.read_table(os.path.join(src_folder, f"{table}.parquet"))
+    t = t.sort_by(order) if order else t
     pq.write_table(t.slice(lo, hi - lo), os.path.join(dest, f"{table}-{part:03d}.parquet"))
     return t.num_rows
 
@@ -43,9 +46,7 @@ def test_kv_merge_survives_parts_and_replay(spark, duck, tmp_path, folder):
     jobs.stream_kv_merge(spark, str(tmp_path), work)
     _crash_last_batch(work)
     out = jobs.stream_kv_merge(spark, str(tmp_path), work)
-    assert out.count() == out.select("table_name", "id", "body").distinct().count()
-    assert_same(out.select("table_name", "id", "body"), duck(folder),
-                "SELECT DISTINCT table_name, id, body FROM kv_puts")
+    assert_same(out, duck(folder), KV_MERGE_PUTS_SQL)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01"])
@@ -82,3 +83,20 @@ def test_stream_load_replay_adds_nothing(spark, tmp_path, folder):
     _crash_last_batch(work)
     again = sorted(map(tuple, jobs.stream_load_months(spark, str(tmp_path), work).collect()))
     assert first == again
+
+
+@pytest.mark.parametrize("job, table, sql", [
+    (jobs.stream_pairs, "object_arrivals", jobs.STREAM_PAIRS_SQL),
+    (jobs.stream_notification_router, "bucket_notifications", HANDLE_NOTIFICATIONS_SQL),
+    (jobs.stream_kv_merge, "kv_puts", KV_MERGE_PUTS_SQL),
+], ids=["pairs", "notifications", "puts"])
+def test_late_rows_count_like_any_other(spark, duck, tmp_path, job, table, sql):
+    """The table arrives as a folder in three parts, in stored order, which is not the order of time."""
+    src, work = data_dir("odd"), new_work_dir(spark, "late")
+    n = pq.read_metadata(os.path.join(src, f"{table}.parquet")).num_rows
+    folder = tmp_path / f"{table}.parquet"
+    folder.mkdir()
+    for part in range(3):
+        _write_part(src, table, folder, part, n * part // 3, n * (part + 1) // 3, None)
+        out = job(spark, str(tmp_path), work)
+    assert_same(out, duck("odd"), sql)
