@@ -27,13 +27,13 @@ def duration_distance_fit(trips: DataFrame, max_distance_m: float = 100000.0, ma
     return fit.where(F.col("_vx") > 0).drop("_vx")
 
 
-def daily_demand_forecast(trips: DataFrame, horizon_days: int = 7, history_weeks: int = 8) -> DataFrame:
+def daily_demand_forecast(trips: DataFrame, horizon_days: int = 7, half_life_days: float = 28.0) -> DataFrame:
     """Forecast departures per station for each of the ``horizon_days`` after the last dated day.
 
-    The forecast for a day is the station's mean departures on the same weekday over the
-    last ``history_weeks`` weeks (days without trips count as zero), scaled by the
-    station's trend: the ratio of its last four weeks to the whole history window, capped
-    to [0.5, 2]. Stations without departures in the window get no forecast.
+    The forecast is the station's mean on the same weekday over all days since its first trip, days
+    without trips included. A day counts half as much for every ``half_life_days`` of its age. The
+    station's mean over all weekdays joins in with the weight of one day of today, which steadies
+    stations that have seen few such weekdays.
     """
     t = dated_rows(distinct_trips(trips.select("id", "departure", "departure_id")))
     # One scan of the trips: trips per (station, day) over the whole history, trips without a
@@ -42,34 +42,38 @@ def daily_demand_forecast(trips: DataFrame, horizon_days: int = 7, history_weeks
     per_day = (t.groupBy(F.col("departure_id").alias("station_id"), F.to_date("departure_at").alias("d"))
                .agg(F.count(F.lit(1)).alias("n")).checkpoint())
     end = per_day.select(F.max("d")).scalar()
-    window_days = history_weeks * 7
-    daily = per_day.where(F.col("station_id").isNotNull() & (F.col("d") > F.date_sub(F.lit(end), window_days)))
-    recent = F.col("d") > F.date_sub(end, 28)
-    per_wd = daily.groupBy("station_id", F.dayofweek("d").alias("wd")).agg(F.sum("n").alias("wd_total"))
-    level = daily.groupBy("station_id").agg(
-        F.sum("n").alias("total"), F.sum(F.when(recent, F.col("n")).otherwise(0)).alias("recent"))
-    trend = F.least(F.lit(2.0), F.greatest(F.lit(0.5),
-                    (F.col("recent") / F.lit(4.0)) / (F.col("total") / F.lit(float(history_weeks)))))
-    level = level.select("station_id", trend.alias("trend"))
-    days = (level.select("station_id")
-            .withColumn("day", F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, horizon_days))))
-            .withColumn("wd", F.dayofweek("day")))
-    out = (days.join(per_wd, ["station_id", "wd"], "left").join(level, "station_id")
-           .select("station_id", "day", (F.weekday("day") + 1).alias("weekday"),
-                   (F.coalesce("wd_total", F.lit(0)) / F.lit(float(history_weeks)) * F.col("trend"))
-                   .alias("forecast_departures")))
-    return out
+    keep = 0.5 ** (1 / half_life_days)
 
+    def weight(days, step: int = 1):
+        """Weight of that many days, ``step`` days apart, the last of them today."""
+        return (1 - F.pow(F.lit(keep), days * step)) / (1 - keep**step)
 
-def trip_duration_anomalies(trips: DataFrame, z_threshold: float = 4.0, min_route_trips: int = 20,
+    aged = (per_day.where(F.col("station_id").isNotNull())
+            .withColumn("aged", F.col("n") * F.pow(F.lit(keep), F.date_diff(F.lit(end), "d"))))
+    per_weekday = aged.groupBy("station_id", F.weekday("d").alias("wd")).agg(F.sum("aged").alias("on_weekday"))
+    level = (aged.groupBy("station_id")
+             .agg(F.sum("aged").alias("total"), (F.date_diff(F.lit(end), F.min("d")) + 1).alias("days"))
+             .withColumn("mean", F.col("total") / weight(F.col("days"))))
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon_days)))
+    days = (level.withColumn("ahead", ahead).withColumn("day", F.date_add(F.lit(end), F.col("ahead")))
+            .withColumn("wd", F.weekday("day")))
+    age = F.pmod(-F.col("ahead"), F.lit(7))  # of the last such weekday
+    seen = F.greatest(F.floor((F.col("days") - 1 - age) / 7) + 1, F.lit(0))
+    weekday_weight = F.pow(F.lit(keep), age) * weight(seen, 7)
+    forecast = (F.coalesce("on_weekday", F.lit(0.0)) + F.col("mean")) / (weekday_weight + 1)
+    return (days.join(per_weekday, ["station_id", "wd"], "left")
+            .select("station_id", "day", (F.col("wd") + 1).alias("weekday"), forecast.alias("forecast_departures")))
+
+
+def trip_duration_anomalies(trips: DataFrame, z_threshold: float = 4.0, prior_trips: int = 20,
                             accuracy: int = 1000) -> DataFrame:
     """Trips whose duration is far from what their route, distance and hour predict.
 
     Model: log duration = a_h + b_h * log(1 + distance), fitted per hour of departure over
     all valid trips. Residuals are then centred by the route's median and scaled by its
     interquartile range (IQR / 1.349 estimates a standard deviation robustly), both from
-    one sketched-quantile aggregation per route; routes with fewer than
-    ``min_route_trips`` trips use the quantiles of all residuals. A trip is flagged when
+    one sketched-quantile aggregation per route. The quantiles of all residuals join in with the
+    weight of ``prior_trips`` trips, so a route counts for more the more trips it has. A trip is flagged when
     its robust z-score exceeds ``z_threshold`` in either direction.
 
     The whole model is one query: the hour fit (24 rows) and the global quantiles (1 row)
@@ -90,8 +94,7 @@ def trip_duration_anomalies(trips: DataFrame, z_threshold: float = 4.0, min_rout
     routes = (scored.groupBy("departure_id", "return_id")
               .agg(F.count(F.lit(1)).alias("n"), quartiles.alias("q")))
     overall = scored.agg(quartiles.alias("gq")).withColumn("_one", F.lit(1))
-    use_route = F.col("n") >= min_route_trips
-    q = F.when(use_route, F.col("q")).otherwise(F.col("gq"))
+    q = F.zip_with("q", "gq", lambda own, all_: (own * F.col("n") + all_ * prior_trips) / (F.col("n") + prior_trips))
     routes = (routes.withColumn("_one", F.lit(1)).join(F.broadcast(overall), "_one")
               .select("departure_id", "return_id", q[1].alias("center"),
                       F.greatest((q[2] - q[0]) / F.lit(1.349), F.lit(1e-3)).alias("scale")))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.functions import clean, month_name, parse_timestamp
+from dockflow.session import broadcast_if_small
 
 MEASURES = ("distance_m", "duration_sec", "air_temp_c")
 
@@ -68,15 +69,6 @@ def parse_trip_records(trips: DataFrame) -> DataFrame:
     )
 
 
-def undated_trips(trips: DataFrame) -> DataFrame:
-    """Trips whose departure text is not a real date-time: raw text and copy count per id."""
-    ids = (trips.select("id", "departure")
-           .groupBy("id")
-           .agg(F.first("departure", ignorenulls=False).alias("departure"),
-                F.count(F.lit(1)).alias("occurrences")))
-    return ids.where(parse_timestamp("departure").isNull())
-
-
 def trips_with_status(trips: DataFrame) -> DataFrame:
     """Every trip id with ``status`` 'quarantined' (undated) or 'accepted', raw text kept."""
     ids = (trips.select("id", "departure")
@@ -111,3 +103,31 @@ def measure_outliers(trips: DataFrame) -> DataFrame:
     """Distinct trips with a reason their distance or duration cannot be true."""
     t = distinct_trips(trips.select("id", "distance_m", "duration_sec"), exact=True)
     return t.withColumn("reason", outlier_reason()).where(F.col("reason").isNotNull())
+
+
+def known_stations(trips: DataFrame, stations: DataFrame, id_col: str, name_col: str, out: str) -> DataFrame:
+    """Add ``out``: the trip end's station id if listed, else that of the station of the same name.
+
+    Names compare without case and surrounding white space; of several stations the least id counts.
+    """
+    def folded(name):
+        return F.lower(F.upper(F.regexp_replace(name, r"(?U)^\s+|\s+\z", "")))
+
+    ids = stations.select(F.col("station_id").alias("_id")).distinct()
+    names = stations.groupBy(folded("name").alias("_name")).agg(F.min("station_id").alias("_named"))
+    return (trips.join(broadcast_if_small(ids), F.col(id_col) == F.col("_id"), "left")
+            .join(broadcast_if_small(names), folded(name_col) == F.col("_name"), "left")
+            .withColumn(out, F.coalesce("_id", "_named")).drop("_id", "_name", "_named"))
+
+
+def curate_trips(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Every trip once, typed and with repaired station ids; ``reason`` tells why a trip is unusable."""
+    t = distinct_trips(trips.select("id", "departure", "departure_id", "departure_name", "return_id", "return_name",
+                                    *MEASURES), exact=True)
+    t = known_stations(t, stations, "departure_id", "departure_name", "from_station_id")
+    t = known_stations(t, stations, "return_id", "return_name", "to_station_id")
+    t = with_departure_at(t).withColumns({m: clean(m) for m in MEASURES})
+    unknown = F.col("from_station_id").isNull() | F.col("to_station_id").isNull()
+    reason = (F.when(F.col("departure_at").isNull(), F.lit("undated")).when(unknown, F.lit("unknown_station"))
+              .otherwise(outlier_reason()))
+    return t.select("id", "departure_at", "from_station_id", "to_station_id", *MEASURES, reason.alias("reason"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dockflow.functions import encode_message
 from dockflow.operators import arrivals as arr
 from dockflow.operators import notifications as nt
+from dockflow.session import new_work_dir
 from dockflow.sources.tables import read_table
 
 # Routed arrivals in DuckDB: percent-decoded key ('+' kept), stem, kind and pair key.
@@ -95,8 +96,10 @@ FROM p
 
 
 def land_latest_objects(spark: SparkSession, root: str) -> DataFrame:
-    """What each object key holds after landing every version, latest replacing earlier."""
-    return arr.latest_objects(_arrivals(spark, root))
+    """Land every version, latest replacing earlier, and read back what each object key now holds."""
+    landed = new_work_dir(spark, "landed_objects")
+    arr.latest_objects(_arrivals(spark, root)).write.parquet(landed)
+    return spark.read.parquet(landed)
 
 
 LAND_LATEST_OBJECTS_SQL = ROUTED_ARRIVALS_SQL + """
@@ -106,6 +109,23 @@ FROM r GROUP BY object_key
 """
 
 
+def file_load_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds from the arrival of a file pair's later file to the pair's first committed load."""
+    return arr.load_latency(read_table(spark, root, "load_log"), _arrivals(spark, root))
+
+
+FILE_LOAD_LATENCY_SQL = """
+WITH l AS (SELECT data_event_id, count_event_id, min(logged_at) AS loaded_at FROM load_log
+           WHERE state = 'committed' AND data_event_id IS NOT NULL AND count_event_id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT l.*, CASE WHEN d.modified_at IS NOT NULL AND c.modified_at IS NOT NULL
+                       THEN greatest(d.modified_at, c.modified_at) END AS ready_at
+      FROM l LEFT JOIN object_arrivals d ON d.event_id = data_event_id
+             LEFT JOIN object_arrivals c ON c.event_id = count_event_id)
+SELECT data_event_id, count_event_id, ready_at, loaded_at, (epoch_us(loaded_at) - epoch_us(ready_at)) / 1e6 AS latency_sec
+FROM r
+"""
+
+
 def encode_count_messages(spark: SparkSession, root: str) -> DataFrame:
     """One queue message per arrived count file."""
     r = arr.route_arrivals(_arrivals(spark, root))

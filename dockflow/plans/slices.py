@@ -74,25 +74,37 @@ def station_counts_file(spark: SparkSession, root: str, month: int = 5) -> DataF
     return fs.csv_scan_typed(spark, path, COUNT_FILE_SCHEMA)
 
 
-def prepare_months(spark: SparkSession, root: str) -> DataFrame:
-    """Land one data file and one station-count file per month of year; report each landed object.
+def land_months(trips: DataFrame, landing: str) -> None:
+    """Land one data file and one station-count file per month of year, years pooled.
 
     Count files land first, so a loader waiting on a data file always finds its counts.
-    Keys are ``<month>.csv`` and ``<month>_count.csv``; a rerun replaces those keys only.
+    Keys are ``<month>.csv`` and ``<month>_count.csv``; a rerun replaces those keys only. A month
+    without a station that trips both leave and reach gets a count file with no rows.
     """
-    landing = new_work_dir(spark, "landing")
-    trips = tr.with_departure_at(_trips(spark, root)).where(F.col("departure_at").isNotNull())
-    trips = trips.withColumn("month", F.month("departure_at"))
-    counts = flows.station_flow(trips.select("month", "departure_name", "return_name"), by=["month"])
+    dated = tr.with_departure_at(trips).where(F.col("departure_at").isNotNull())
+    dated = dated.withColumn("month", F.month("departure_at"))
+    counts = flows.station_flow(dated.select("month", "departure_name", "return_name"), by=["month"])
     counts = row_index(counts, ["name"], by=["month"], name="id")
     count_files = counts.select(
         F.concat(month_name_of_number("month"), F.lit("_count.csv")).alias("object_key"),
-        F.col("id").alias(""), "name", "departure_count", "return_count")
+        F.col("id").alias(""), "name", "departure_count", "return_count").checkpoint()
     fs.land_dataset(count_files, "object_key", landing)
+    with_counts = {r["object_key"] for r in count_files.select("object_key").distinct().collect()}
+    for month in dated.select(month_name_of_number("month").alias("m")).distinct().collect():
+        key = f"{month['m']}_count.csv"
+        if key not in with_counts:
+            (count_files.drop("object_key").limit(0).coalesce(1).write.mode("overwrite")
+             .options(**fs.CSV_WRITE_OPTIONS).csv(f"{landing}/object_key={key}"))
     data_files = fs.to_export_headers(
-        trips.withColumn("object_key", F.concat(month_name_of_number("month"), F.lit(".csv")))
+        dated.withColumn("object_key", F.concat(month_name_of_number("month"), F.lit(".csv")))
         .select(*TRIP_COLUMNS, "object_key"))
     fs.land_dataset(data_files, "object_key", landing)
+
+
+def prepare_months(spark: SparkSession, root: str) -> DataFrame:
+    """Land each month's data and station-count file and report each landed object."""
+    landing = new_work_dir(spark, "landing")
+    land_months(_trips(spark, root), landing)
     landed = spark.read.options(**fs.CSV_READ_OPTIONS).csv(landing).groupBy("object_key").agg(
         F.count(F.lit(1)).alias("row_count"))
     kind = F.when(F.col("object_key").endswith("_count.csv"), F.lit("count")).otherwise(F.lit("data"))

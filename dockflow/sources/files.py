@@ -72,16 +72,17 @@ def directory_scan(spark: SparkSession, root: str, glob: str = "*.csv", schema:
     if schema:
         reader = reader.schema(schema)
     df = reader.csv(root)
-    return df.withColumn("object_key", F.substring_index(F.col("_metadata.file_path"), "/", -1))
+    return df.withColumn("object_key", object_key(F.col("_metadata.file_path")))
 
 
 def month_split_write(df: DataFrame, ts_col: str, root: str) -> DataFrame:
     """Write one slice per month of year (``month_name=<name>``) in one pass; undated rows go nowhere.
 
-    Returns the rows written, with ``month_name``.
+    Rows are first gathered by month, large months in several parts, so the number of files follows
+    the size of the data. Returns the rows written, with ``month_name``.
     """
     named = df.withColumn("month_name", month_name(ts_col)).where(F.col("month_name").isNotNull())
-    named.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).partitionBy("month_name").csv(root)
+    named.hint("rebalance", "month_name").write.mode("overwrite").options(**CSV_WRITE_OPTIONS).partitionBy("month_name").csv(root)
     return named
 
 
@@ -120,7 +121,8 @@ def land_dataset(df: DataFrame, key_col: str, root: str) -> None:
     """Land rows under their object key, replacing only the keys present in ``df``.
 
     Each key is a folder ``<key_col>=<key>`` of CSV parts written in parallel; a rerun
-    overwrites the same keys (dynamic partition overwrite) and leaves other keys alone.
+    overwrites the same keys (dynamic partition overwrite) and leaves other keys alone. Rows are
+    first gathered by key, so that small keys do not fall into one file per task.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", key_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**CSV_WRITE_OPTIONS).partitionBy(key_col).csv(root))

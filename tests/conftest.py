@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("stations", "trip_records", "object_arrivals", "bucket_notifications",
-          "queue_messages", "kv_puts", "landed_lines")
+          "queue_messages", "kv_puts", "landed_lines", "load_log")
 
 
 def data_dir(name: str) -> str:

@@ -11,7 +11,10 @@ import duckdb
 import pytest
 
 from dockflow.operators import keyvalue as kv
+from dockflow.operators import landed as ld
 from dockflow.plans import loads as jobs
+from dockflow.session import new_work_dir
+from dockflow.sources.tables import read_table
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -108,8 +111,6 @@ def test_load_matches_brute_force(spark, folder, head):
 
 
 def test_load_is_idempotent(spark, tmp_path):
-    from dockflow.operators import landed as ld
-    from dockflow.sources.tables import read_table
     lines = read_table(spark, data_dir("sf0.001"), "landed_lines")
     store = str(tmp_path / "kv")
     first = jobs.load_landed(spark, lines, store).count()
@@ -135,3 +136,14 @@ def test_kv_job_matches_sql(spark, duck, folder, job, sql):
 def test_reset_empties_tables(spark):
     rows = sorted(tuple(r) for r in jobs.reset_kv_tables(spark, data_dir("sf0.001")).collect())
     assert rows == [("agv_month", 0), ("count_month", 0), ("data_month", 0)]
+
+
+def test_loading_new_items_again_adds_nothing(spark, tmp_path):
+    """Not even when the same lines come in another order, which must not change the daily means."""
+    store = new_work_dir(spark, "new_items")
+    puts = read_table(spark, data_dir("sf0.001"), "kv_puts")
+    kv.kv_put_tables(puts.select("table_name", "id", "body"), store)
+    assert jobs.load_new_items(spark, data_dir("sf0.001"), store).count() > 0
+    lines = read_table(spark, data_dir("sf0.001"), "landed_lines")
+    lines.repartition(7, "line").write.parquet(str(tmp_path / "landed_lines.parquet"))
+    assert jobs.load_new_items(spark, str(tmp_path), store).count() == 0

@@ -1,10 +1,14 @@
 """Sketches within their error bounds, samples, graph jobs against brute force, and models."""
 
 import math
+import datetime
 from collections import defaultdict
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from dockflow.operators.models import daily_demand_forecast, trip_duration_anomalies
 from dockflow.plans import network as jobs
 from dockflow.plans.trips import DATED_TRIPS_SQL
 from tests.compare import assert_same
@@ -154,8 +158,25 @@ def test_forecast_covers_week_after_end(spark, duck):
     assert set(per_station.values()) == {7}
 
 
+def test_forecast_of_a_held_out_week_beats_the_plain_mean(spark, duck, tmp_path):
+    daily = duck("sf0.1").execute(DATED_TRIPS_SQL + """SELECT departure_id, CAST(departure_at AS DATE) AS day, count(*)
+        FROM u WHERE departure_id IS NOT NULL GROUP BY 1, 2""").fetchall()
+    end = max(day for _, day, _ in daily)
+    cut = end - datetime.timedelta(days=7)
+    past = spark.read.parquet(f"{data_dir('sf0.1')}/trip_records.parquet").where(F.col("departure") < str(cut + datetime.timedelta(days=1)))
+    forecast = {(r.station_id, r.day): r.forecast_departures for r in daily_demand_forecast(past).collect()}
+    days = (cut - min(day for _, day, _ in daily)).days + 1
+    mean = defaultdict(float)
+    for station, day, n in daily:
+        if day <= cut:
+            mean[station] += n / days
+    actual = {(station, day): n for station, day, n in daily if day > cut}
+    assert {day for _, day in forecast} == {cut + datetime.timedelta(days=k) for k in range(1, 8)}
+    error = sum((v - actual.get(k, 0)) ** 2 for k, v in forecast.items())
+    assert error < sum((mean[k[0]] - actual.get(k, 0)) ** 2 for k in forecast)
+
+
 def test_anomalies_flag_planted_outlier(spark):
-    from dockflow.operators.models import trip_duration_anomalies
     # Made-up trips for the test: one route with steady durations and one far too long trip.
     rows = [(i, f"2020-05-{1 + i % 28:02d} 08:{i % 60:02d}:00", 1, 2, 1000.0, 300.0 + (i % 7))
             for i in range(200)]

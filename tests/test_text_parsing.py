@@ -9,6 +9,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from dockflow.functions.calendar import parse_timestamp
+from dockflow.functions.items import canonical_json, decode_message, object_fields
 from dockflow.functions.keys import form_decode, object_key
 from dockflow.functions.measures import text_number
 from dockflow.operators.landed import csv_fields, file_catalog, load_items, paired_catalog
@@ -28,6 +29,18 @@ def test_numbers_and_dates_are_strict(spark):
     assert good is not None and bad is None
 
 
+def test_json_objects_are_strict(spark):
+    texts = ['{"key": "a"}', "{}", '{"key":"a"} trailing', "{'key':'a'}", '{"a":1}, {"b":2}', "[1]", "5", '{"key":', "", None]
+    assert values(spark, texts, object_fields) == [["key"], []] + [None] * 8
+    assert values(spark, texts[:4], decode_message) == ["a", None, None, None]
+
+
+def test_json_numbers_compare_by_value(spark):
+    texts = ['{"a":4159, "b":1}', '{"b":1.0,"a":4.159e3}', '{"a":9007199254740993}', '{"a":9007199254740992}']
+    one, same, odd, even = values(spark, texts, canonical_json)
+    assert one == same and odd != even
+
+
 def test_stray_percent_signs_stand_for_themselves(spark):
     assert values(spark, ["b/100%_a%20b.csv", "b/c%C3%A9+d.csv"], object_key) == ["100%_a b.csv", "cé+d.csv"]
     assert values(spark, ["5%+a%2Fb"], form_decode) == ["5% a/b"]
