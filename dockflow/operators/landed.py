@@ -25,6 +25,9 @@ _CSV_FIELD = r',((?:[^",]++|"[^"]*+"?+)*+)'
 MEASURE_HEADERS = {"distance (m)": "distance_m", "duration (sec.)": "duration_sec",
                    "Air temperature (degC)": "air_temp_c"}
 
+# Headers whose numeric values load as JSON numbers.
+NUMBER_HEADERS = ("departure_count", "return_count", *MEASURE_HEADERS)
+
 FILE_KEYS = ["object_key", "landed_at"]
 
 
@@ -160,29 +163,43 @@ def paired_catalog(catalog: DataFrame) -> DataFrame:
     return data_files.unionByName(counts)
 
 
-def _line_body(key: Column) -> Column:
+def _json_value(pair: Column) -> Column:
+    """A field as a JSON value: a number under a numeric header, however it was written, else text."""
+    number = F.when(pair["n"].isin(*NUMBER_HEADERS), text_number(pair["v"]))
+    whole = (number == F.floor(number)) & (F.abs(number) < 2.0**53)
+    return (F.when(whole, number.try_cast("bigint").cast("variant"))
+            .when(number.isNotNull(), number.cast("variant"))
+            .otherwise(pair["v"].cast("variant")))
+
+
+def _line_body(key: Column, typed: bool) -> Column:
     """JSON object of a line's fields (named by the header, first field excluded) plus ``key``.
 
-    Of repeated header names the first counts; the source key takes the place of a field ``key``.
+    With ``typed``, counts and measures are numbers. Of repeated header names the first counts; the
+    source key takes the place of a field ``key``.
     """
     names = _from("header", 2)
     pairs = F.arrays_zip(names.alias("n"), _from("values", 2).alias("v"))
     named = F.filter(pairs, lambda p, k: (F.array_position(names, p["n"]) == k + 1) & (p["n"] != "key"))
+    if typed:
+        named = F.transform(named, lambda p: F.struct(p["n"].alias("n"), _json_value(p).alias("v")))
+        key = key.cast("variant")
     m = F.map_concat(F.map_from_entries(named), F.create_map(F.lit("key"), key))
     return F.to_json(m, JSON_OPTIONS_TEXT)
 
 
-def load_items(lines: DataFrame, files: DataFrame, head: int | None = None) -> DataFrame:
+def load_items(lines: DataFrame, files: DataFrame, head: int | None = None, typed: bool = True) -> DataFrame:
     """Key-value items ``(table_name, id, body)`` for paired files.
 
     ``files`` has ``object_key``, ``landed_at``, ``header``, ``role`` and ``s``:
     data lines load into ``data_month`` (key ``s``), count lines into ``count_month``
     (key ``s_count``), and each data file version's daily means into ``agv_month`` (key ``s``).
+    Without ``typed`` all fields of a line stay text.
     """
     rows = file_lines(lines, files, head=head)
     key = F.when(F.col("role") == "data", F.col("s")).otherwise(F.concat("s", F.lit("_count")))
     table = F.when(F.col("role") == "data", F.lit("data_month")).otherwise(F.lit("count_month"))
-    line_items = rows.select(table.alias("table_name"), F.get("values", 0).alias("id"), _line_body(key).alias("body"))
+    line_items = rows.select(table.alias("table_name"), F.get("values", 0).alias("id"), _line_body(key, typed).alias("body"))
 
     v, h = F.col("values"), F.col("header")
     data = rows.where(F.col("role") == "data").select(

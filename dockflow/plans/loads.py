@@ -45,10 +45,11 @@ def count_file_drift(spark: SparkSession, root: str) -> DataFrame:
     return ld.count_file_drift(_lines(spark, root))
 
 
-def load_landed(spark: SparkSession, lines: DataFrame, store: str, head: int | None = None) -> DataFrame:
+def load_landed(spark: SparkSession, lines: DataFrame, store: str, head: int | None = None,
+                typed: bool = True) -> DataFrame:
     """Replace the three tables in ``store``, load every paired file, and read the tables back."""
     files = ld.paired_catalog(ld.file_catalog(lines))
-    items = ld.load_items(lines, files, head=head)
+    items = ld.load_items(lines, files, head=head, typed=typed)
     kv.reset_tables(spark, store)
     kv.append_items(items, store)
     return kv.read_kv_tables(spark, store)
@@ -60,8 +61,8 @@ def load_months(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_months_first_ten(spark: SparkSession, root: str) -> DataFrame:
-    """The literal load: each file contributes only its first ten data lines."""
-    return load_landed(spark, _lines(spark, root), new_work_dir(spark, "load_months_first_ten"), head=10)
+    """A quick look at every file: its first ten data lines, with all fields as text."""
+    return load_landed(spark, _lines(spark, root), new_work_dir(spark, "load_months_first_ten"), head=10, typed=False)
 
 
 def new_items(candidates: DataFrame, existing: DataFrame) -> DataFrame:

@@ -55,6 +55,19 @@ def _real_date(text):
         return None
 
 
+NUMERIC = ("departure_count", "return_count", "distance (m)", "duration (sec.)", "Air temperature (degC)")
+
+
+def line_body(header, values, key, typed=True):
+    """The body of a landed line: its fields by header name, counts and measures as numbers if typed."""
+    body = {}
+    for name, value in list(zip(header, values))[1:]:
+        number = _number(value) if typed and name in NUMERIC else None
+        if name is not None:
+            body[name] = value if number is None else number
+    return json.dumps(body | {"key": key}, sort_keys=True)
+
+
 def brute_force_load(folder, head=None):
     files = _latest_files(folder)
     items = set()
@@ -71,9 +84,7 @@ def brute_force_load(folder, head=None):
             for line in data:
                 v = _fields(line)
                 v += [None] * (len(header) - len(v))
-                body = {n: v[i] for i, n in enumerate(header) if i > 0 and n is not None}
-                body["key"] = body_key
-                items.add((table, v[0], json.dumps(body, sort_keys=True)))
+                items.add((table, v[0], line_body(header, v, body_key, typed=head is None)))
                 if role == "data":
                     rec = dict(zip(header, v))
                     d = _real_date(rec.get("departure"))
@@ -96,7 +107,7 @@ def _canon(rows):
     out = set()
     for t, i, b in rows:
         d = json.loads(b)
-        d = {k: (round(v, 9) if isinstance(v, float) else v) for k, v in d.items()}
+        d = {k: (round(float(v), 9) if isinstance(v, (int, float)) else v) for k, v in d.items()}
         out.add((t, i, json.dumps(d, sort_keys=True)))
     return out
 

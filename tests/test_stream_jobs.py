@@ -1,6 +1,7 @@
 """Streaming jobs: final results equal the batch statements, and restarts add nothing."""
 
 import json
+from collections import defaultdict
 
 import pytest
 
@@ -11,7 +12,7 @@ from dockflow.plans import trips as trip_jobs
 from dockflow.session import new_work_dir
 from tests.compare import assert_same
 from tests.conftest import data_dir
-from tests.test_load_jobs import _canon, _fields, _latest_files
+from tests.test_load_jobs import _canon, _fields, _number, _real_date, line_body
 
 CASES = [
     (jobs.stream_arrivals, jobs.STREAM_ARRIVALS_SQL),
@@ -49,9 +50,6 @@ def test_stream_load_matches_pairs(spark, duck, folder):
     for k, t, n, line in lines:
         files.setdefault((k, t), []).append((n, line))
     want = set()
-    import math
-    from collections import defaultdict
-    from tests.test_load_jobs import _number, _real_date
     for _, _, dk, ck, dat, cat in pairs:
         s = dk.split(".")[0]
         if dk != s + ".csv" or ck != s + "_count.csv":
@@ -65,9 +63,8 @@ def test_stream_load_matches_pairs(spark, duck, folder):
             for line in fl[1:]:
                 v = _fields(line)
                 v += [None] * (len(header) - len(v))
-                body = {n: v[i] for i, n in enumerate(header) if i > 0 and n is not None}
-                body["key"] = s if role == "data" else s + "_count"
-                want.add(("data_month" if role == "data" else "count_month", v[0], json.dumps(body, sort_keys=True)))
+                key = s if role == "data" else s + "_count"
+                want.add(("data_month" if role == "data" else "count_month", v[0], line_body(header, v, key)))
                 if role == "data":
                     rec = dict(zip(header, v))
                     d = _real_date(rec.get("departure"))
@@ -83,4 +80,3 @@ def test_stream_load_matches_pairs(spark, duck, folder):
                 body["key"] = s
                 want.add(("agv_month", str(day), json.dumps(body, sort_keys=True)))
     assert got == _canon(want)
-    assert not math.isnan(0.0)
