@@ -40,14 +40,21 @@ def replace_table(spark: SparkSession, path: str, df: DataFrame | None = None, s
     df.write.mode("overwrite").parquet(path)
 
 
+def _match(items: DataFrame, existing: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    old = existing.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in keys])
+    return items.join(old, same, how)
+
+
 def missing_items(items: DataFrame, existing: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """Distinct items whose ``keys`` ``existing`` does not hold; null equals null."""
     new = items.dropDuplicates(list(keys))
-    if existing is None:
-        return new
-    old = existing.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
-    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in keys])
-    return new.join(old, same, "left_anti")
+    return new if existing is None else _match(new, existing, keys, "left_anti")
+
+
+def present_items(items: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Items whose ``keys`` ``existing`` holds; null equals null."""
+    return _match(items, existing, keys, "left_semi")
 
 
 def kv_put(items: DataFrame, path: str, keys: Sequence[str] = ITEM_KEYS) -> None:

@@ -1,4 +1,4 @@
-"""Models learned from all trips: a duration-distance line, a demand forecast and duration anomalies.
+"""Models learned from all trips: duration by distance, demand, odd durations and station groups.
 
 Every model is fitted with aggregations (sums, regression aggregates, sketched quantiles)
 that combine map-side, so fitting is one pass per level and scales with the data; scoring
@@ -105,3 +105,53 @@ def trip_duration_anomalies(trips: DataFrame, z_threshold: float = 4.0, prior_tr
                    expected.alias("expected_duration_sec"), z.alias("z_score")))
     return (out.where(F.abs(F.col("z_score")) > z_threshold)
             .withColumn("direction", F.when(F.col("z_score") > 0, F.lit("long")).otherwise(F.lit("short"))))
+
+
+def station_profiles(trips: DataFrame) -> DataFrame:
+    """Per departure station its trips and their shares over 48 hours: Monday to Friday, then the weekend."""
+    t = dated_rows(distinct_trips(trips.select("id", "departure", "departure_id"))).where("departure_id IS NOT NULL")
+    hour = F.hour("departure_at") + F.when(F.weekday("departure_at") >= 5, 24).otherwise(0)
+    per_hour = t.groupBy(F.col("departure_id").alias("station_id"), hour.alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    shares = [F.sum(F.when(F.col("hour") == h, F.col("n")).otherwise(0)) / F.sum("n") for h in range(48)]
+    return per_hour.groupBy("station_id").agg(F.sum("n").alias("departures"), F.array(*shares).alias("profile"))
+
+
+def _nearest(centres: list[list[float]]):
+    """The nearest centre's number and its distance from the profile."""
+    def distance(centre):
+        squares = F.zip_with("profile", F.lit(centre), lambda a, b: (a - b) * (a - b))
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
+    return F.array_min(F.array(*[F.struct(distance(c).alias("distance"), F.lit(i).alias("group_no"))
+                                 for i, c in enumerate(centres)]))
+
+
+def usage_groups(trips: DataFrame, groups: int = 4, max_rounds: int = 500) -> DataFrame:
+    """Stations grouped by when they are used (k-means over their hourly profiles).
+
+    The first centres are profiles far from one another. Each round assigns all stations and takes
+    the means of the groups; a group left empty starts again from the station that fits worst. Only
+    the centres (48 numbers a group) reach the driver. Fewer different profiles than ``groups`` give
+    as many groups as there are profiles.
+    """
+    stations = station_profiles(trips).checkpoint()
+    worst = F.max_by("profile", F.struct("near.distance", "station_id"))
+    first = stations.select(F.min_by("profile", "station_id")).first()[0]
+    centres = [] if first is None else [first]
+    while centres and len(centres) < groups:
+        far, distance = (stations.withColumn("near", _nearest(centres))
+                         .select(worst, F.max("near.distance")).first())
+        if distance == 0:
+            break
+        centres.append(far)
+    if not centres:
+        return stations.select("station_id", "departures", F.lit(0).alias("group_no"), F.lit(0.0).alias("distance"))
+    for _ in range(max_rounds):
+        assigned = stations.withColumn("near", _nearest(centres))
+        means = {r["group_no"]: r["centre"] for r in assigned.groupBy("near.group_no").agg(
+            F.array(*[F.avg(F.col("profile")[h]) for h in range(48)]).alias("centre")).collect()}
+        moved = [means.get(i) or assigned.select(worst).first()[0] for i in range(len(centres))]
+        shift = max(abs(a - b) for old, new in zip(centres, moved) for a, b in zip(old, new))
+        centres = moved
+        if shift < 1e-9:
+            return assigned.select("station_id", "departures", "near.group_no", "near.distance")
+    raise RuntimeError(f"station groups still change after {max_rounds} rounds")

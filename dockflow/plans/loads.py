@@ -89,6 +89,39 @@ def load_new_items(spark: SparkSession, root: str, store: str | None = None) ->
     return added
 
 
+def version_items(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Items of the loadable files' latest versions, and items of their older versions."""
+    files = ld.paired_catalog(ld.file_catalog(lines)).checkpoint()
+    names = files.select("object_key", "role", "s", F.col("landed_at").alias("latest"))
+    older = (lines.select(*ld.FILE_KEYS).distinct().join(names, "object_key").where("landed_at < latest")
+             .drop("latest").checkpoint())
+    return (ld.load_items(lines, files),
+            ld.load_items(lines, ld.file_catalog(lines, older).join(older, ld.FILE_KEYS)))
+
+
+def purge_tables(lines: DataFrame, store: str, into: str) -> DataFrame:
+    """Copy the tables in ``store`` to ``into`` without stale items, and return those left out.
+
+    Stale is what an older version of a landed file gives and its latest version does not. Bodies
+    name their file, so no other file can need the item.
+    """
+    latest, older = version_items(lines)
+    stale = new_items(older, latest).checkpoint()
+    stored = kv.read_kv_tables(lines.sparkSession, store)
+    kv.append_items(kv.missing_items(stored, stale, kv.STORE_KEYS), into)
+    same = stale.withColumn("_canon", canonical_json("body")).dropDuplicates(["table_name", "id", "_canon"])
+    return kv.present_items(same.drop("_canon"), stored, kv.STORE_KEYS)
+
+
+def purge_stale_items(spark: SparkSession, root: str) -> DataFrame:
+    """Items that earlier versions of re-landed files left in the tables, which are rid of them."""
+    work = new_work_dir(spark, "purge_stale_items")
+    lines = _lines(spark, root)
+    latest, older = version_items(lines)
+    kv.append_items(latest.union(older).distinct(), f"{work}/tables")
+    return purge_tables(lines, f"{work}/tables", f"{work}/purged")
+
+
 def kv_merge_puts(spark: SparkSession, root: str) -> DataFrame:
     """Apply the put log to the three tables; identical puts change nothing."""
     store = new_work_dir(spark, "kv_merge_puts")

@@ -78,3 +78,8 @@ def daily_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 def trip_duration_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Trips whose duration is unusual for their route, distance and hour."""
     return models.trip_duration_anomalies(_trips(spark, root))
+
+
+def station_usage_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Stations in four groups by when they are used, such as commuter and leisure stations."""
+    return models.usage_groups(_trips(spark, root), groups=4)

@@ -158,3 +158,20 @@ def test_loading_new_items_again_adds_nothing(spark, tmp_path):
     lines = read_table(spark, data_dir("sf0.001"), "landed_lines")
     lines.repartition(7, "line").write.parquet(str(tmp_path / "landed_lines.parquet"))
     assert jobs.load_new_items(spark, str(tmp_path), store).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_purge_leaves_what_a_fresh_load_gives(spark, folder):
+    lines = read_table(spark, data_dir(folder), "landed_lines")
+    work = new_work_dir(spark, "purge")
+    latest, older = jobs.version_items(lines)
+    kv.append_items(latest.union(older).distinct(), f"{work}/tables")
+
+    def canon(items):
+        return _canon((r.table_name, r.id, r.body) for r in items.collect())
+
+    held, fresh = canon(kv.read_kv_tables(spark, f"{work}/tables")), _canon(brute_force_load(folder))
+    purged = canon(jobs.purge_tables(lines, f"{work}/tables", f"{work}/purged"))
+    assert purged and purged == held - fresh == canon(jobs.purge_stale_items(spark, data_dir(folder)))
+    assert canon(kv.read_kv_tables(spark, f"{work}/purged")) == fresh
+    assert jobs.purge_tables(lines, f"{work}/purged", f"{work}/again").count() == 0

@@ -185,3 +185,22 @@ def test_anomalies_flag_planted_outlier(spark):
                                      "distance_m double, duration_sec double")
     flagged = {r.id: r.direction for r in trip_duration_anomalies(df).collect()}
     assert flagged == {999: "long"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stations_are_in_their_nearest_usage_group(spark, duck, folder):
+    profiles = defaultdict(lambda: [0] * 48)
+    for station, at in duck(folder).execute(
+            DATED_TRIPS_SQL + "SELECT departure_id, departure_at FROM u WHERE departure_id IS NOT NULL").fetchall():
+        profiles[station][at.hour + 24 * (at.weekday() >= 5)] += 1
+    shares = {s: [n / sum(p) for n in p] for s, p in profiles.items()}
+    rows = jobs.station_usage_groups(spark, data_dir(folder)).collect()
+    assert {r.station_id: r.departures for r in rows} == {s: sum(p) for s, p in profiles.items()}
+    members = defaultdict(list)
+    for r in rows:
+        members[r.group_no].append(shares[r.station_id])
+    assert sorted(members) == [0, 1, 2, 3]
+    centres = {g: [sum(x) / len(m) for x in zip(*m)] for g, m in members.items()}
+    for r in rows:
+        away = {g: math.dist(shares[r.station_id], c) for g, c in centres.items()}
+        assert abs(r.distance - away[r.group_no]) < 1e-6 and away[r.group_no] < min(away.values()) + 1e-6
