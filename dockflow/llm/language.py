@@ -19,6 +19,8 @@ from dockflow.llm.storage import schema_with
 
 PIECE = 256          # codes that are parsed in one go; the pieces of a text are parsed side by side
 TOGETHER = 1 << 21   # bytes of text that are parsed together
+# Rows judged at a time, which bounds the copies of their texts in memory.
+ROWS = 1024
 GAP = 1              # code of everything between words
 UNSEEN = 2           # code of bytes that no labelled text has
 UNKNOWN = "und"
@@ -195,7 +197,7 @@ def identify_languages(docs: DataFrame, model: Automata | None, text: str = "tex
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for b in batches:
+        for b in (whole.slice(at, ROWS) for whole in batches for at in range(0, whole.num_rows, ROWS)):
             texts = b.column(len(kept)).to_pylist()
             names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
             if model and texts:
