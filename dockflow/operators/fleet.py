@@ -59,16 +59,16 @@ def nearby_stations(stations: DataFrame, radius_km: float) -> DataFrame:
             .where(F.col("distance_km") <= radius_km))
 
 
-def _moves_of_day(pairs: pd.DataFrame) -> pd.DataFrame:
-    """Fill the nearest pair first; each pair moves what is still over at one end and lacking at the other."""
-    pairs = pairs.sort_values(["distance_km", "from_station_id", "to_station_id"])
-    over = dict(zip(pairs["from_station_id"], pairs["over"]))
-    lacking = dict(zip(pairs["to_station_id"], pairs["lacking"]))
+def _moves(pairs: pd.DataFrame) -> pd.DataFrame:
+    """Fill each day's nearest pair first; it moves what is still over at one end and lacking at the other."""
+    pairs = pairs.sort_values(["day", "distance_km", "from_station_id", "to_station_id"])
+    givers, takers = list(zip(pairs["day"], pairs["from_station_id"])), list(zip(pairs["day"], pairs["to_station_id"]))
+    over, lacking = dict(zip(givers, pairs["over"])), dict(zip(takers, pairs["lacking"]))
     bikes = []
-    for source, target in zip(pairs["from_station_id"], pairs["to_station_id"]):
-        n = min(over[source], lacking[target])
-        over[source] -= n
-        lacking[target] -= n
+    for giver, taker in zip(givers, takers):
+        n = min(over[giver], lacking[taker])
+        over[giver] -= n
+        lacking[taker] -= n
         bikes.append(n)
     moved = pairs.assign(bikes=bikes)
     return moved.loc[moved["bikes"] > 0, ["day", "from_station_id", "to_station_id", "bikes", "distance_km"]]
@@ -77,8 +77,8 @@ def _moves_of_day(pairs: pd.DataFrame) -> pd.DataFrame:
 def rebalancing_plan(trips: DataFrame, stations: DataFrame, radius_km: float = 2.0) -> DataFrame:
     """Each day's truck moves from stations that gained bikes to nearby ones that lost them.
 
-    A day is settled in one task. It holds at most one row per pair of neighbouring stations,
-    however many trips there are.
+    The days of a month are settled together. Each holds at most one row per pair of neighbouring
+    stations, however many trips there are.
     """
     t = dated_rows(distinct_trips(trips.select("id", "departure", "departure_id", "return_id")))
     net = (t.select(F.to_date("departure_at").alias("day"), _trip_ends()).groupBy("day", "station_id")
@@ -87,5 +87,5 @@ def rebalancing_plan(trips: DataFrame, stations: DataFrame, radius_km: float = 2
     lost = net.where("net < 0").select("day", F.col("station_id").alias("to_station_id"), (-F.col("net")).alias("lacking"))
     near = broadcast_if_small(nearby_stations(stations, radius_km))
     pairs = gained.join(near, "from_station_id").join(lost, ["day", "to_station_id"])
-    return pairs.groupBy("day").applyInPandas(
-        _moves_of_day, "day DATE, from_station_id BIGINT, to_station_id BIGINT, bikes BIGINT, distance_km DOUBLE")
+    return pairs.groupBy(F.trunc("day", "MM")).applyInPandas(
+        _moves, "day DATE, from_station_id BIGINT, to_station_id BIGINT, bikes BIGINT, distance_km DOUBLE")
