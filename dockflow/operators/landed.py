@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.functions import JSON_OPTIONS_TEXT, key_stem, steady_mean, text_number
+from dockflow.functions import JSON_OPTIONS_TEXT, key_kind, key_stem, steady_mean, text_number
 from dockflow.functions.calendar import parse_timestamp
 from dockflow.operators.flows import endpoint_counts
 from dockflow.operators.windows import head_per_source
@@ -30,6 +30,10 @@ NUMBER_HEADERS = ("departure_count", "return_count", *MEASURE_HEADERS)
 
 FILE_KEYS = ["object_key", "landed_at"]
 
+# Header names without which a file of each kind cannot be loaded, in code point order.
+NEEDED_HEADERS = {"data": ["Air temperature (degC)", "departure", "distance (m)", "duration (sec.)", "id"],
+                  "count": ["departure_count", "id", "name", "return_count"]}
+
 
 def _unquote(x: Column) -> Column:
     quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
@@ -59,9 +63,27 @@ def field(values, header, name: str) -> Column:
     return F.when(pos > 0, F.get(values, (pos - 1).cast("int")))
 
 
-def latest_versions(lines: DataFrame) -> DataFrame:
-    """The latest ``landed_at`` of each object key."""
-    return lines.groupBy("object_key").agg(F.max("landed_at").alias("landed_at"))
+def latest_versions(files: DataFrame) -> DataFrame:
+    """How many ``versions`` of each object key landed, and the latest ``landed_at``."""
+    return files.groupBy("object_key").agg(F.count_distinct("landed_at").alias("versions"),
+                                           F.max("landed_at").alias("landed_at"))
+
+
+def file_readiness(lines: DataFrame, latest: DataFrame) -> DataFrame:
+    """What the latest version of each key holds, and the needed columns that its header lacks.
+
+    ``latest`` comes from :func:`latest_versions`; lines of other versions do not count. A blank
+    first header is ``id``. A file without a header line lacks every column.
+    """
+    first = F.col("line_no") == 1
+    held = lines.groupBy(*FILE_KEYS).agg(F.count_if(F.col("line_no") > 1).alias("data_lines"),
+                                         F.max(F.when(first, F.col("line"))).alias("_h"))
+    header = F.transform(csv_fields("_h"), lambda x, k: F.when((k == 0) & x.isNull(), "id").otherwise(x))
+    needed = {kind: F.array(*map(F.lit, names)) for kind, names in NEEDED_HEADERS.items()}
+    lacks = F.array_except(F.when(F.col("kind") == "count", needed["count"]).otherwise(needed["data"]),
+                           F.coalesce(header, F.array().cast("array<string>")))
+    return (latest.join(held, FILE_KEYS).withColumn("kind", key_kind("object_key"))
+            .select("object_key", "versions", "landed_at", "kind", "data_lines", lacks.alias("missing_columns")))
 
 
 def file_catalog(lines: DataFrame, versions: DataFrame | None = None) -> DataFrame:

@@ -90,6 +90,21 @@ def stream_load_months(spark: SparkSession, root: str, work: str | None = None)
     return sj.read_loaded(spark, work)
 
 
+def stream_landing_intake(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """What each key of the landing area holds and whether it can be loaded, as files land.
+
+    Files that lack columns are written apart from complete ones, so that a loader reads only the latter.
+    """
+    work = work or new_work_dir(spark, "stream_landing_intake")
+    lines = stream_table(spark, root, "landed_lines")
+    sj.run_until_caught_up(sj.batch_sink(lines, f"{work}/checkpoint", sj.intake_batches(work)))
+    files = sj.read_intake(spark, work)
+    sorted_out = files.withColumn("complete", F.size("missing_columns") == 0)
+    path = new_work_dir(spark, "landed_files")
+    sorted_out.write.partitionBy("complete").parquet(path)
+    return spark.read.schema(sorted_out.schema).parquet(path).select(*files.columns)
+
+
 # Reference statements in DuckDB for the final results of the streaming jobs.
 STREAM_ARRIVALS_SQL = r"""
 SELECT event_id, url_decode(replace(regexp_extract(path, '[^/]*$'), '+', '%2B')) AS object_key, path,
@@ -133,3 +148,19 @@ e AS (SELECT month(departure_at) AS month, departure_name AS name, 1 AS d, 0 AS
 SELECT CAST(month AS INT) AS month, name, sum(d)::BIGINT AS departure_count, sum(r)::BIGINT AS return_count
 FROM e WHERE name IS NOT NULL GROUP BY 1, 2
 """
+
+STREAM_LANDING_INTAKE_SQL = r"""
+WITH v AS (SELECT object_key, count(DISTINCT landed_at) AS versions, max(landed_at) AS landed_at
+           FROM landed_lines GROUP BY object_key),
+f AS (SELECT object_key, any_value(versions) AS versions, landed_at, count(*) FILTER (line_no > 1) AS data_lines,
+             max(line) FILTER (line_no = 1) AS header,
+             CASE WHEN suffix(split_part(object_key, '.', 1), '_count') THEN 'count' ELSE 'data' END AS kind
+      FROM landed_lines JOIN v USING (object_key, landed_at) GROUP BY object_key, landed_at),
+h AS (SELECT *, list_transform(regexp_extract_all(',' || header, ',("(?:[^"]|"")*"|[^,]*)', 1), lambda x:
+             CASE WHEN x LIKE '"%"' THEN replace(x[2:-2], '""', '"') ELSE x END) AS names FROM f)
+SELECT object_key, versions, landed_at, kind, data_lines,
+       list_filter(CASE kind WHEN 'count' THEN ['departure_count', 'id', 'name', 'return_count']
+                   ELSE ['Air temperature (degC)', 'departure', 'distance (m)', 'duration (sec.)', 'id'] END,
+                   lambda x: names IS NULL OR NOT (list_contains(names, x) OR (x = 'id' AND names[1] = ''))) AS missing_columns
+FROM h
+"""

@@ -32,6 +32,8 @@ ROUTED_SCHEMA = ("notification_id BIGINT, status INT, record_no INT, object_key
                  "action STRING")
 MERGED_SCHEMA = "table_name STRING, id STRING, body STRING, first_put_at TIMESTAMP_NTZ"
 ITEM_SCHEMA = "table_name STRING, id STRING, body STRING"
+VERSION_SCHEMA = "object_key STRING, landed_at TIMESTAMP_NTZ"
+LINE_SCHEMA = f"{VERSION_SCHEMA}, line_no INT, line STRING"
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -133,6 +135,25 @@ def route_batches(folder: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def intake_batches(folder: str) -> Callable[[DataFrame, int], None]:
+    """A batch writer that takes up landed files, whose lines may come in several batches.
+
+    ``<folder>/versions`` lists every file version that landed. ``<folder>/content`` gets the lines
+    of versions that no later one has replaced by then.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select(*ld.FILE_KEYS).distinct(), f"{folder}/versions", batch_id)
+        latest = ld.latest_versions(read_batches(batch.sparkSession, f"{folder}/versions", VERSION_SCHEMA))
+        write_batch(batch.join(latest, ld.FILE_KEYS, "left_semi"), f"{folder}/content", batch_id)
+    return write
+
+
+def read_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """What :func:`intake_batches` holds of each object key, and the columns that its file lacks."""
+    latest = ld.latest_versions(read_batches(spark, f"{folder}/versions", VERSION_SCHEMA))
+    return ld.file_readiness(read_batches(spark, f"{folder}/content", LINE_SCHEMA), latest)
+
+
 def station_count_updates(trips: DataFrame) -> DataFrame:
     """Running departure and return counts per (month, name) of dated rows, as an update stream."""
     d = dated_rows(trips.select("departure", "departure_name", "return_name"))

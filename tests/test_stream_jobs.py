@@ -23,6 +23,7 @@ CASES = [
     (jobs.stream_daily_averages, trip_jobs.DAILY_AVERAGES_BY_YEAR_MONTH_SQL),
     (jobs.stream_kv_merge, load_jobs.KV_MERGE_PUTS_SQL),
     (jobs.stream_queue_resume, jobs.STREAM_QUEUE_RESUME_SQL),
+    (jobs.stream_landing_intake, jobs.STREAM_LANDING_INTAKE_SQL),
 ]
 
 
@@ -33,7 +34,7 @@ def test_stream_final_result_matches_sql(spark, duck, folder, job, sql):
 
 
 @pytest.mark.parametrize("job", [jobs.stream_kv_merge, jobs.stream_queue_resume, jobs.stream_arrivals,
-                                 jobs.stream_station_counts], ids=lambda j: j.__name__)
+                                 jobs.stream_station_counts, jobs.stream_landing_intake], ids=lambda j: j.__name__)
 def test_restart_adds_nothing(spark, job):
     work = new_work_dir(spark, "restart")
     first = sorted(map(tuple, job(spark, data_dir("sf0.001"), work).collect()))

@@ -89,7 +89,8 @@ def test_stream_load_replay_adds_nothing(spark, tmp_path, folder):
     (jobs.stream_pairs, "object_arrivals", jobs.STREAM_PAIRS_SQL),
     (jobs.stream_notification_router, "bucket_notifications", HANDLE_NOTIFICATIONS_SQL),
     (jobs.stream_kv_merge, "kv_puts", KV_MERGE_PUTS_SQL),
-], ids=["pairs", "notifications", "puts"])
+    (jobs.stream_landing_intake, "landed_lines", jobs.STREAM_LANDING_INTAKE_SQL),
+], ids=["pairs", "notifications", "puts", "lines"])
 def test_late_rows_count_like_any_other(spark, duck, tmp_path, job, table, sql):
     """The table arrives as a folder in three parts, in stored order, which is not the order of time."""
     src, work = data_dir("odd"), new_work_dir(spark, "late")
