@@ -60,7 +60,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, ma
     return labels.select(F.col("v").alias("station_id"), F.col("label").alias("component"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rounds: int = 400,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rounds: int = 400,
              rounds_per_check: int = 10) -> DataFrame:
     """Stationary PageRank of a weighted directed graph; dangling mass is spread evenly.
 
@@ -69,9 +69,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
     the solution of x = (1-d)/V + d * P'x, where dangling vertices simply have no out
     edges; that iteration needs no global sum per round. Rounds run in groups of
     ``rounds_per_check`` (each a join and an aggregation), the group is checkpointed, and
-    the loop stops when the last round changed no value by ``tol`` or more; it
-    is an error if that takes over ``max_rounds``. The result is
-    normalised to sum to one.
+    the loop stops when the last round changed no value by ``tol`` of itself or more, however
+    many vertices share the total; it is an error if that takes over ``max_rounds``. The
+    result is normalised to sum to one.
     """
     vertices = edges.select(F.col("src").alias("v")).union(edges.select(F.col("dst").alias("v"))).distinct()
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
@@ -101,7 +101,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
             x = step(x)
         last = step(x).join(x.select("v", F.col("x").alias("old")), "v").checkpoint()
         done += rounds_per_check
-        delta = last.select(F.max(F.abs(F.col("x") - F.col("old")))).first()[0]
+        delta = last.select(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0]
         x = last.select("v", "x")
         if delta is None or delta < tol:
             break

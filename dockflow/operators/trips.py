@@ -39,7 +39,7 @@ def month_filter(df: DataFrame, ts_col: str, month: int) -> DataFrame:
 
 def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Keep the columns named in ``mapping``, renamed to its values, in that order."""
-    return df.withColumnsRenamed(mapping).select(*mapping.values())
+    return df.select(*[F.col(old).alias(new) for old, new in mapping.items()])
 
 
 def distinct_trips(df: DataFrame, id_col: str = "id", exact: bool = False) -> DataFrame:

@@ -34,13 +34,13 @@ def landing_items(spark: SparkSession, landing: str) -> DataFrame:
              .join(paired.select("object_key"), "object_key", "left_semi"))
     texts = [c for c, kind in trips.dtypes if kind == "string" and c != "object_key"]
     numbers = [c for c, kind in trips.dtypes if kind == "double"]
-    trips = (trips.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in texts} | {c: clean(c) for c in numbers})
-             .withColumn("key", key_stem("object_key")))
+    trips = fs.tag_source_key(
+        trips.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in texts} | {c: clean(c) for c in numbers}))
     days = (trips.groupBy("key", F.dayofmonth(parse_timestamp("departure")).alias("day"))
             .agg(*[steady_mean(c).alias(c) for c in MEASURES]))
-    counts = (fs.csv_scan_typed(spark, landing, COUNT_FILE_SCHEMA + ", object_key STRING").where(is_count)
-              .join(paired.select(F.col("_count_key").alias("object_key")), "object_key", "left_semi")
-              .withColumn("key", key_stem("object_key")))
+    counts = fs.tag_source_key(
+        fs.csv_scan_typed(spark, landing, COUNT_FILE_SCHEMA + ", object_key STRING").where(is_count)
+        .join(paired.select(F.col("_count_key").alias("object_key")), "object_key", "left_semi"))
     tables = {"data_month": pack_item(trips, "id", columns=[*PACK_FIELDS, "key"]),
               "count_month": pack_item(counts, "id", columns=["name", "departure_count", "return_count", "key"]),
               "agv_month": pack_item(days, "day", columns=[*MEASURES, "key"])}

@@ -62,8 +62,8 @@ def compact_month_slices(spark: SparkSession, root: str) -> DataFrame:
 
 def station_counts(trips: DataFrame, month: int) -> DataFrame:
     """Station flow of one month of year, all years pooled."""
-    d = tr.dated_rows(trips.select("departure", "departure_name", "return_name")).where(F.col("month") == month)
-    return flows.station_flow(d).select("name", "departure_count", "return_count")
+    dated = tr.with_departure_at(trips.select("departure", "departure_name", "return_name"))
+    return flows.station_flow(tr.month_filter(dated, "departure_at", month)).select("name", "departure_count", "return_count")
 
 
 def station_counts_file(spark: SparkSession, root: str, month: int = 5) -> DataFrame:

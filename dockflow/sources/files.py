@@ -47,9 +47,9 @@ def restore_id(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("_c0", "id") if "_c0" in df.columns else df
 
 
-def tag_source_key(df: DataFrame, path_col: str = "_metadata.file_path") -> DataFrame:
-    """Add ``key``: the stem of the file each row came from (``may`` for ``.../may.csv``)."""
-    return df.withColumn("key", key_stem(object_key(F.col(path_col))))
+def tag_source_key(df: DataFrame, key_col: str = "object_key") -> DataFrame:
+    """Add ``key``: the stem of the object each row came from (``may`` for ``may.csv``)."""
+    return df.withColumn("key", key_stem(key_col))
 
 
 def from_export_headers(df: DataFrame) -> DataFrame:

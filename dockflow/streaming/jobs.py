@@ -92,11 +92,8 @@ def pair_batches(folder: str, load: Callable[[DataFrame, int], None] | None = No
     span = timedelta(seconds=max(max_wait_sec, max_lead_sec))
 
     def match(data: DataFrame, count: DataFrame) -> DataFrame:
-        side = "{0}_event_id {0}_key {0}_at pair_key".format
-        d = data.where("kind = 'data'").select("event_id", "object_key", "modified_at", "pair_key").toDF(*side("data").split())
-        c = count.where("kind = 'count'").select("event_id", "object_key", "modified_at", "pair_key").toDF(*side("count").split())
         gap = micros_between("data_at", "count_at")
-        return (d.join(c, "pair_key").where(gap.between(-max_lead_sec * 1_000_000, max_wait_sec * 1_000_000))
+        return (arr.pair_side(data, "data").join(arr.pair_side(count, "count"), "pair_key").where(gap.between(-max_lead_sec * 1_000_000, max_wait_sec * 1_000_000))
                 .select(*PAIR_COLUMNS))
 
     def write(batch: DataFrame, batch_id: int) -> None:
