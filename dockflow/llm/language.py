@@ -191,14 +191,15 @@ def identify_languages(docs: DataFrame, model: Automata | None, text: str = "tex
     """
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
     readable = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    given = docs.select(*kept, F.when(readable, F.col(text).cast("binary")).alias("__letters"))
+    given, place = docs.select(*kept, readable.alias("__readable")), kept.index(text)
     schema = schema_with(docs.select(*kept), "lang_pred string, score double")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for b in (whole.slice(at, ROWS) for whole in batches for at in range(0, whole.num_rows, ROWS)):
-            texts = b.column(len(kept)).to_pylist()
+            told = b.column(len(kept)).to_pylist()
+            texts = [t if ok else None for t, ok in zip(b.column(place).cast(pa.binary()).to_pylist(), told)]
             names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
             if model and texts:
                 rates = phrase_rates(texts, model)
