@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockflow.llm.components import component_roots
 from dockflow.llm.storage import stored
-from dockflow.session import BROADCAST_MAX_ROWS
+from dockflow.session import BROADCAST_MAX_ROWS, broadcast_if_small
+
+# Four words in a row, at every word but the last three.
+SHINGLE = r"(?<!\S)(?=(\S++\s++\S++\s++\S++\s++\S++))"
+SKETCH = 64     # least shingle hashes that stand for a page
+MEETINGS = 16   # of these, the ones under which pages are compared
+ALIKE = 0.75    # share of their text that near copies have in common
 
 
 def _line_keys(text: Column) -> Column:
@@ -14,15 +21,43 @@ def _line_keys(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), lambda x: F.when(F.trim(x) != "", F.xxhash64(F.trim(x))))
 
 
+def _page_key(site: str, text: str) -> Column:
+    return F.xxhash64(site, text)
+
+
+def near_copies(pages: DataFrame, site: str = "source", text: str = "text") -> DataFrame:
+    """``(node, root)``: pages that are near copies of a page of their site, and the page that stands for all.
+
+    Pages are named by a hash of site and text. Each is compared, by the least hashes of its
+    four-word shingles, with the first page under each of a few of them, so the work grows with
+    the number of pages however large a group is. Links connect groups. Pages of fewer than four
+    words have no near copies.
+    """
+    shingles = F.regexp_extract_all(F.lower(text), F.lit(SHINGLE), F.lit(1))
+    hashes = F.array_distinct(F.transform(shingles, lambda x: F.xxhash64(site, x)))
+    sketches = stored(pages.select(_page_key(site, text).alias("page"), F.slice(F.sort_array(hashes), 1, SKETCH).alias("sketch"))
+                      .where(F.size("sketch") > 0).distinct(), "sketches")
+    met = sketches.select("page", F.explode(F.slice("sketch", 1, MEETINGS)).alias("key"))
+    first = met.groupBy("key").agg(F.min("page").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    pairs = met.join(first, "key").where("page != first").select("page", "first").distinct()
+    others = sketches.select(F.col("page").alias("first"), F.col("sketch").alias("other"))
+    shared = F.size(F.array_intersect("sketch", "other"))
+    links = (pairs.join(sketches, "page").join(others, "first")
+             .where(shared >= ALIKE * F.greatest(F.size("sketch"), F.size("other"))))
+    return component_roots(links.select(F.col("page").alias("a"), F.col("first").alias("b")))
+
+
 def boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.05,
                       min_pages: int = 5) -> DataFrame:
     """``(site, line)``: hashes of lines on more than ``ratio`` of the site's pages, and ``min_pages`` at least.
 
-    Pages of a site with the same whole text count once: copies of a page do not make its
-    lines a template. A site has at most (lines a page) / ``ratio`` such lines.
+    Copies and near copies of a page count as one page, in the lines' counts and in the site's
+    total: they do not make the page's lines a template.
     """
-    seen = pages.where(F.col(text).isNotNull()).select(
-        F.col(site).alias("site"), F.xxhash64(text).alias("page"), _line_keys(F.col(text)).alias("lines"))
+    given = pages.where(F.col(text).isNotNull())
+    copies = broadcast_if_small(near_copies(given, site, text))
+    seen = (given.select(F.col(site).alias("site"), _page_key(site, text).alias("node"), _line_keys(F.col(text)).alias("lines"))
+            .join(copies, "node", "left").withColumn("page", F.coalesce("root", "node")))
     # The null entry stands for the page itself, so that one count gives lines and page totals.
     entries = F.explode(F.array_union(F.col("lines"), F.array(F.lit(None).cast("long"))))
     counts = (seen.select("site", "page", entries.alias("line")).distinct()

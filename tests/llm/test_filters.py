@@ -65,6 +65,15 @@ def test_copies_of_a_page_are_no_boilerplate(spark):
     assert all(r["lines_dropped"] == 0 for r in drop_boilerplate_lines(docs).collect())
 
 
+def test_near_copies_of_a_page_are_no_boilerplate(spark):
+    page = [prose(500 + k, 12, 5000) for k in range(30)]
+    copies = [[f"changed {k} {prose(k, 9, 5000)}" if j == k % 30 else x for j, x in enumerate(page)] for k in range(40)]
+    others = [[prose(1000 + 9 * k + j, 12, 5000) for j in range(6)] for k in range(80)]
+    texts = ["\n".join([*lines, "Imprint and contact of this site"]) for lines in copies + others]
+    got = {r["doc_id"]: r["text"] for r in drop_boilerplate_lines(documents(spark, texts)).collect()}
+    assert got == {k: "\n".join(lines) for k, lines in enumerate(copies + others)}
+
+
 def expected_targets(sizes, weights=(5, 2, 1), repeat=3):
     """Share by weight, cap, and share the excess again until nothing is above its limit."""
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
