@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.llm.decontamination import drop_contaminated
-from dockflow.llm.language import UNKNOWN, identify_languages, learn_languages
+from dockflow.llm.language import UNKNOWN, has_letters, identify_languages, learn_languages
 from dockflow.llm.line_dedup import drop_boilerplate_lines
 from dockflow.llm.mixing import mix_sources
 from dockflow.llm.simhash import simhash_groups
@@ -20,8 +20,11 @@ from dockflow.sources.tables import read_table
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; those that are null or have no letter go."""
-    told = identify_languages(docs, learn_languages(docs))
+    """Documents whose text has a letter; without labelled documents no language is told, and they stay too."""
+    model = learn_languages(docs)
+    if model is None:
+        return docs.where(has_letters("text"))
+    told = identify_languages(docs, model)
     return told.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 

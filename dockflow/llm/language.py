@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.llm.storage import schema_with
@@ -181,6 +181,11 @@ def labelled_texts(docs: DataFrame, lang: str, text: str, doc_id: str, documents
     return {k: "\n".join(v).encode("utf-8", "replace") for k, v in texts.items()}
 
 
+def has_letters(text: str) -> Column:
+    """Whether a text has any letter; false for null."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, model: Automata | None, text: str = "text") -> DataFrame:
     """``docs`` with the columns ``lang_pred`` and ``score``; they replace equal names.
 
@@ -190,8 +195,7 @@ def identify_languages(docs: DataFrame, model: Automata | None, text: str = "tex
     get the same answer, an empty table an empty result.
     """
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
-    readable = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    given, place = docs.select(*kept, readable.alias("__readable")), kept.index(text)
+    given, place = docs.select(*kept, has_letters(text).alias("__readable")), kept.index(text)
     schema = schema_with(docs.select(*kept), "lang_pred string, score double")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
