@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dockflow.llm.decontamination import drop_contaminated
 from dockflow.llm.language import UNKNOWN, has_letters, identify_languages, learn_languages
 from dockflow.llm.line_dedup import drop_boilerplate_lines
-from dockflow.llm.mixing import mix_sources
+from dockflow.llm.mixing import mix_texts
 from dockflow.llm.simhash import simhash_groups
 from dockflow.llm.storage import stored
 from dockflow.session import broadcast_if_small
@@ -48,9 +48,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents of the training mix with ``taken``, the words that it reads of each, repeats counted."""
-    taken = mix_sources(docs).where("taken > 0").select("doc_id", "taken")
-    return docs.join(taken, "doc_id").select(*docs.columns, "taken")
+    """The training mix: a row for each piece of a document that a slot reads, repeats included.
+
+    ``text`` is the piece and ``n_chars`` its length; ``slot`` and ``at_word`` give the reading order.
+    """
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return mix_texts(docs).withColumn("n_chars", length)
 
 
 STAGES = [

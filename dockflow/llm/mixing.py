@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.llm.storage import stored
@@ -18,15 +18,19 @@ from dockflow.session import broadcast_if_small
 
 GOLDEN = (math.sqrt(5) - 1) / 2
 WORD = r"[^\x20\x09-\x0D]+"
+# A word with the white space after it, the first one also with that before it.
+SPACED_WORD = r"(?:\A[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 ORDER_BUCKETS = 4096   # parts of a source's shuffled order that are numbered on their own
 SLOT_CHUNK = 1 << 16   # slots that are ranked together
 SHARE_BINS = 1024      # steps of the unit interval by which points find their source
 
 
-def document_sizes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """``(doc_id, source, size)``: size in words; a null text has none."""
+def document_sizes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
+                   *more: Column) -> DataFrame:
+    """``(doc_id, source, size, digest)`` and ``more``: size in words, none for a null text, and a hash of the text."""
     words = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
-    return docs.select(F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"), words.alias("size"))
+    return docs.select(F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"), words.alias("size"),
+                       F.xxhash64(text).alias("digest"), *more)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), repeat: float = 3.0) -> DataFrame:
@@ -68,7 +72,8 @@ def slot_schedule(sources: DataFrame) -> DataFrame:
     Golden-ratio points fall into the sources' stretches of the unit interval. Turns are counted
     inside chunks of slots and offset by the chunks before, so that no task ranks all slots of a
     large source. A source's turns beyond its number of slots are skipped and the few that the
-    sequence leaves out are added at the end, so each source gets exactly its slots.
+    sequence leaves out are added at the end, so each source gets exactly its slots. No two
+    turns share a slot number; skipped turns leave gaps.
     """
     spark = sources.sparkSession
     total = sources.agg(F.sum("slots")).first()[0] or 0
@@ -91,17 +96,17 @@ def slot_schedule(sources: DataFrame) -> DataFrame:
     counted = per_chunk.groupBy(F.col("sid").alias("seen")).agg(F.sum("n").alias("n"))
     short = (sources.join(counted, F.col("sid") == F.col("seen"), "left").fillna(0, ["n"]).where("slots > n")
              .select("sid", F.explode(F.sequence(F.col("n"), F.col("slots") - 1)).alias("turn"))
-             .select((F.col("turn") + F.lit(total)).alias("slot"), "sid", "turn"))
+             .select((F.row_number().over(Window.orderBy("turn", "sid")) + F.lit(total - 1)).cast("long").alias("slot"), "sid", "turn"))
     return ranked.unionByName(short)
 
 
 def shuffled_positions(sizes: DataFrame, seed: int = 0) -> DataFrame:
     """Adds ``start``, the words before each document in its source's shuffled order, and ``row``.
 
-    The order is by a hash of the id. It is summed inside hash buckets, then over the buckets,
+    The order is by a hash of id and text. It is summed inside hash buckets, then over the buckets,
     so a source with a large share of all documents is still numbered by many tasks.
     """
-    order = F.xxhash64("doc_id", F.lit(seed))
+    order = F.xxhash64("doc_id", "digest", F.lit(seed))
     keyed = sizes.withColumn("order", order).withColumn("bucket", F.pmod("order", F.lit(ORDER_BUCKETS)))
     inside = Window.partitionBy("sid", "bucket").orderBy("order", "doc_id", "size")
     totals = keyed.groupBy("sid", "bucket").agg(F.sum("size").alias("n"))
@@ -114,33 +119,76 @@ def shuffled_positions(sizes: DataFrame, seed: int = 0) -> DataFrame:
             .withColumn("start", F.col("ahead") + F.col("before")).drop("order", "ahead", "before"))
 
 
+def read_pieces(sizes: DataFrame, sources: DataFrame, block: int, text: Column | None = None) -> DataFrame:
+    """Every row of ``sizes``, once for each slot of the mix that reads words of it.
+
+    Adds ``slot``, ``at_word`` (where in the slot the piece begins), ``first_word`` (where in the
+    document), ``words`` and, given the documents' ``text``, the ``piece`` itself. Rows that no
+    slot reads stay once, with a null ``slot``.
+    """
+    known = broadcast_if_small(sources)
+    last = (F.col("turn") == F.col("slots") - 1) & F.col("last_words").isNotNull()
+    reads = slot_schedule(sources).join(known, "sid").select(
+        "slot", "sid", (F.col("turn") % F.col("blocks")).alias("block"), F.when(last, F.col("last_words")).otherwise(block).alias("upto"))
+    named = known.select("sid", F.col("source").alias("its_source"), "source_size", "target")
+    placed = shuffled_positions(sizes.join(named, F.col("source").eqNullSafe(F.col("its_source"))).drop("its_source"))
+    start, end = F.col("start"), F.col("start") + F.col("size")
+
+    def part(b: Column, words: Column | None = None) -> Column:
+        first = F.greatest(start, b * block)
+        held = F.least(end, (b + 1) * block) - first
+        cut = [] if words is None else [
+            F.array_join(F.slice(words, (first - start + 1).cast("int"), held.cast("int")), "").alias("piece")]
+        return F.struct(b.alias("block"), (first - b * block).alias("at_word"), (first - start).alias("first_word"),
+                        held.alias("held"), *cut)
+
+    spans = F.sequence(F.floor(start / block), F.floor((end - 1) / block))
+    if text is None:
+        parts = F.transform(spans, lambda b: part(b))
+    else:
+        # The outer step splits a text once, however many blocks it reaches into.
+        split = F.array(F.regexp_extract_all(text, F.lit(SPACED_WORD), F.lit(0)))
+        parts = F.flatten(F.transform(split, lambda w: F.transform(spans, lambda b: part(b, w))))
+    pieces = (placed.withColumn("part", F.explode_outer(F.when(F.col("size") > 0, parts)))
+              .select(*placed.columns, "part.*").join(reads, ["sid", "block"], "left"))
+    read = F.least(F.col("held"), F.col("upto") - F.col("at_word"))
+    pieces = pieces.withColumn("words", F.when(F.col("slot").isNotNull() & (read > 0), read))
+    pieces = pieces.withColumn("slot", F.when(F.col("words").isNotNull(), F.col("slot")))
+    if text is not None:
+        shorter = F.array_join(F.slice(F.regexp_extract_all("piece", F.lit(SPACED_WORD), F.lit(0)), 1, F.col("words").cast("int")), "")
+        pieces = pieces.withColumn("piece", F.when(F.col("words") < F.col("held"), shorter).otherwise(F.col("piece")))
+    return pieces
+
+
+def mix_texts(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), repeat: float = 3.0, block: int = 1024,
+              doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """The mix itself: ``docs`` with a row for each piece that a slot reads, repeats included.
+
+    The text is the piece, white space included. ``slot`` and ``at_word`` order the mix;
+    ``first_word`` and ``words`` tell which words of the document the piece holds. Rows keep their
+    other columns and need no unique id. The rules are those of :func:`mix_sources`.
+    """
+    sources = stored(slot_counts(source_targets(document_sizes(docs, doc_id, text, source), weights, repeat), block), "sources")
+    sizes = document_sizes(docs, doc_id, text, source, F.struct(*docs.columns).alias("doc"))
+    pieces = read_pieces(sizes, sources, block, F.col("doc")[text]).where("slot IS NOT NULL")
+    return pieces.select(*[F.col("piece").alias(c) if c == text else F.col("doc")[c].alias(c) for c in docs.columns],
+                         "slot", "at_word", "first_word", "words")
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), repeat: float = 3.0, block: int = 1024,
                 doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """``(doc_id, size, source_size, target, taken)`` for every row of ``docs``.
+    """``(doc_id, size, source_size, target, taken, pieces)`` for every row of ``docs``.
 
-    ``taken`` is how many of the document's words the mix reads, repeats counted; over a source
+    ``pieces`` lists where the mix reads the document: ``slot``, ``at_word`` in the slot,
+    ``first_word`` in the document and ``words``, by slot and with repeats. ``taken`` is how many of the document's words the mix reads, repeats counted; over a source
     it adds up to its ``target``, rounded, and no document gives more than ``repeat`` times its
     size. Only the three named columns are read. Null or empty texts have size 0 and give nothing;
     rows without a source form the last source; repeated rows each keep a row. An empty table
-    gives an empty result. The order depends on ids alone, so reruns agree.
+    gives an empty result. The order depends on ids and texts alone, so reruns agree.
     """
     sizes = stored(document_sizes(docs, doc_id, text, source), "sizes")
     sources = stored(slot_counts(source_targets(sizes, weights, repeat), block), "sources")
-    begin = F.col("turn") % F.col("blocks")
-    last = (F.col("turn") == F.col("slots") - 1) & F.col("last_words").isNotNull()
-    known = broadcast_if_small(sources)
-    reads = (slot_schedule(sources).join(known, "sid").select("sid", begin.alias("block"), F.when(last, F.col("last_words")).alias("part"))
-             .groupBy("sid", "block").agg(F.sum(F.when(F.col("part").isNull(), 1).otherwise(0)).alias("times"),
-                                          F.coalesce(F.max("part"), F.lit(0)).alias("part")))
-    named = known.withColumnRenamed("source", "its_source")
-    placed = shuffled_positions(sizes.join(named, F.col("source").eqNullSafe(F.col("its_source")))
-                                .select("doc_id", "size", "sid", "source_size", "target"))
-    end = F.col("start") + F.col("size")
-    spans = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("start") / block), F.floor((end - 1) / block)))
-    pieces = placed.withColumn("block", F.explode_outer(spans)).join(reads, ["sid", "block"], "left")
-    first = F.greatest(F.col("start"), F.col("block") * block)
-    whole = F.least(end, (F.col("block") + 1) * block) - first
-    part = F.greatest(F.least(end, F.col("block") * block + F.col("part")) - first, F.lit(0))
-    return (pieces.groupBy("sid", "bucket", "row", "doc_id", "size", "source_size", "target")
-            .agg(F.coalesce(F.sum(whole * F.col("times") + part), F.lit(0)).cast("long").alias("taken"))
-            .select("doc_id", "size", "source_size", "target", "taken"))
+    piece = F.when(F.col("slot").isNotNull(), F.struct("slot", "at_word", "first_word", "words"))
+    return (read_pieces(sizes, sources, block).groupBy("sid", "bucket", "row", "doc_id", "size", "source_size", "target")
+            .agg(F.coalesce(F.sum("words"), F.lit(0)).cast("long").alias("taken"), F.sort_array(F.collect_list(piece)).alias("pieces"))
+            .select("doc_id", "size", "source_size", "target", "taken", "pieces"))

@@ -32,7 +32,7 @@ def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document the training mix reads, sources weighing 5, 2 and 1 in turn."""
+    """Which words of each document the training mix reads, and in which slots; sources weighing 5, 2 and 1 in turn."""
     return mix_sources(read_table(spark, folder, "documents"))
 
 

@@ -3,10 +3,31 @@
 from __future__ import annotations
 
 import corpus_pipeline
-from tests.llm.rows import documents, odd_texts
+from tests.llm.rows import documents, odd_texts, prose
 
 
 def test_readable_documents_stay_without_language_labels(spark):
     texts = [*odd_texts(), "12 ?!", "Ж"]
     kept = corpus_pipeline.keep_readable(spark, documents(spark, texts), "")
     assert {r["doc_id"] for r in kept.collect()} == {k for k, t in enumerate(texts) if any(c.isalpha() for c in t or "")}
+
+
+def test_mix_reads_whole_texts_in_slots_with_repeated_rows_and_null_ids(spark):
+    texts = [f" {prose(k, 30 + 40 * k)}\n" for k in range(12)]
+    docs = documents(spark, texts, ["a" if k in (5, 7) else "b" for k in range(12)])
+    docs = docs.selectExpr("nullif(doc_id, 5) AS doc_id", *docs.columns[1:]).union(docs.where("doc_id = 7"))
+    rows = corpus_pipeline.mix(spark, docs, "").collect()
+    assert sum(r["words"] for r in rows) == sum(len(r["text"].split()) for r in docs.collect())
+    # The small source has the largest weight, so each of its rows is read twice at least.
+    begun = [r["doc_id"] for r in rows if r["first_word"] == 0]
+    assert begun.count(None) >= 2 and begun.count(7) >= 4
+    slots = {}
+    for r in rows:
+        whole = texts[5 if r["doc_id"] is None else r["doc_id"]]
+        assert r["text"] in whole and r["n_chars"] == len(r["text"])
+        assert r["text"].split() == whole.split()[r["first_word"]:r["first_word"] + r["words"]]
+        slots.setdefault(r["slot"], []).append((r["at_word"], r["words"], r["source"]))
+    for pieces in slots.values():
+        pieces.sort()
+        assert [at for at, _, _ in pieces] == [sum(n for _, n, _ in pieces[:k]) for k in range(len(pieces))]
+        assert len({s for _, _, s in pieces}) == 1
