@@ -36,10 +36,12 @@ def drop_site_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the least id."""
-    groups = simhash_groups(docs, shingle=4, distance=4)
-    gone = stored(groups.where("doc_id != component_id").select("doc_id"), "near-duplicates")
-    return docs.join(broadcast_if_small(gone), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near-duplicates, the one with the least id; rows without an id come last."""
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("__row").alias("row"))
+    groups = simhash_groups(rows.withColumn("__key", key), shingle=4, distance=4, doc_id="__key")
+    gone = stored(groups.where("doc_id.row != component_id.row").select(F.col("doc_id.row").alias("__row")), "near-duplicates")
+    return rows.join(broadcast_if_small(gone), "__row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,6 +12,16 @@ def test_readable_documents_stay_without_language_labels(spark):
     assert {r["doc_id"] for r in kept.collect()} == {k for k, t in enumerate(texts) if any(c.isalpha() for c in t or "")}
 
 
+def test_one_row_of_each_group_stays_with_repeated_rows_and_null_ids(spark):
+    texts = [prose(k, 80, 5000) for k in range(4)]
+    one = documents(spark, texts).orderBy("doc_id")
+    unnamed = one.where("doc_id >= 2").selectExpr("CAST(null AS long) AS doc_id", *one.columns[1:])
+    docs = one.where("doc_id < 3").union(one.where("doc_id < 2")).union(unnamed).union(unnamed)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == sorted(zip(texts, [0, 1, 2, None]))
+
+
 def test_mix_reads_whole_texts_in_slots_with_repeated_rows_and_null_ids(spark):
     texts = [f" {prose(k, 30 + 40 * k)}\n" for k in range(12)]
     docs = documents(spark, texts, ["a" if k in (5, 7) else "b" for k in range(12)])
