@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockflow.llm.chat_format import format_paths, read_loss, read_turns, reply_chains
 from dockflow.llm.decontamination import find_leaks
 from dockflow.llm.exact_dedup import exact_duplicates
 from dockflow.llm.language import identify_languages, learn_languages
@@ -14,6 +15,7 @@ from dockflow.llm.simhash import simhash_groups
 from dockflow.llm.substring_dedup import remove_repeated_passages
 from dockflow.llm.toxicity import learn_toxicity, score_toxicity
 from dockflow.llm.url_filter import SiteRule, judge_urls
+from dockflow.llm.whitening import fit_whitener, identity_error, whiten
 from dockflow.sources.tables import read_table
 
 SITE_RULES = [
@@ -82,3 +84,29 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is left without passages of 200 bytes that the corpus repeats."""
     cut = remove_repeated_passages(read_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """What each formatted conversation holds when read back: its turns, and the text under the loss mask."""
+    chats = format_paths(reply_chains(conversations))
+    said = F.array_join(F.transform(read_turns("text"), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learnt = F.array_join(read_loss("text", "loss"), "")
+    return chats.select(
+        F.col("tree").alias("conv_id"), F.size(read_turns("text")).cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"), F.length(learnt).cast("long").alias("loss_chars"),
+        F.sha2(learnt, 256).alias("loss_sha256"), F.length("text").cast("long").alias("formatted_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its 32 strongest components, a row each, with how much they explain."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    whitener = fit_whitener(vectors)
+    if whitener is None or not whitener.variances:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    whitened = whiten(vectors, whitener)
+    error = identity_error(whitened)
+    explained = F.array(*map(F.lit, whitener.explained))
+    return (whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(whitener.n).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error")))
