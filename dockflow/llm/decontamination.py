@@ -1,9 +1,9 @@
 """Benchmark decontamination: find documents that hold a benchmark item, also slightly changed.
 
 A document is read through windows as long as each item. A window's SimHash over its word
-shingles is looked up in a multi-index: the 64 bits are cut into blocks, and items are listed
-under every block value within the block's share of the radius, which guarantees to find
-every item within the radius. An exact comparison of the weighted shingles decides.
+shingles is looked up in a multi-index: the 64 bits are cut into blocks, items are listed
+under their block values, and a window probes all values within the block's share of the radius.
+This guarantees to find every item within the radius. An exact comparison of the weighted shingles decides.
 """
 
 from __future__ import annotations
@@ -71,7 +71,7 @@ class BenchmarkIndex:
         self.vocabulary = {w for s in self.known for w in s.split()}
         self.prints = np.zeros(len(texts), np.uint64)
         self.by_length: dict[int, list[dict[int, list[int]]]] = {}
-        flips = [sum(1 << b for b in c) for t in range(radius // BLOCKS + 1) for c in combinations(range(8), t)]
+        self.flips = [sum(1 << b for b in c) for t in range(radius // BLOCKS + 1) for c in combinations(range(8), t)]
         for k, w in enumerate(words):
             if not w:
                 continue
@@ -79,13 +79,19 @@ class BenchmarkIndex:
             self.prints[k] = np.packbits(2 * bits.sum(axis=0) > len(bits), bitorder="little").view("<u8")[0]
             blocks = self.by_length.setdefault(len(w), [defaultdict(list) for _ in range(BLOCKS)])
             for block, value in zip(blocks, self.prints[k:k + 1].view(np.uint8)):
-                for flip in flips:
-                    block[int(value) ^ flip].append(k)
+                block[int(value)].append(k)
+
+    @classmethod
+    def of(cls, parts: dict) -> BenchmarkIndex:
+        """An index from ``vars`` of another one, which tasks can read without this library."""
+        index = cls.__new__(cls)
+        vars(index).update(parts)
+        return index
 
     def near(self, length: int, fingerprint: np.uint64) -> set[int]:
         """Items of this length whose fingerprint is within the radius."""
         values = np.array([fingerprint], "<u8").view(np.uint8)
-        found = {k for block, v in zip(self.by_length[length], values) for k in block.get(int(v), ())}
+        found = {k for block, v in zip(self.by_length[length], values) for flip in self.flips for k in block.get(int(v) ^ flip, ())}
         return {k for k in found if int(self.prints[k] ^ fingerprint).bit_count() <= self.radius}
 
     def leaks(self, text: str | None) -> list[Leak]:
@@ -157,12 +163,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle: int = 5, threshold: f
     out = docs.sparkSession.createDataFrame([], schema)
     for rows in item_blocks(items, item_id, text):
         index = docs.sparkSession.sparkContext.broadcast(
-            BenchmarkIndex([r["text"] for r in rows], shingle, threshold, radius))
+            vars(BenchmarkIndex([r["text"] for r in rows], shingle, threshold, radius)))
         ids = [r["item_id"] for r in rows]
 
         def search(batches: Iterator[pa.RecordBatch], index=index, ids=ids) -> Iterator[pa.RecordBatch]:
+            known = BenchmarkIndex.of(index.value)
             for b in batches:
-                found = [(k, leak) for k, t in enumerate(b.column(1)) for leak in index.value.leaks(t.as_py())]
+                found = [(k, leak) for k, t in enumerate(b.column(1)) for leak in known.leaks(t.as_py())]
                 yield pa.RecordBatch.from_arrays(
                     [b.column(0).take(pa.array([k for k, _ in found], pa.int64())),
                      pa.array([ids[x.item] for _, x in found], id_type),
@@ -179,14 +186,15 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, shingle: int = 5, thres
 
     The rules are those of :func:`find_leaks`; rows with a null or empty text stay.
     """
-    place = docs.columns.index(text)
     for rows in item_blocks(items, item_id, text):
         index = docs.sparkSession.sparkContext.broadcast(
-            BenchmarkIndex([r["text"] for r in rows], shingle, threshold, radius))
+            vars(BenchmarkIndex([r["text"] for r in rows], shingle, threshold, radius)))
 
-        def clean(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            for b in batches:
-                yield b.filter(pa.array([not index.value.leaks(t.as_py()) for t in b.column(place)], pa.bool_()))
+        @F.arrow_udf("boolean")
+        def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            known = BenchmarkIndex.of(index.value)
+            for texts in batches:
+                yield pa.array([not known.leaks(t.as_py()) for t in texts], pa.bool_())
 
-        docs = docs.mapInArrow(clean, docs.schema)
+        docs = docs.where(clean(text))
     return docs

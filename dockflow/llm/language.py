@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.llm.storage import schema_with
 
 PIECE = 256          # codes that are parsed in one go; the pieces of a text are parsed side by side
 TOGETHER = 1 << 21   # bytes of text that are parsed together
@@ -194,28 +193,31 @@ def identify_languages(docs: DataFrame, model: Automata | None, text: str = "tex
     ``und`` with score 0, as is every text without a model. Whole texts are read; repeated rows
     get the same answer, an empty table an empty result.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model) if model else None)   # workers may lack this library's classes
+
+    @F.arrow_udf("lang_pred string, score double")
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = Automata(*shared.value) if shared.value else None
+        for batch in batches:
+            yield pa.concat_arrays([_judged(batch.slice(at, ROWS).cast(pa.binary()).to_pylist(), model)
+                                    for at in range(0, max(len(batch), 1), ROWS)])
+
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
-    given, place = docs.select(*kept, has_letters(text).alias("__readable")), kept.index(text)
-    schema = schema_with(docs.select(*kept), "lang_pred string, score double")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for b in (whole.slice(at, ROWS) for whole in batches for at in range(0, whole.num_rows, ROWS)):
-            told = b.column(len(kept)).to_pylist()
-            texts = [t if ok else None for t, ok in zip(b.column(place).cast(pa.binary()).to_pylist(), told)]
-            names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-            if model and texts:
-                rates = phrase_rates(texts, model)
-                order = np.sort(rates, axis=1)
-                best, readable = rates.argmin(axis=1), np.array([t is not None for t in texts])
-                names = [model.languages[k] if ok else UNKNOWN for k, ok in zip(best, readable)]
-                next_best = order[:, 1] if order.shape[1] > 1 else order[:, 0] + 1
-                scores = np.where(readable, 1 - order[:, 0] / np.maximum(next_best, 1e-9), 0.0).clip(0, 1)
-            yield pa.RecordBatch.from_arrays([*b.columns[:len(kept)], pa.array(names, pa.string()), pa.array(scores)],
-                                             schema.names)
-
-    return given.mapInArrow(judge, schema)
+    told = docs.select(*kept, judge(F.when(has_letters(text), F.col(text))).alias("__told"))
+    return told.select(*kept, "__told.lang_pred", "__told.score")
+
+
+def _judged(texts: list[bytes | None], model: Automata | None) -> pa.StructArray:
+    """The language and score of each text; null texts are not readable."""
+    names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+    if model and texts:
+        rates = phrase_rates(texts, model)
+        order = np.sort(rates, axis=1)
+        readable = np.array([t is not None for t in texts])
+        names = [model.languages[k] if ok else UNKNOWN for k, ok in zip(rates.argmin(axis=1), readable)]
+        next_best = order[:, 1] if order.shape[1] > 1 else order[:, 0] + 1
+        scores = np.where(readable, 1 - order[:, 0] / np.maximum(next_best, 1e-9), 0.0).clip(0, 1)
+    return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
 
 def learn_languages(docs: DataFrame, lang: str = "lang", text: str = "text", doc_id: str = "doc_id",

@@ -47,49 +47,67 @@ def near_copies(pages: DataFrame, site: str = "source", text: str = "text") -> D
     return component_roots(links.select(F.col("page").alias("a"), F.col("first").alias("b")))
 
 
-def boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.05,
-                      min_pages: int = 5) -> DataFrame:
-    """``(site, line)``: hashes of lines on more than ``ratio`` of the site's pages, and ``min_pages`` at least.
+def least_share(pages: Column, total: Column) -> Column:
+    """What share of a site's pages a line has at least, at 95 % confidence (Wilson's lower bound)."""
+    z2, p = 1.96 ** 2, pages / total
+    return (p + z2 / (2 * total) - F.sqrt(z2 * (p * (1 - p) / total + z2 / (4 * total * total)))) / (1 + z2 / total)
 
-    Copies and near copies of a page count as one page, in the lines' counts and in the site's
-    total: they do not make the page's lines a template.
+
+def boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.05) -> DataFrame:
+    """``(site, line)``: hashes of the lines that make up a site's template.
+
+    A line on over half of a site's pages, and on two at least, is boilerplate. Others must be on
+    more than ``ratio`` of the pages with confidence, so a small site needs a larger share. For
+    these, near copies of a page count as one: copying a page does not make its lines a template.
+    Equal pages always count once.
     """
-    given = pages.where(F.col(text).isNotNull())
-    copies = broadcast_if_small(near_copies(given, site, text))
-    seen = (given.select(F.col(site).alias("site"), _page_key(site, text).alias("node"), _line_keys(F.col(text)).alias("lines"))
-            .join(copies, "node", "left").withColumn("page", F.coalesce("root", "node")))
-    # The null entry stands for the page itself, so that one count gives lines and page totals.
-    entries = F.explode(F.array_union(F.col("lines"), F.array(F.lit(None).cast("long"))))
-    counts = (seen.select("site", "page", entries.alias("line")).distinct()
-              .groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages")))
-    counts = stored(counts.where((F.col("pages") >= min_pages) | F.col("line").isNull()), "line-counts")
-    totals = counts.where("line IS NULL").select(F.col("site").alias("total_site"), F.col("pages").alias("total"))
-    return (counts.where("line IS NOT NULL").join(totals, F.col("site").eqNullSafe(F.col("total_site")))
-            .where(F.col("pages") > ratio * F.col("total")).select("site", "line"))
-
-
-def drop_boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.05,
-                           min_pages: int = 5) -> DataFrame:
+    given = pages.where(F.col(text).isNotNull()).select(F.col(site).alias("site"), F.col(text).alias("text"))
+    lines = F.array_distinct(F.filter(_line_keys(F.col("text")), lambda x: x.isNotNull()))
+    held = stored(given.select("site", _page_key("site", "text").alias("node"), lines.alias("lines"))
+                  .dropDuplicates(["node"]), "page-lines")
+    totals = broadcast_if_small(held.groupBy(F.col("site").alias("total_site")).agg(F.count(F.lit(1)).alias("total")))
+    same_site = F.col("site").eqNullSafe(F.col("total_site"))
+    by_line = held.select("site", "node", F.explode("lines").alias("line"))
+    counts = by_line.groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages")).where("pages > 1").join(totals, same_site)
+    common = stored(counts.where((F.col("pages") * 2 > F.col("total")) | (least_share(F.col("pages"), F.col("total")) > ratio))
+                    .withColumn("most", F.col("pages") * 2 > F.col("total")).drop("total_site"), "common-lines")
+    sure, disputed = (common.where(c).select("site", "line") for c in ("most", "NOT most"))
+    if disputed.isEmpty():
+        return sure
+    asked = broadcast_if_small(disputed.select(F.col("site").alias("asked_site"), F.col("line").alias("asked")))
+    on = stored(by_line.join(asked, (F.col("line") == F.col("asked")) & F.col("site").eqNullSafe(F.col("asked_site")))
+                .select("site", "node", "line"), "disputed-lines")
+    holders = broadcast_if_small(on.select("node").distinct())
+    suspects = given.withColumn("node", _page_key("site", "text")).join(holders, "node", "left_semi")
+    copies = stored(near_copies(suspects, "site", "text"), "near-copies")
+    sites = on.select("site", "node").distinct().join(copies, "node").groupBy(F.col("site").alias("copy_site")).agg(
+        F.count(F.lit(1)).alias("copies"))
+    fewer = totals.join(broadcast_if_small(sites), F.col("total_site").eqNullSafe(F.col("copy_site")), "left")
+    distinct_pages = F.count_distinct(F.coalesce("root", "node"))
+    recounted = (on.join(broadcast_if_small(copies), "node", "left").groupBy("site", "line").agg(distinct_pages.alias("pages"))
+                 .join(fewer, same_site).withColumn("total", F.col("total") - F.coalesce("copies", F.lit(0))))
+    return sure.union(recounted.where((F.col("pages") > 1) & (least_share(F.col("pages"), F.col("total")) > ratio))
+                      .select("site", "line"))
+
+
+def drop_boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.05) -> DataFrame:
     """``pages`` with its boilerplate lines taken out of the text, and ``lines_dropped`` (long).
 
-    Every other column and every row stays. Blank lines stay. A page on which every line is
-    boilerplate stays whole, as it has no content of its own that the lines could surround. A
-    null text stays null with none dropped; rows without a site form one site.
+    Every other column and every row stays; ``lines_dropped`` replaces a column of that name. Blank
+    lines stay. A page of nothing but boilerplate keeps no line. A null text stays null with none
+    dropped; rows without a site form one site. An empty table gives an empty result.
     """
-    found = stored(boilerplate_lines(pages, site, text, ratio, min_pages), "boilerplate")
+    found = stored(boilerplate_lines(pages, site, text, ratio), "boilerplate")
     by_site = found.groupBy(F.col("site").alias("__site")).agg(F.collect_list("line").alias("__drop"))
     # Few sites and lines are sent to every task; otherwise the join shuffles by site, and
     # adaptive execution splits a site with very many pages.
     if found.count() <= BROADCAST_MAX_ROWS:
         by_site = F.broadcast(by_site)
+    else:
+        by_site = stored(by_site, "boilerplate-by-site")
     lines, drop = F.split(F.col(text), "\n"), F.col("__drop")
-    bad = F.transform(lines, lambda x: (F.trim(x) != "") & F.array_contains(drop, F.xxhash64(F.trim(x))))
-    own = F.exists(F.arrays_zip(lines.alias("line"), F.col("__bad").alias("bad")),
-                   lambda x: ~x["bad"] & (F.trim(x["line"]) != ""))
-    kept = F.array_join(F.filter(lines, lambda x, k: ~F.get(F.col("__bad"), k)), "\n")
-    joined = pages.join(by_site, F.col(site).eqNullSafe(F.col("__site")), "left")
-    marked = joined.withColumn("__bad", F.when(drop.isNotNull(), bad))
-    marked = marked.withColumn("__cut", F.coalesce(F.exists("__bad", lambda x: x) & own, F.lit(False)))
-    dropped = F.when(F.col("__cut"), F.size(F.filter("__bad", lambda x: x))).otherwise(0).cast("long")
-    out = marked.withColumns({"lines_dropped": dropped, text: F.when(F.col("__cut"), kept).otherwise(F.col(text))})
-    return out.drop("__site", "__drop", "__bad", "__cut")
+    kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains(drop, F.xxhash64(F.trim(x))))
+    joined = pages.join(by_site, F.col(site).eqNullSafe(F.col("__site")), "left").withColumn("__kept", F.when(drop.isNotNull(), kept))
+    dropped = F.coalesce(F.size(lines) - F.size("__kept"), F.lit(0)).cast("long")
+    cut = F.when(F.col("__kept").isNotNull(), F.array_join("__kept", "\n")).otherwise(F.col(text))
+    return joined.withColumns({"lines_dropped": dropped, text: cut}).drop("__site", "__drop", "__kept")

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockflow.llm.storage import stored
+from dockflow.llm.storage import free_names, stored
 from dockflow.session import broadcast_if_small
 
 GOLDEN = (math.sqrt(5) - 1) / 2
@@ -119,12 +119,11 @@ def shuffled_positions(sizes: DataFrame, seed: int = 0) -> DataFrame:
             .withColumn("start", F.col("ahead") + F.col("before")).drop("order", "ahead", "before"))
 
 
-def read_pieces(sizes: DataFrame, sources: DataFrame, block: int, text: Column | None = None) -> DataFrame:
+def read_pieces(sizes: DataFrame, sources: DataFrame, block: int) -> DataFrame:
     """Every row of ``sizes``, once for each slot of the mix that reads words of it.
 
     Adds ``slot``, ``at_word`` (where in the slot the piece begins), ``first_word`` (where in the
-    document), ``words`` and, given the documents' ``text``, the ``piece`` itself. Rows that no
-    slot reads stay once, with a null ``slot``.
+    document) and ``words``. Rows that no slot reads stay once, with a null ``slot``.
     """
     known = broadcast_if_small(sources)
     last = (F.col("turn") == F.col("slots") - 1) & F.col("last_words").isNotNull()
@@ -134,30 +133,17 @@ def read_pieces(sizes: DataFrame, sources: DataFrame, block: int, text: Column |
     placed = shuffled_positions(sizes.join(named, F.col("source").eqNullSafe(F.col("its_source"))).drop("its_source"))
     start, end = F.col("start"), F.col("start") + F.col("size")
 
-    def part(b: Column, words: Column | None = None) -> Column:
+    def part(b: Column) -> Column:
         first = F.greatest(start, b * block)
-        held = F.least(end, (b + 1) * block) - first
-        cut = [] if words is None else [
-            F.array_join(F.slice(words, (first - start + 1).cast("int"), held.cast("int")), "").alias("piece")]
         return F.struct(b.alias("block"), (first - b * block).alias("at_word"), (first - start).alias("first_word"),
-                        held.alias("held"), *cut)
-
-    spans = F.sequence(F.floor(start / block), F.floor((end - 1) / block))
-    if text is None:
-        parts = F.transform(spans, lambda b: part(b))
-    else:
-        # The outer step splits a text once, however many blocks it reaches into.
-        split = F.array(F.regexp_extract_all(text, F.lit(SPACED_WORD), F.lit(0)))
-        parts = F.flatten(F.transform(split, lambda w: F.transform(spans, lambda b: part(b, w))))
+                        (F.least(end, (b + 1) * block) - first).alias("held"))
+
+    parts = F.transform(F.sequence(F.floor(start / block), F.floor((end - 1) / block)), part)
     pieces = (placed.withColumn("part", F.explode_outer(F.when(F.col("size") > 0, parts)))
               .select(*placed.columns, "part.*").join(reads, ["sid", "block"], "left"))
     read = F.least(F.col("held"), F.col("upto") - F.col("at_word"))
     pieces = pieces.withColumn("words", F.when(F.col("slot").isNotNull() & (read > 0), read))
-    pieces = pieces.withColumn("slot", F.when(F.col("words").isNotNull(), F.col("slot")))
-    if text is not None:
-        shorter = F.array_join(F.slice(F.regexp_extract_all("piece", F.lit(SPACED_WORD), F.lit(0)), 1, F.col("words").cast("int")), "")
-        pieces = pieces.withColumn("piece", F.when(F.col("words") < F.col("held"), shorter).otherwise(F.col("piece")))
-    return pieces
+    return pieces.withColumn("slot", F.when(F.col("words").isNotNull(), F.col("slot")))
 
 
 def mix_texts(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), repeat: float = 3.0, block: int = 1024,
@@ -165,14 +151,29 @@ def mix_texts(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), repeat: f
     """The mix itself: ``docs`` with a row for each piece that a slot reads, repeats included.
 
     The text is the piece, white space included. ``slot`` and ``at_word`` order the mix;
-    ``first_word`` and ``words`` tell which words of the document the piece holds. Rows keep their
-    other columns and need no unique id. The rules are those of :func:`mix_sources`.
+    ``first_word`` and ``words`` tell which words of the document the piece holds; a name that the
+    table has already gets an underscore. Rows keep their other columns and need no unique id. The
+    rules are those of :func:`mix_sources`.
+
+    Pieces are placed without their texts. Each document then meets the list of its pieces once.
     """
-    sources = stored(slot_counts(source_targets(document_sizes(docs, doc_id, text, source), weights, repeat), block), "sources")
-    sizes = document_sizes(docs, doc_id, text, source, F.struct(*docs.columns).alias("doc"))
-    pieces = read_pieces(sizes, sources, block, F.col("doc")[text]).where("slot IS NOT NULL")
-    return pieces.select(*[F.col("piece").alias(c) if c == text else F.col("doc")[c].alias(c) for c in docs.columns],
-                         "slot", "at_word", "first_word", "words")
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    sizes = stored(document_sizes(rows, doc_id, text, source, F.col("__row")), "sizes")
+    sources = stored(slot_counts(source_targets(sizes, weights, repeat), block), "sources")
+    places = ["slot", "at_word", "first_word", "words"]
+    pieces = (read_pieces(sizes, sources, block).where("slot IS NOT NULL")
+              .groupBy(F.col("__row").alias("__its_row")).agg(F.collect_list(F.struct(*places)).alias("__pieces")))
+
+    def cut(words: Column) -> Column:
+        held = lambda p: F.slice(words, (p["first_word"] + 1).cast("int"), p["words"].cast("int"))
+        return F.transform("__pieces", lambda p: F.struct(*[p[c].alias(c) for c in places], F.array_join(held(p), "").alias("piece")))
+
+    # The outer step splits a text once, however many pieces it has.
+    split = F.array(F.regexp_extract_all(F.col(text), F.lit(SPACED_WORD), F.lit(0)))
+    mixed = (rows.join(pieces, F.col("__row") == F.col("__its_row"))
+             .select(*[c for c in docs.columns if c != text], F.explode(F.flatten(F.transform(split, cut))).alias("__piece")))
+    return mixed.select(*[F.col("__piece.piece").alias(c) if c == text else c for c in docs.columns],
+                        *[F.col(f"__piece.{c}").alias(free) for c, free in zip(places, free_names(docs, *places))])
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), repeat: float = 3.0, block: int = 1024,

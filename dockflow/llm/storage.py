@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockflow.session import new_work_dir
@@ -23,3 +24,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def schema_with(df: DataFrame, more: str) -> StructType:
     """The schema of ``df`` followed by the columns of the declaration ``more``."""
     return StructType([*df.schema.fields, *StructType.fromDDL(more).fields])
+
+
+def set_aside(docs: DataFrame, *names: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with its columns of these names under other ones, and the columns that undo this."""
+    other = {c: f"__own_{k}" for k, c in enumerate(docs.columns) if c.lower() in names}
+    return docs.withColumnsRenamed(other), [F.col(other.get(c, c)).alias(c) for c in docs.columns]
+
+
+def free_names(docs: DataFrame, *names: str) -> list[str]:
+    """The names, each with as many underscores after it as set it apart from the columns of ``docs``."""
+    taken, free = {c.lower() for c in docs.columns}, []
+    for name in names:
+        while name in taken:
+            name += "_"
+        free.append(name)
+    return free

@@ -129,14 +129,15 @@ def score_toxicity(docs: DataFrame, scorer: SentenceScorer, text: str = "text")
     """
     kept = [c for c in docs.columns if c.lower() not in ("score", "predicted", "worst_sentence")]
     schema = schema_with(docs.select(*kept), "score double, predicted int, worst_sentence string")
-    shared = docs.sparkSession.sparkContext.broadcast(scorer)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(scorer))   # no class of this library: workers may lack it
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = SentenceScorer(*shared.value)
         for b in batches:
             scores, worst = [], []
             for t in b.column(len(kept)):
                 data = t.as_py() or b""
-                score, start, end = score_text(data, shared.value)
+                score, start, end = score_text(data, scorer)
                 scores.append(score)
                 worst.append(data[start:end].decode("utf-8", "replace").strip() if score >= 0.5 else None)
             yield pa.RecordBatch.from_arrays(

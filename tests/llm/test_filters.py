@@ -53,13 +53,20 @@ def test_boilerplate_lines_go_by_site(spark):
         lines = (text or "").split("\n")
         gone = {"a": "Menu", None: "Foot"}.get(site)
         kept = [x for x in lines if x.strip() != gone]
-        if text is None or not any(x.strip() for x in kept):
-            assert got[k] == (text, 0)
-        else:
-            assert got[k] == ("\n".join(kept), len(lines) - len(kept))
+        assert got[k] == ((None, 0) if text is None else ("\n".join(kept), len(lines) - len(kept)))
     assert drop_boilerplate_lines(docs.where("false")).collect() == []
 
 
+def test_templates_of_small_and_template_heavy_sites_go(spark):
+    template = [prose(k, 8, 5000) for k in range(30)]
+    own = [[prose(1000 + 3 * k + j, 12, 5000) for j in range(3)] for k in range(100)]
+    small = [[prose(2000 + k, 12, 5000)] for k in range(4)]
+    texts = ["\n".join([*template, *lines]) for lines in own] + ["\n".join(["Home | News", *lines]) for lines in small]
+    docs = documents(spark, texts, ["a"] * 100 + ["b"] * 4)
+    got = {r["doc_id"]: r["text"] for r in drop_boilerplate_lines(docs).collect()}
+    assert got == {k: "\n".join(lines) for k, lines in enumerate(own + small)}
+
+
 def test_copies_of_a_page_are_no_boilerplate(spark):
     docs = documents(spark, ["same\npage"] * 30 + [f"own {k}" for k in range(30)])
     assert all(r["lines_dropped"] == 0 for r in drop_boilerplate_lines(docs).collect())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.rows import documents, odd_texts, prose
 
@@ -41,3 +43,29 @@ def test_mix_reads_whole_texts_in_slots_with_repeated_rows_and_null_ids(spark):
         pieces.sort()
         assert [at for at, _, _ in pieces] == [sum(n for _, n, _ in pieces[:k]) for k in range(len(pieces))]
         assert len({s for _, _, s in pieces}) == 1
+
+
+def test_every_stage_keeps_the_columns_of_the_table(spark, tmp_path):
+    texts = [f"Menu of this site\n{prose(k, 60, 5000)}" for k in range(30)] + ["12", None]
+    names = ["score", "lang_pred", "lines_dropped", "slot", "words", "at_word", "first_word"]
+    docs = documents(spark, texts, langs=["en", "de"] * 16)
+    docs = docs.select("doc_id", "text", "lang", "source", "n_chars", *[F.concat(F.lit(f"{n} "), "doc_id").alias(n) for n in names])
+    items = spark.createDataFrame([(1, texts[7].split("\n")[1])], "item_id long, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    for given in (docs.limit(0), docs):
+        now = given
+        for name, stage in corpus_pipeline.STAGES:
+            now = stage(spark, now, str(tmp_path))
+            assert now.columns[:len(docs.columns)] == docs.columns, name
+    rows = now.collect()
+    assert now.columns[len(docs.columns):] == ["slot_", "at_word_", "first_word_", "words_"]
+    assert {r["doc_id"] for r in rows} == set(range(30)) - {7}
+    assert all(r[n] == f"{n} {r['doc_id']}" for r in rows for n in names)
+
+
+def test_a_very_long_document_is_mixed_without_multiplying_it(spark):
+    texts = [prose(1, 150_000), *[prose(k, 40) for k in range(2, 40)]]
+    rows = corpus_pipeline.mix(spark, documents(spark, texts), "").collect()
+    assert sorted(" ".join(r["text"].strip() for r in sorted((r for r in rows if r["doc_id"] == k), key=lambda r: r["first_word"]))
+                  for k in range(39)) == sorted(texts[:1] + texts[1:])
+    assert sum(len(r["text"]) for r in rows) == sum(map(len, texts))
