@@ -14,7 +14,7 @@ from dockflow.llm.language import UNKNOWN, has_letters, identify_languages, lear
 from dockflow.llm.line_dedup import drop_boilerplate_lines
 from dockflow.llm.mixing import mix_texts
 from dockflow.llm.simhash import simhash_groups
-from dockflow.llm.storage import stored
+from dockflow.llm.storage import set_aside, stored
 from dockflow.session import broadcast_if_small
 from dockflow.sources.tables import read_table
 
@@ -24,15 +24,15 @@ def keep_readable(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     model = learn_languages(docs)
     if model is None:
         return docs.where(has_letters("text"))
-    told = identify_languages(docs, model)
-    return told.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    given, own = set_aside(docs, "lang_pred", "score")
+    return identify_languages(given, model).where(F.col("lang_pred") != UNKNOWN).select(*own)
 
 
 def drop_site_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document without the lines that its source repeats across its pages."""
-    cut = drop_boilerplate_lines(docs)
+    given, own = set_aside(docs, "lines_dropped")
     length = F.when(F.col("lines_dropped") > 0, F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.withColumn("n_chars", F.coalesce(length, F.col("n_chars"))).select(*docs.columns)
+    return drop_boilerplate_lines(given).withColumn("n_chars", F.coalesce(length, F.col("n_chars"))).select(*own)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
