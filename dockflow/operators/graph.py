@@ -60,7 +60,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, ma
     return labels.select(F.col("v").alias("station_id"), F.col("label").alias("component"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rounds: int = 400,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rounds: int = 400,
              rounds_per_check: int = 10) -> DataFrame:
     """Stationary PageRank of a weighted directed graph; dangling mass is spread evenly.
 

@@ -210,30 +210,34 @@ def _line_body(key: Column, typed: bool) -> Column:
     return F.to_json(m, JSON_OPTIONS_TEXT)
 
 
-def load_items(lines: DataFrame, files: DataFrame, head: int | None = None, typed: bool = True) -> DataFrame:
+def load_items(lines: DataFrame, files: DataFrame, head: int | None = None, typed: bool = True,
+               since: str | None = None) -> DataFrame:
     """Key-value items ``(table_name, id, body)`` for paired files.
 
     ``files`` has ``object_key``, ``landed_at``, ``header``, ``role`` and ``s``:
     data lines load into ``data_month`` (key ``s``), count lines into ``count_month``
     (key ``s_count``), and each data file version's daily means into ``agv_month`` (key ``s``).
-    Without ``typed`` all fields of a line stay text.
+    Without ``typed`` all fields of a line stay text. ``since`` names a column of ``files``, such as
+    the time of a load, whose least value over an item's files is added to the item.
     """
+    more = [since] if since else []
     rows = file_lines(lines, files, head=head)
     key = F.when(F.col("role") == "data", F.col("s")).otherwise(F.concat("s", F.lit("_count")))
     table = F.when(F.col("role") == "data", F.lit("data_month")).otherwise(F.lit("count_month"))
-    line_items = rows.select(table.alias("table_name"), F.get("values", 0).alias("id"), _line_body(key, typed).alias("body"))
+    line_items = rows.select(table.alias("table_name"), F.get("values", 0).alias("id"), _line_body(key, typed).alias("body"), *more)
 
     v, h = F.col("values"), F.col("header")
     data = rows.where(F.col("role") == "data").select(
-        *FILE_KEYS, "s", F.dayofmonth(parse_timestamp(field(v, h, "departure"))).alias("day"),
+        *FILE_KEYS, "s", *more, F.dayofmonth(parse_timestamp(field(v, h, "departure"))).alias("day"),
         *[text_number(field(v, h, hdr)).alias(out) for hdr, out in MEASURE_HEADERS.items()])
-    means = (data.where(F.col("day").isNotNull()).groupBy(*FILE_KEYS, "s", "day")
+    means = (data.where(F.col("day").isNotNull()).groupBy(*FILE_KEYS, "s", *more, "day")
              .agg(*[steady_mean(c).alias(c) for c in MEASURE_HEADERS.values()]))
     avg_body = F.to_json(F.struct(*[F.col(c) for c in MEASURE_HEADERS.values()], F.col("s").alias("key")),
                          JSON_OPTIONS_TEXT)
     avg_items = means.select(F.lit("agv_month").alias("table_name"), F.col("day").cast("string").alias("id"),
-                             avg_body.alias("body"))
-    return line_items.unionByName(avg_items).distinct()
+                             avg_body.alias("body"), *more)
+    items = line_items.unionByName(avg_items)
+    return items.groupBy("table_name", "id", "body").agg(F.min(since).alias(since)) if since else items.distinct()
 
 
 def count_file_drift(lines: DataFrame) -> DataFrame:

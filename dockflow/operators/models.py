@@ -7,6 +7,8 @@ is a join of the trips with the small fitted tables.
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,42 +118,21 @@ def station_profiles(trips: DataFrame) -> DataFrame:
     return per_hour.groupBy("station_id").agg(F.sum("n").alias("departures"), F.array(*shares).alias("profile"))
 
 
-def _nearest(centres: list[list[float]]):
-    """The nearest centre's number and its distance from the profile."""
-    def distance(centre):
-        squares = F.zip_with("profile", F.lit(centre), lambda a, b: (a - b) * (a - b))
-        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
-    return F.array_min(F.array(*[F.struct(distance(c).alias("distance"), F.lit(i).alias("group_no"))
-                                 for i, c in enumerate(centres)]))
+def usage_groups(trips: DataFrame, groups: int = 4, attempts: int = 20) -> DataFrame:
+    """Stations grouped by when they are used: k-means over their hourly profiles, run until nothing moves.
 
-
-def usage_groups(trips: DataFrame, groups: int = 4, max_rounds: int = 500) -> DataFrame:
-    """Stations grouped by when they are used (k-means over their hourly profiles).
-
-    The first centres are profiles far from one another. Each round assigns all stations and takes
-    the means of the groups; a group left empty starts again from the station that fits worst. Only
-    the centres (48 numbers a group) reach the driver. Fewer different profiles than ``groups`` give
-    as many groups as there are profiles.
+    Starting points that leave a group empty are tried again from others. Fewer different profiles
+    than ``groups`` give as many groups as there are profiles.
     """
-    stations = station_profiles(trips).checkpoint()
-    worst = F.max_by("profile", F.struct("near.distance", "station_id"))
-    first = stations.select(F.min_by("profile", "station_id")).first()[0]
-    centres = [] if first is None else [first]
-    while centres and len(centres) < groups:
-        far, distance = (stations.withColumn("near", _nearest(centres))
-                         .select(worst, F.max("near.distance")).first())
-        if distance == 0:
-            break
-        centres.append(far)
-    if not centres:
-        return stations.select("station_id", "departures", F.lit(0).alias("group_no"), F.lit(0.0).alias("distance"))
-    for _ in range(max_rounds):
-        assigned = stations.withColumn("near", _nearest(centres))
-        means = {r["group_no"]: r["centre"] for r in assigned.groupBy("near.group_no").agg(
-            F.array(*[F.avg(F.col("profile")[h]) for h in range(48)]).alias("centre")).collect()}
-        moved = [means.get(i) or assigned.select(worst).first()[0] for i in range(len(centres))]
-        shift = max(abs(a - b) for old, new in zip(centres, moved) for a, b in zip(old, new))
-        centres = moved
-        if shift < 1e-9:
-            return assigned.select("station_id", "departures", "near.group_no", "near.distance")
-    raise RuntimeError(f"station groups still change after {max_rounds} rounds")
+    stations = station_profiles(trips).withColumn("features", array_to_vector("profile")).checkpoint()
+    wanted = stations.select("profile").distinct().limit(groups).count()
+    for seed in range(attempts if wanted else 0):
+        model = KMeans(k=groups, seed=seed, maxIter=500, tol=1e-12).fit(stations)
+        if sum(n > 0 for n in model.summary.clusterSizes) == wanted:
+            centres = F.array(*[F.array(*map(F.lit, c.tolist())) for c in model.clusterCenters()])
+            squares = F.zip_with("profile", F.get(centres, F.col("prediction")), lambda a, b: (a - b) * (a - b))
+            distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
+            return model.transform(stations).select("station_id", "departures", F.col("prediction").alias("group_no"), distance.alias("distance"))
+    if wanted:
+        raise RuntimeError(f"no grouping without an empty group in {attempts} attempts")
+    return stations.select("station_id", "departures", F.lit(0).alias("group_no"), F.lit(0.0).alias("distance"))

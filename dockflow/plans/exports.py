@@ -14,18 +14,13 @@ from dockflow.sources import files as fs
 from dockflow.sources.tables import SCHEMAS, read_table
 
 
-def landed_keys(spark: SparkSession, landing: str) -> DataFrame:
-    """The object keys in a landing area, files without rows included; no content is read."""
-    return spark.read.format("binaryFile").load(landing).select("object_key").distinct()
-
-
 def landing_items(spark: SparkSession, landing: str) -> DataFrame:
     """Key-value items of all data files in a landing area whose count file has landed too.
 
     Trips become ``data_month`` items, station counts ``count_month`` items and the means of each day
     of the month ``agv_month`` items.
     """
-    keys = landed_keys(spark, landing)
+    keys = fs.landed_keys(spark, landing)
     count_key = F.concat(key_stem("object_key"), F.lit("_count.csv"))
     paired = keys.join(keys.select(F.col("object_key").alias("_count_key")), count_key == F.col("_count_key"))
     is_count = F.col("object_key").endswith("_count.csv")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockflow.operators import fleet
+from dockflow.operators import demand, fleet
 from dockflow.operators import trips as tr
 from dockflow.plans.trips import DATED_TRIPS_SQL
 from dockflow.session import new_work_dir
@@ -72,3 +72,30 @@ STATION_NET_SQL = DATED_TRIPS_SQL + """
         UNION ALL SELECT CAST(departure_at AS DATE), return_id, 1 FROM u)
 SELECT day, station_id, sum(change)::BIGINT AS net FROM e JOIN stations USING (station_id) GROUP BY 1, 2
 """
+
+
+def bikes_in_use(spark: SparkSession, root: str) -> DataFrame:
+    """How many bikes are on the road at each day's busiest moment, and for how many hours in all."""
+    return demand.bikes_in_use(read_table(spark, root, "trip_records"))
+
+
+BIKES_IN_USE_SQL = r"""
+WITH t AS (
+  SELECT DISTINCT id, CAST(departure AS TIMESTAMP) AS a, CAST(return_time AS TIMESTAMP) AS z FROM trip_records
+  WHERE regexp_full_match(departure, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?') AND TRY_CAST(departure AS TIMESTAMP) IS NOT NULL
+    AND regexp_full_match(return_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+    AND TRY_CAST(return_time AS TIMESTAMP) > TRY_CAST(departure AS TIMESTAMP)),
+s AS (SELECT id, greatest(a, d) AS a, least(z, d + INTERVAL 1 DAY) AS z, CAST(d AS DATE) AS day
+      FROM (SELECT *, unnest(generate_series(date_trunc('day', a), z, INTERVAL 1 DAY)) AS d FROM t) WHERE d < z),
+m AS (SELECT DISTINCT day, a AS moment FROM s),
+n AS (SELECT m.day, moment, count(*) AS bikes FROM m JOIN s ON s.day = m.day AND s.a <= moment AND moment < s.z GROUP BY 1, 2),
+p AS (SELECT day, max(bikes) AS peak_bikes FROM n GROUP BY 1),
+h AS (SELECT day, sum(epoch_us(z) - epoch_us(a)) / 3.6e9 AS bike_hours FROM s GROUP BY 1)
+SELECT day, peak_bikes, min(moment) AS peak_at, any_value(bike_hours) AS bike_hours
+FROM n JOIN p USING (day) JOIN h USING (day) WHERE bikes = peak_bikes GROUP BY 1, 2
+"""
+
+
+def weather_adjusted_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's trips next to what its season, weekday and temperature let one expect."""
+    return demand.weather_adjusted_demand(read_table(spark, root, "trip_records"))

@@ -105,8 +105,10 @@ def prepare_months(spark: SparkSession, root: str) -> DataFrame:
     """Land each month's data and station-count file and report each landed object."""
     landing = new_work_dir(spark, "landing")
     land_months(_trips(spark, root), landing)
-    landed = spark.read.options(**fs.CSV_READ_OPTIONS).csv(landing).groupBy("object_key").agg(
+    counted = spark.read.options(**fs.CSV_READ_OPTIONS).csv(landing).groupBy("object_key").agg(
         F.count(F.lit(1)).alias("row_count"))
+    # A file without rows has landed too.
+    landed = fs.landed_keys(spark, landing).join(counted, "object_key", "left").fillna(0, ["row_count"])
     kind = F.when(F.col("object_key").endswith("_count.csv"), F.lit("count")).otherwise(F.lit("data"))
     return landed.select("object_key", kind.alias("kind"),
                          _month_number(F.regexp_extract("object_key", r"^([a-z]+)", 1)).alias("month"),
@@ -207,7 +209,7 @@ months AS (SELECT month(departure_at) AS m, any_value(month_name) AS month_name,
 SELECT month_name || '.csv' AS object_key, 'data' AS kind, CAST(m AS INT) AS month, n AS row_count FROM months
 UNION ALL
 SELECT months.month_name || '_count.csv', 'count', CAST(m AS INT), coalesce(names.n, 0)
-FROM months LEFT JOIN names USING (m) WHERE names.n > 0
+FROM months LEFT JOIN names USING (m)
 """
 
 QUARANTINE_UNDATED_TRIPS_SQL = r"""

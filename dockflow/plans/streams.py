@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockflow.functions import key_kind, pair_key
 from dockflow.operators import arrivals as arr
 from dockflow.operators import notifications as nt
+from dockflow.plans.slices import land_months
 from dockflow.session import new_work_dir
 from dockflow.sources.tables import read_table, stream_table
 from dockflow.streaming import jobs as sj
@@ -24,6 +26,20 @@ def stream_arrivals(spark: SparkSession, root: str, work: str | None = None) ->
     return spark.read.parquet(f"{work}/events")
 
 
+def follow_landing(spark: SparkSession, landing: str, work: str) -> DataFrame:
+    """Arrival events of the objects in a landing area since the first call with ``work``; see :func:`landed_files`."""
+    sj.run_until_caught_up(sj.batch_sink(sj.landed_files(spark, landing), f"{work}/checkpoint", sj.landing_batches(f"{work}/events")))
+    return sj.read_batches(spark, f"{work}/events", sj.EVENT_SCHEMA)
+
+
+def stream_landed_months(spark: SparkSession, root: str) -> DataFrame:
+    """Land the trip export's month and count files and pick each up from the landing area as it arrives."""
+    landing = new_work_dir(spark, "landing")
+    land_months(read_table(spark, root, "trip_records"), landing)
+    events = follow_landing(spark, landing, new_work_dir(spark, "stream_landed_months"))
+    return events.select("object_key", key_kind("object_key").alias("kind"), pair_key("object_key").alias("pair_key"))
+
+
 def stream_pairs(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Data and count files paired as they stream in, within the waiting bound, late arrivals included."""
     work = work or new_work_dir(spark, "stream_pairs")
@@ -78,7 +94,7 @@ def stream_queue_resume(spark: SparkSession, root: str, work: str | None = None)
     msgs = stream_table(spark, root, "queue_messages")
     out = nt.unacked_count_messages(msgs).select("message_id", "key", F.lit(True).alias("redeliver"))
     sj.run_until_caught_up(sj.stream_resume(out, f"{work}/redeliver", f"{work}/checkpoint", ("message_id",)))
-    return spark.read.parquet(f"{work}/redeliver")
+    return sj.read_batches(spark, f"{work}/redeliver", sj.REDELIVERY_SCHEMA).drop("batch_id")
 
 
 def stream_load_months(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -164,3 +180,11 @@ SELECT object_key, versions, landed_at, kind, data_lines,
                    lambda x: names IS NULL OR NOT (list_contains(names, x) OR (x = 'id' AND names[1] = ''))) AS missing_columns
 FROM h
 """
+
+STREAM_LANDED_MONTHS_SQL = r"""
+WITH m AS (SELECT DISTINCT lower(monthname(TRY_CAST(departure AS TIMESTAMP))) AS m FROM trip_records
+           WHERE regexp_full_match(departure, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+             AND TRY_CAST(departure AS TIMESTAMP) IS NOT NULL)
+SELECT m || '.csv' AS object_key, 'data' AS kind, m AS pair_key FROM m
+UNION ALL SELECT m || '_count.csv', 'count', m FROM m
+"""

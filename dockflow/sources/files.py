@@ -20,9 +20,12 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    "maxRecordsPerFile": "1000000",
 }
+# Quoted fields may hold line breaks, so each file is read from its start by one task. Files that
+# this module writes are kept small enough for that.
 CSV_READ_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
-                    "ignoreTrailingWhiteSpace": "false"}
+                    "ignoreTrailingWhiteSpace": "false", "multiLine": "true"}
 
 # Header names of the trip export, keyed by the engine's column names; the first column
 # of the export (the row index) has a blank header.
@@ -101,9 +104,7 @@ def compact_partitions(df: DataFrame, by: Sequence[str], root: str, max_records_
     when a value is too large for one file. ``root`` must not be the folder ``df`` reads.
     """
     writer = df.repartition(*by).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).partitionBy(*by)
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.csv(root)
+    writer.option("maxRecordsPerFile", max_records_per_file or 0).csv(root)
 
 
 def indexed_csv_write(df: DataFrame, order: Sequence[str], root: str, by: Sequence[str] = ()) -> DataFrame:
@@ -126,3 +127,8 @@ def land_dataset(df: DataFrame, key_col: str, root: str) -> None:
     """
     (df.hint("rebalance", key_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**CSV_WRITE_OPTIONS).partitionBy(key_col).csv(root))
+
+
+def landed_keys(spark: SparkSession, landing: str) -> DataFrame:
+    """The object keys in a landing area, files without rows included; no content is read."""
+    return spark.read.format("binaryFile").load(landing).select("object_key").distinct()

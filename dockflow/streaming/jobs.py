@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dockflow.functions import micros_between
+from dockflow.functions import micros_between, path_decode
 from dockflow.operators import arrivals as arr
 from dockflow.operators import flows
 from dockflow.operators import keyvalue as kv
@@ -21,10 +21,11 @@ from dockflow.session import broadcast_if_small
 
 MAX_WAIT_SEC = 123
 MAX_LEAD_SEC = 86400
+LATENESS_SEC = 7 * 86400   # how long arrivals stay at hand for partners that come late
 
 # What the micro-batches store, each batch in a folder of its own.
-ARRIVAL_SCHEMA = ("event_id BIGINT, object_key STRING, modified_at TIMESTAMP_NTZ, kind STRING, pair_key STRING, "
-                  "month DATE")
+ARRIVAL_SCHEMA = "event_id BIGINT, object_key STRING, modified_at TIMESTAMP_NTZ, kind STRING, pair_key STRING"
+EVENT_SCHEMA = "object_key STRING, arrived_at TIMESTAMP, length_bytes BIGINT, files BIGINT"
 PAIR_COLUMNS = ("data_event_id", "count_event_id", "data_key", "count_key", "data_at", "count_at", "pair_key")
 PAIR_SCHEMA = ("data_event_id BIGINT, count_event_id BIGINT, data_key STRING, count_key STRING, "
                "data_at TIMESTAMP_NTZ, count_at TIMESTAMP_NTZ, pair_key STRING")
@@ -32,6 +33,7 @@ ROUTED_SCHEMA = ("notification_id BIGINT, status INT, record_no INT, object_key
                  "action STRING")
 MERGED_SCHEMA = "table_name STRING, id STRING, body STRING, first_put_at TIMESTAMP_NTZ"
 ITEM_SCHEMA = "table_name STRING, id STRING, body STRING"
+REDELIVERY_SCHEMA = "message_id STRING, key STRING, redeliver BOOLEAN"
 VERSION_SCHEMA = "object_key STRING, landed_at TIMESTAMP_NTZ"
 LINE_SCHEMA = f"{VERSION_SCHEMA}, line_no INT, line STRING"
 
@@ -49,6 +51,27 @@ def arrival_events(arrivals: DataFrame) -> DataFrame:
                                                 F.col("modified_at").alias("arrived_at"))
 
 
+def landed_files(spark: SparkSession, landing: str) -> DataFrame:
+    """The files of a landing area as a stream ``(object_key, arrived_at, length_bytes)``, new ones as they land.
+
+    Only the file listing is read, no content. Objects lie in folders ``object_key=<key>``.
+    """
+    files = (spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+             .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY").load(landing))
+    folder = F.regexp_extract("path", "object_key=([^/]*)/", 1)
+    return files.select(path_decode(folder).alias("object_key"), F.col("modificationTime").alias("arrived_at"),
+                        F.col("length").alias("length_bytes"))
+
+
+def landing_batches(folder: str) -> Callable[[DataFrame, int], None]:
+    """A batch writer of arrival events: one for each object that landed, or landed again, however many files it has."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        events = batch.groupBy("object_key").agg(F.max("arrived_at").alias("arrived_at"), F.sum("length_bytes").alias("length_bytes"),
+                                                 F.count(F.lit(1)).alias("files"))
+        write_batch(events, folder, batch_id)
+    return write
+
+
 def file_sink(df: DataFrame, path: str, checkpoint: str, mode: str = "append") -> StreamingQuery:
     """Write a stream to a Parquet folder exactly once, with progress in ``checkpoint``."""
     return (df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
@@ -79,41 +102,59 @@ def write_batch(df: DataFrame, path: str, batch_id: int, by: Sequence[str] = ())
 
 
 def pair_batches(folder: str, load: Callable[[DataFrame, int], None] | None = None,
-                 max_wait_sec: int = MAX_WAIT_SEC,
-                 max_lead_sec: int = MAX_LEAD_SEC) -> Callable[[DataFrame, int], None]:
+                 max_wait_sec: int = MAX_WAIT_SEC, max_lead_sec: int = MAX_LEAD_SEC,
+                 lateness_sec: int = LATENESS_SEC) -> Callable[[DataFrame, int], None]:
     """A batch writer that pairs data and count arrivals whose times fall within the bound.
 
     A count file pairs with a data file of the same pair key when the count arrives at most
-    ``max_lead_sec`` before and ``max_wait_sec`` after it. Arrivals wait in ``<folder>/arrivals``,
-    partitioned by month; a batch is matched with itself and with the months that its own times can
-    reach. Rows that come late therefore still find their partners, and old months are not read
-    without need. Pairs go to ``<folder>/pairs``, then to ``load(pairs, batch_id)``.
+    ``max_lead_sec`` before and ``max_wait_sec`` after it. Arrivals wait until the newest one is so much
+    later that no partner can come, even ``lateness_sec`` late; then they expire. Each batch reads what
+    waited after the one before and writes what waits now, in turn to one of two folders, so its work
+    does not grow with the stream, and a replayed batch finds the same state again. Expired arrivals
+    lie by month in ``<folder>/expired``; only rows that come even later look there, in the months that
+    they can reach. Pairs go to ``<folder>/pairs``, then to ``load(pairs, batch_id)``.
     """
     span = timedelta(seconds=max(max_wait_sec, max_lead_sec))
+    keep = span + timedelta(seconds=lateness_sec)
 
     def match(data: DataFrame, count: DataFrame) -> DataFrame:
         gap = micros_between("data_at", "count_at")
-        return (arr.pair_side(data, "data").join(arr.pair_side(count, "count"), "pair_key").where(gap.between(-max_lead_sec * 1_000_000, max_wait_sec * 1_000_000))
-                .select(*PAIR_COLUMNS))
+        return (arr.pair_side(data, "data").join(arr.pair_side(count, "count"), "pair_key")
+                .where(gap.between(-max_lead_sec * 1_000_000, max_wait_sec * 1_000_000)).select(*PAIR_COLUMNS))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        routed = arr.route_arrivals(batch).withColumn("month", F.trunc(F.to_date("modified_at"), "MM"))
-        write_batch(routed.select("event_id", "object_key", "modified_at", "kind", "pair_key", "month"),
-                    f"{folder}/arrivals", batch_id, ["month"])
-        stored = read_batches(spark, f"{folder}/arrivals", ARRIVAL_SCHEMA)
-        new = stored.where(F.col("batch_id") == batch_id)
-        first, last = new.select(F.min("modified_at"), F.max("modified_at")).first()
-        if first is None:
-            return
-        months = F.col("month").between((first - span).date().replace(day=1), (last + span).date())
-        old = stored.where((F.col("batch_id") < batch_id) & months)
-        write_batch(match(new, new.unionByName(old)).unionByName(match(old, new)), f"{folder}/pairs", batch_id)
+        waited = read_waiting(spark, folder, batch_id - 1)
+        new = arr.route_arrivals(batch).select("event_id", "object_key", "modified_at", "kind", "pair_key")
+        newest = waited.select("modified_at").union(new.select("modified_at")).agg(F.max("modified_at")).first()[0]
+        done = F.lit(False) if newest is None else F.col("modified_at") < newest - keep
+        month = F.trunc(F.to_date("modified_at"), "MM")
+        write_batch(waited.where(done).withColumn("month", month), f"{folder}/expired", batch_id, ["month"])
+        now = waited.where(~done).withColumn("fresh", F.lit(False)).union(new.withColumn("fresh", F.lit(True)))
+        now.withColumn("at_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{folder}/waiting/turn={batch_id % 2}")
+        here = spark.read.parquet(f"{folder}/waiting/turn={batch_id % 2}")
+        fresh, old = here.where("fresh"), here.where("NOT fresh")
+        pairs = match(fresh, here).unionByName(match(old, fresh))
+        late = fresh.where(F.lit(False) if newest is None else F.col("modified_at") < newest - keep + span)
+        first, last = late.agg(F.min("modified_at"), F.max("modified_at")).first()
+        if first is not None:
+            reached = F.col("month").between((first - span).date().replace(day=1), (last + span).date())
+            expired = read_batches(spark, f"{folder}/expired", f"{ARRIVAL_SCHEMA}, month DATE").where(reached)
+            pairs = pairs.unionByName(match(late, expired)).unionByName(match(expired, late))
+        write_batch(pairs, f"{folder}/pairs", batch_id)
         if load is not None:
             load(read_pairs(spark, folder).where(F.col("batch_id") == batch_id), batch_id)
     return write
 
 
+def read_waiting(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """The arrivals that still waited for a partner, or could get another one, after a batch of :func:`pair_batches`."""
+    found = kv.read_kv_table(spark, f"{folder}/waiting/turn={batch_id % 2}")
+    if found is None:
+        return spark.createDataFrame([], ARRIVAL_SCHEMA)
+    return found.where(F.col("at_batch") == batch_id).drop("fresh", "at_batch")
+
+
 def read_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs that :func:`pair_batches` found so far."""
     return read_batches(spark, f"{folder}/pairs", PAIR_SCHEMA)
@@ -230,13 +271,12 @@ def read_loaded(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, f"{folder}/items", ITEM_SCHEMA).select(*kv.STORE_KEYS).distinct()
 
 
-def stream_resume(stream: DataFrame, table_path: str, checkpoint: str,
-                  keys: tuple[str, ...] = kv.ITEM_KEYS) -> StreamingQuery:
-    """Incrementally load a stream of items into one key-value table.
+def stream_resume(stream: DataFrame, table_path: str, checkpoint: str, keys: Sequence[str] = kv.ITEM_KEYS) -> StreamingQuery:
+    """Incrementally load a stream of items into one table, each combination of ``keys`` once.
 
-    Progress lives in ``checkpoint``: acknowledged batches are not read again, and a batch
-    that is replayed after a stop is anti-joined away by :func:`kv_put`, so it adds nothing.
+    The checkpoint remembers which keys were loaded, so the table itself is never read. A batch that is
+    replayed after a stop overwrites its own part of the table and adds nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        kv.kv_put(batch, table_path, keys)
-    return batch_sink(stream, checkpoint, write)
+        write_batch(batch, table_path, batch_id)
+    return batch_sink(stream.dropDuplicates(list(keys)), checkpoint, write)

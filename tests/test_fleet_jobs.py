@@ -8,14 +8,15 @@ from collections import defaultdict
 
 import pytest
 
-from dockflow.plans import exports, files, fleet
+from dockflow.plans import exports, files, fleet, tracing
 from dockflow.plans.trips import DATED_TRIPS_SQL
 from dockflow.session import new_work_dir
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
 CASES = [(fleet.curate_trips, fleet.CURATE_TRIPS_SQL), (fleet.station_opening_stock, fleet.STATION_OPENING_STOCK_SQL),
-         (files.file_load_latency, files.FILE_LOAD_LATENCY_SQL)]
+         (files.file_load_latency, files.FILE_LOAD_LATENCY_SQL), (fleet.bikes_in_use, fleet.BIKES_IN_USE_SQL),
+         (tracing.trace_landed_files, tracing.TRACE_LANDED_FILES_SQL)]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -82,3 +83,21 @@ def test_export_reaches_the_three_tables(spark, duck, folder):
     assert sorted((b["key"], b["name"], b["departure_count"], b["return_count"]) for b in bodies) == sorted(counts)
     means = {(b["key"], i) for table, i, body in items if table == "agv_month" for b in [json.loads(body)]}
     assert means == {(m, str(at.day)) for m, at in zip(trips["m"], trips["departure_at"])}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_expected_demand_meets_the_sums_of_its_fit(spark, duck, folder):
+    """At the best fit, expected and real trips have equal sums in every group and weighted by temperature."""
+    want = dict(duck(folder).execute(DATED_TRIPS_SQL + """
+        SELECT CAST(departure_at AS DATE), (count(*), avg(CASE WHEN air_temp_c BETWEEN -60 AND 60 THEN air_temp_c END)) FROM u
+        GROUP BY 1 HAVING count(*) FILTER (air_temp_c BETWEEN -60 AND 60) > 0""").fetchall())
+    rows = fleet.weather_adjusted_demand(spark, data_dir(folder)).collect()
+    assert {r["day"]: r["trips"] for r in rows} == {day: n for day, (n, _) in want.items()}
+    sums = defaultdict(lambda: [0.0, 0.0])
+    for r in rows:
+        assert math.isclose(r["temp_c"], want[r["day"]][1], rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(r["ratio"], r["trips"] / r["expected"])
+        for group, weight in ((("weekday", r["day"].weekday()), 1), (("month", r["day"].month), 1), ("temperature", r["temp_c"])):
+            sums[group][0] += weight * r["trips"]
+            sums[group][1] += weight * r["expected"]
+    assert all(math.isclose(real, fitted, rel_tol=1e-6) for real, fitted in sums.values())
