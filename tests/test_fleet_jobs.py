@@ -89,7 +89,7 @@ def test_export_reaches_the_three_tables(spark, duck, folder):
 def test_expected_demand_meets_the_sums_of_its_fit(spark, duck, folder):
     """At the best fit, expected and real trips have equal sums in every group and weighted by temperature."""
     want = dict(duck(folder).execute(DATED_TRIPS_SQL + """
-        SELECT CAST(departure_at AS DATE), (count(*), avg(CASE WHEN air_temp_c BETWEEN -60 AND 60 THEN air_temp_c END)) FROM u
+        SELECT CAST(departure_at AS DATE), (count(*), avg(CASE WHEN NOT isnan(air_temp_c) AND abs(air_temp_c) <= 60 THEN air_temp_c END)) FROM u
         GROUP BY 1 HAVING count(*) FILTER (air_temp_c BETWEEN -60 AND 60) > 0""").fetchall())
     rows = fleet.weather_adjusted_demand(spark, data_dir(folder)).collect()
     assert {r["day"]: r["trips"] for r in rows} == {day: n for day, (n, _) in want.items()}
