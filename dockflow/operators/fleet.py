@@ -60,7 +60,7 @@ def nearby_stations(stations: DataFrame, radius_km: float) -> DataFrame:
 
 
 def _moves(pairs: pd.DataFrame) -> pd.DataFrame:
-    """Fill a day's nearest pair first; it moves what is still over at one end and lacking at the other."""
+    """Fill each day's nearest pair first; it moves what is still over at one end and lacking at the other."""
     pairs = pairs.sort_values(["day", "distance_km", "from_station_id", "to_station_id"])
     givers, takers = list(zip(pairs["day"], pairs["from_station_id"])), list(zip(pairs["day"], pairs["to_station_id"]))
     over, lacking = dict(zip(givers, pairs["over"])), dict(zip(takers, pairs["lacking"]))
@@ -77,8 +77,8 @@ def _moves(pairs: pd.DataFrame) -> pd.DataFrame:
 def rebalancing_plan(trips: DataFrame, stations: DataFrame, radius_km: float = 2.0) -> DataFrame:
     """Each day's truck moves from stations that gained bikes to nearby ones that lost them.
 
-    Each day is settled on its own. It holds at most one row per pair of neighbouring stations,
-    however many trips there are.
+    Days are settled on their own, those of a week in one call. Each holds at most one row per
+    pair of neighbouring stations, however many trips there are.
     """
     t = dated_rows(distinct_trips(trips.select("id", "departure", "departure_id", "return_id")))
     net = (t.select(F.to_date("departure_at").alias("day"), _trip_ends()).groupBy("day", "station_id")
@@ -87,5 +87,5 @@ def rebalancing_plan(trips: DataFrame, stations: DataFrame, radius_km: float = 2
     lost = net.where("net < 0").select("day", F.col("station_id").alias("to_station_id"), (-F.col("net")).alias("lacking"))
     near = broadcast_if_small(nearby_stations(stations, radius_km))
     pairs = gained.join(near, "from_station_id").join(lost, ["day", "to_station_id"])
-    return pairs.groupBy("day").applyInPandas(
+    return pairs.groupBy(F.trunc("day", "week")).applyInPandas(
         _moves, "day DATE, from_station_id BIGINT, to_station_id BIGINT, bikes BIGINT, distance_km DOUBLE")
