@@ -1,9 +1,9 @@
 """Key-value tables whose items are identified by the pair (``id``, ``body``).
 
-A store is one Parquet folder with a partition per table name. Loading is idempotent: new items
-are anti-joined (null-safe) against what the store holds and only the missing ones are appended,
-so replaying a load adds nothing. The same ``id`` with another ``body`` is a second item, never an
-update.
+Tables live together in a store (:mod:`dockflow.sources.buckets`). Loading is idempotent: new items
+are anti-joined (null-safe) against what the store holds of their source files, and only the missing
+ones are added, so replaying a load adds nothing. The same ``id`` with another ``body`` is a second
+item, never an update.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions import decode_message
+from dockflow.sources import buckets as bk
 
-KV_SCHEMA = "id STRING, body STRING"
 KV_TABLES = ("data_month", "count_month", "agv_month")
 ITEM_KEYS = ("id", "body")
 STORE_KEYS = ("table_name", *ITEM_KEYS)
@@ -33,13 +33,6 @@ def read_kv_table(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def replace_table(spark: SparkSession, path: str, df: DataFrame | None = None, schema: str = KV_SCHEMA) -> None:
-    """Replace the table's contents with ``df``; with no ``df`` the table becomes empty."""
-    if df is None:
-        df = spark.createDataFrame([], schema)
-    df.write.mode("overwrite").parquet(path)
-
-
 def _match(items: DataFrame, existing: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     old = existing.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
     same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in keys])
@@ -57,31 +50,46 @@ def present_items(items: DataFrame, existing: DataFrame, keys: Sequence[str]) ->
     return _match(items, existing, keys, "left_semi")
 
 
-def kv_put(items: DataFrame, path: str, keys: Sequence[str] = ITEM_KEYS) -> None:
-    """Append the items whose ``keys`` are not yet in the table at ``path``."""
-    missing_items(items, read_kv_table(items.sparkSession, path), keys).write.mode("append").parquet(path)
+def kv_put(items: DataFrame, store: str) -> None:
+    """Add the items, tagged with ``table_name``, that their tables in ``store`` lack.
+
+    Only the buckets of the items' own source files are read.
+    """
+    parts = bk.live_parts(items.sparkSession, store)
+    if not parts:
+        return bk.publish(items.dropDuplicates(list(STORE_KEYS)), store)
+    new = items.checkpoint()
+    bk.add(missing_items(new, stored_beside(new, store), STORE_KEYS), store)
+
+
+def stored_beside(items: DataFrame, store: str) -> DataFrame:
+    """What ``store`` holds in the buckets of the items' source files; equal bodies are always among it."""
+    touched = bk.buckets_of(items)
+    parts = [p for p in bk.live_parts(items.sparkSession, store) if p[:2] in touched]
+    return bk.read_parts(items.sparkSession, store, parts)
 
 
-def append_items(items: DataFrame, store: str) -> None:
-    """Append items, tagged with ``table_name``, to their tables without looking for them there."""
-    items.write.mode("append").partitionBy("table_name").parquet(store)
+def remove_items(items: DataFrame, store: str) -> None:
+    """Take the items out of their tables; only the buckets that can hold them are written anew."""
+    gone = items.select(*STORE_KEYS).checkpoint()
+    touched = bk.buckets_of(gone)
+    if touched:
+        bk.publish(missing_items(stored_beside(gone, store), gone, STORE_KEYS), store, replaced=touched)
 
 
-def kv_put_tables(items: DataFrame, store: str) -> None:
-    """Append the items, tagged with ``table_name``, that their tables in ``store`` lack."""
-    append_items(missing_items(items, read_kv_table(items.sparkSession, store), STORE_KEYS), store)
+def replace_tables(items: DataFrame, store: str) -> None:
+    """Let ``items`` take the place of all that ``store`` holds; readers see the old tables until all are written."""
+    bk.publish(items, store, replaced={p[:2] for p in bk.live_parts(items.sparkSession, store)})
 
 
-def read_kv_tables(spark: SparkSession, store: str) -> DataFrame:
-    """All tables of ``store`` as one frame, ``table_name`` first."""
-    stored = spark.read.parquet(store)
-    return stored.select("table_name", *[c for c in stored.columns if c != "table_name"])
+def reset_tables(spark: SparkSession, store: str) -> None:
+    """Empty every table of ``store``."""
+    replace_tables(spark.createDataFrame([], bk.ITEMS), store)
 
 
-def reset_tables(spark: SparkSession, store: str, tables: Sequence[str] = KV_TABLES) -> None:
-    """Recreate each table empty, discarding what it held."""
-    for t in tables:
-        replace_table(spark, f"{store}/table_name={t}")
+def read_kv_tables(spark: SparkSession, store: str, more: str = "") -> DataFrame:
+    """All tables of ``store`` as one frame ``(table_name, id, body)``; ``more`` declares further columns."""
+    return bk.read_parts(spark, store, bk.live_parts(spark, store), more)
 
 
 def merge_puts(puts: DataFrame) -> DataFrame:

@@ -50,6 +50,5 @@ def publish_trip_export(spark: SparkSession, root: str, work: str | None = None)
     """
     work = work or new_work_dir(spark, "publish_trip_export")
     land_months(read_table(spark, root, "trip_records"), f"{work}/landing")
-    kv.reset_tables(spark, f"{work}/tables")
-    kv.append_items(landing_items(spark, f"{work}/landing"), f"{work}/tables")
+    kv.replace_tables(landing_items(spark, f"{work}/landing"), f"{work}/tables")
     return kv.read_kv_tables(spark, f"{work}/tables")

@@ -14,6 +14,7 @@ from dockflow.functions import canonical_json
 from dockflow.operators import keyvalue as kv
 from dockflow.operators import landed as ld
 from dockflow.session import new_work_dir
+from dockflow.sources import buckets
 from dockflow.sources.tables import read_table
 
 
@@ -50,8 +51,7 @@ def load_landed(spark: SparkSession, lines: DataFrame, store: str, head: int | N
     """Replace the three tables in ``store``, load every paired file, and read the tables back."""
     files = ld.paired_catalog(ld.file_catalog(lines))
     items = ld.load_items(lines, files, head=head, typed=typed)
-    kv.reset_tables(spark, store)
-    kv.append_items(items, store)
+    kv.replace_tables(items, store)
     return kv.read_kv_tables(spark, store)
 
 
@@ -81,11 +81,12 @@ def load_new_items(spark: SparkSession, root: str, store: str | None = None) ->
     """
     if store is None:
         store = new_work_dir(spark, "load_new_items")
-        kv.kv_put_tables(_puts(spark, root).select("table_name", "id", "body"), store)
+        kv.kv_put(_puts(spark, root).select("table_name", "id", "body"), store)
     lines = _lines(spark, root)
     candidates = ld.load_items(lines, ld.paired_catalog(ld.file_catalog(lines)))
-    added = new_items(candidates, kv.read_kv_tables(spark, store)).checkpoint()
-    kv.append_items(added, store)
+    candidates = candidates.checkpoint()
+    added = new_items(candidates, kv.stored_beside(candidates, store)).checkpoint()
+    buckets.add(added, store)
     return added
 
 
@@ -95,40 +96,37 @@ def version_items(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     names = files.select("object_key", "role", "s", F.col("landed_at").alias("latest"))
     older = (lines.select(*ld.FILE_KEYS).distinct().join(names, "object_key").where("landed_at < latest")
              .drop("latest").checkpoint())
-    return (ld.load_items(lines, files),
-            ld.load_items(lines, ld.file_catalog(lines, older).join(older, ld.FILE_KEYS)))
+    return (ld.load_items(lines, files).checkpoint(),
+            ld.load_items(lines, ld.file_catalog(lines, older).join(older, ld.FILE_KEYS)).checkpoint())
 
 
-def purge_tables(lines: DataFrame, store: str, into: str) -> DataFrame:
-    """Copy the tables in ``store`` to ``into`` without stale items, and return those left out.
+def purge_tables(latest: DataFrame, older: DataFrame, store: str) -> DataFrame:
+    """Take stale items out of the tables in ``store``, and return them.
 
-    Stale is what an older version of a landed file gives and its latest version does not. Bodies
-    name their file, so no other file can need the item.
+    Stale is what an older version of a landed file gives and its latest version does not, see
+    :func:`version_items`. Bodies name their file, so no other file can need the item.
     """
-    latest, older = version_items(lines)
     stale = new_items(older, latest).checkpoint()
-    stored = kv.read_kv_tables(lines.sparkSession, store)
-    kv.append_items(kv.missing_items(stored, stale, kv.STORE_KEYS), into)
+    stored = kv.stored_beside(stale, store)
+    kv.remove_items(stale, store)
     same = stale.withColumn("_canon", canonical_json("body")).dropDuplicates(["table_name", "id", "_canon"])
     return kv.present_items(same.drop("_canon"), stored, kv.STORE_KEYS)
 
 
 def purge_stale_items(spark: SparkSession, root: str) -> DataFrame:
     """Items that earlier versions of re-landed files left in the tables, which are rid of them."""
-    work = new_work_dir(spark, "purge_stale_items")
-    lines = _lines(spark, root)
-    latest, older = version_items(lines)
-    kv.append_items(latest.union(older).distinct(), f"{work}/tables")
-    return purge_tables(lines, f"{work}/tables", f"{work}/purged")
+    store = new_work_dir(spark, "purge_stale_items")
+    latest, older = version_items(_lines(spark, root))
+    kv.kv_put(latest.union(older), store)
+    return purge_tables(latest, older, store)
 
 
 def kv_merge_puts(spark: SparkSession, root: str) -> DataFrame:
     """Apply the put log to the three tables; identical puts change nothing."""
     store = new_work_dir(spark, "kv_merge_puts")
     merged = kv.merge_puts(_puts(spark, root))
-    kv.kv_put_tables(merged, store)
-    stored = kv.read_kv_tables(spark, store)
-    return stored.select("table_name", "id", "body", "first_put_at")
+    kv.kv_put(merged, store)
+    return kv.read_kv_tables(spark, store, "first_put_at TIMESTAMP_NTZ")
 
 
 KV_MERGE_PUTS_SQL = """
@@ -139,7 +137,7 @@ SELECT table_name, id, body, min(put_at) AS first_put_at FROM kv_puts GROUP BY 1
 def reset_kv_tables(spark: SparkSession, root: str) -> DataFrame:
     """Recreate the three tables empty after filling them from the put log; report their sizes."""
     store = new_work_dir(spark, "reset_kv_tables")
-    kv.kv_put_tables(_puts(spark, root).select("table_name", "id", "body"), store)
+    kv.kv_put(_puts(spark, root).select("table_name", "id", "body"), store)
     kv.reset_tables(spark, store)
     sizes = kv.read_kv_tables(spark, store).groupBy("table_name").agg(F.count(F.lit(1)).alias("n"))
     names = spark.createDataFrame([(t,) for t in kv.KV_TABLES], "table_name STRING")

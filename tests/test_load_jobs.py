@@ -126,7 +126,7 @@ def test_load_is_idempotent(spark, tmp_path):
     store = str(tmp_path / "kv")
     first = jobs.load_landed(spark, lines, store).count()
     items = ld.load_items(lines, ld.paired_catalog(ld.file_catalog(lines)))
-    kv.kv_put_tables(items, store)
+    kv.kv_put(items, store)
     assert kv.read_kv_tables(spark, store).count() == first
 
 
@@ -153,7 +153,7 @@ def test_loading_new_items_again_adds_nothing(spark, tmp_path):
     """Not even when the same lines come in another order, which must not change the daily means."""
     store = new_work_dir(spark, "new_items")
     puts = read_table(spark, data_dir("sf0.001"), "kv_puts")
-    kv.kv_put_tables(puts.select("table_name", "id", "body"), store)
+    kv.kv_put(puts.select("table_name", "id", "body"), store)
     assert jobs.load_new_items(spark, data_dir("sf0.001"), store).count() > 0
     lines = read_table(spark, data_dir("sf0.001"), "landed_lines")
     lines.repartition(7, "line").write.parquet(str(tmp_path / "landed_lines.parquet"))
@@ -163,15 +163,15 @@ def test_loading_new_items_again_adds_nothing(spark, tmp_path):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_purge_leaves_what_a_fresh_load_gives(spark, folder):
     lines = read_table(spark, data_dir(folder), "landed_lines")
-    work = new_work_dir(spark, "purge")
+    store = new_work_dir(spark, "purge")
     latest, older = jobs.version_items(lines)
-    kv.append_items(latest.union(older).distinct(), f"{work}/tables")
+    kv.kv_put(latest.union(older), store)
 
     def canon(items):
         return _canon((r.table_name, r.id, r.body) for r in items.collect())
 
-    held, fresh = canon(kv.read_kv_tables(spark, f"{work}/tables")), _canon(brute_force_load(folder))
-    purged = canon(jobs.purge_tables(lines, f"{work}/tables", f"{work}/purged"))
+    held, fresh = canon(kv.read_kv_tables(spark, store)), _canon(brute_force_load(folder))
+    purged = canon(jobs.purge_tables(latest, older, store))
     assert purged and purged == held - fresh == canon(jobs.purge_stale_items(spark, data_dir(folder)))
-    assert canon(kv.read_kv_tables(spark, f"{work}/purged")) == fresh
-    assert jobs.purge_tables(lines, f"{work}/purged", f"{work}/again").count() == 0
+    assert canon(kv.read_kv_tables(spark, store)) == fresh
+    assert jobs.purge_tables(latest, older, store).count() == 0

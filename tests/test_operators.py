@@ -186,14 +186,15 @@ def test_canonical_json_ignores_order_spacing_and_number_notation(spark):
 
 
 def test_kv_put_twice_equals_once(spark):
-    path = new_work_dir(spark, "kv") + "/t"
-    items = spark.createDataFrame([("1", "x"), ("1", "x"), ("1", "y"), (None, "z")], "id string, body string")
-    kv.kv_put(items, path)
-    kv.kv_put(items, path)
-    got = sorted((tuple(r) for r in spark.read.parquet(path).collect()), key=str)
-    assert got == sorted([("1", "x"), ("1", "y"), (None, "z")], key=str)
-    kv.replace_table(spark, path)
-    assert spark.read.parquet(path).count() == 0
+    store = new_work_dir(spark, "kv")
+    items = spark.createDataFrame([("t", "1", "x"), ("t", "1", "x"), ("t", "1", "y"), ("t", None, "z"), (None, "1", None)],
+                                  "table_name string, id string, body string")
+    kv.kv_put(items, store)
+    kv.kv_put(items, store)
+    got = sorted((tuple(r) for r in kv.read_kv_tables(spark, store).collect()), key=str)
+    assert got == sorted({tuple(r) for r in items.collect()}, key=str)
+    kv.reset_tables(spark, store)
+    assert kv.read_kv_tables(spark, store).count() == 0
 
 
 def test_row_index_is_dense_per_group(spark):
