@@ -37,6 +37,22 @@ def test_exact_duplicates_match_grouping_by_text(spark):
     assert by_id(exact_duplicates(documents(spark, texts))) == expected_copies(texts)
 
 
+def test_rows_of_a_very_common_text_are_split_over_tasks(spark):
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    texts = ["the same text"] * 6000 + [prose(k, 5) for k in range(2000)]
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        found = exact_duplicates(documents(spark, texts))
+        assert by_id(found) == expected_copies(texts)
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in small:
+            spark.conf.unset(name)
+
+
 def test_clashing_chunk_names_are_replaced(spark):
     # One-byte names clash at once; the second attempt uses real ones.
     def weak(chunk, attempt):
