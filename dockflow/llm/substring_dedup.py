@@ -185,11 +185,13 @@ def segment_bytes(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 def repeated_ranges(texts: DataFrame) -> DataFrame:
     """``(doc_id, mark, ranges)``: for each text with repeated windows, flat lists of their begins and ends."""
     segments = stored(all_segments(texts), "segments")
-    shared = segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    # What is counted by anchor is stored before it is joined by anchor; only then can adaptive execution
+    # split the rows of a very common anchor.
+    shared = stored(segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "shared-anchors")
     alive = stored(segments.join(shared, "anchor"), "shared-segments")
     place = F.min(F.struct("doc_id", "mark", "at", "windows"))
     kinds = stored(alive.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), place.alias("one")), "segment-kinds")
-    mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    mixed = stored(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), "mixed-anchors")
     wanted = kinds.join(mixed, "anchor").select("anchor", "content", "one.*", (F.col("kinds") > CROWD).alias("crowded"))
     cut = stored(segment_bytes(texts, wanted), "segment-bytes")
     found = shard_repeats(cut.where("NOT crowded")).union(crowd_repeats(cut.where("crowded")))
