@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockflow.llm.storage import whole_texts
 
 PIECE = 256          # codes that are parsed in one go; the pieces of a text are parsed side by side
 TOGETHER = 1 << 21   # bytes of text that are parsed together
@@ -160,11 +161,12 @@ def phrase_rates(texts: list[bytes | None], model: Automata) -> np.ndarray:
 
 
 def labelled_texts(docs: DataFrame, lang: str, text: str, doc_id: str, documents: int, chars: int) -> dict[str, bytes]:
-    """For each language, a bounded sample: up to ``chars`` characters of about ``documents`` documents.
+    """For each language, a bounded sample: about ``documents`` whole texts of at most ``chars`` characters.
 
-    Documents are picked by a hash of their id, at a rate that follows the language's count.
+    Documents are picked by a hash of their id, at a rate that follows the language's count. A
+    language whose texts are all longer gives its shortest ones.
     """
-    known = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0))
+    known = whole_texts(docs.where(F.col(lang).isNotNull() & (F.length(text) > 0)), lang, text, chars)
     counts = {r[0]: r["count"] for r in known.groupBy(lang).count().collect()}
     if not counts:
         return {}
@@ -172,8 +174,7 @@ def labelled_texts(docs: DataFrame, lang: str, text: str, doc_id: str, documents
     rate = F.coalesce(*[F.when(F.col(lang) == k, F.lit(documents / n)) for k, n in counts.items()])
     # A language with few documents gives all of them.
     few = F.col(lang).isin([k for k, n in counts.items() if n <= documents])
-    picked = known.where(few | (draw < rate)).select(F.col(lang).alias("lang"), draw.alias("draw"),
-                                                     F.substring(text, 1, chars).alias("text"))
+    picked = known.where(few | (draw < rate)).select(F.col(lang).alias("lang"), draw.alias("draw"), F.col(text).alias("text"))
     texts: dict[str, list[str]] = {}
     for r in picked.orderBy("draw", "text").limit(2 * documents * len(counts)).collect():
         texts.setdefault(r["lang"], []).append(r["text"])
@@ -221,7 +222,7 @@ def _judged(texts: list[bytes | None], model: Automata | None) -> pa.StructArray
 
 
 def learn_languages(docs: DataFrame, lang: str = "lang", text: str = "text", doc_id: str = "doc_id",
-                    documents: int = 40, chars: int = 750) -> Automata | None:
+                    documents: int = 30, chars: int = 2000) -> Automata | None:
     """Automata from a bounded sample of labelled documents; None when there are none."""
     texts = labelled_texts(docs, lang, text, doc_id, documents, chars)
     return learn_automata(texts) if texts else None

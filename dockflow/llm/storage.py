@@ -40,3 +40,14 @@ def free_names(docs: DataFrame, *names: str) -> list[str]:
             name += "_"
         free.append(name)
     return free
+
+
+def whole_texts(rows: DataFrame, label: str, text: str, chars: int) -> DataFrame:
+    """The rows to learn a label from: texts of at most ``chars`` characters, so that a sample is bounded without cutting any.
+
+    A label whose texts are all longer keeps its shortest ones. Labels are few and not null.
+    """
+    length = F.coalesce(F.length(text), F.lit(0))
+    shortest = {r[0]: r[1] for r in rows.groupBy(label).agg(F.min(length)).collect()}
+    longer = [F.when(F.col(label) == k, F.lit(n)) for k, n in shortest.items() if n > chars]
+    return rows.where(length <= F.coalesce(*longer, F.lit(chars)))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.llm.storage import schema_with
+from dockflow.llm.storage import schema_with, whole_texts
 
 ENDS = b".!?\n"
 # Letters lower-cased, ends of sentences as line feeds, other ASCII characters but digits as spaces.
@@ -104,16 +104,17 @@ def score_text(text: bytes | None, scorer: SentenceScorer) -> tuple[float, int,
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, documents: int = 4000, chars: int = 10_000,
                    doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> SentenceScorer:
-    """A scorer from a bounded sample: up to ``chars`` characters of about ``documents`` labelled documents.
+    """A scorer from a bounded sample: about ``documents`` labelled documents of at most ``chars`` characters, whole.
 
-    Documents are picked by a hash of their id. Rows without a label are left out; without any
-    labelled document every text scores near 0.
+    Documents are picked by a hash of their id; if all those of a label are longer, its shortest ones
+    serve. Rows without a label are left out; without any labelled document every text scores near 0.
     """
     known = labels.where(F.col(toxic).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.col(toxic).alias("toxic"))
     total = known.count()
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < (1 << 30) * min(1.0, documents / max(total, 1))
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.substring(text, 1, chars).cast("binary").alias("text"))
-    rows = texts.where(draw).join(known.where(draw), "doc_id").orderBy("doc_id").limit(2 * documents).collect()
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    drawn = whole_texts(texts.where(draw).join(known.where(draw), "doc_id"), "toxic", "text", chars)
+    rows = drawn.withColumn("text", F.col("text").cast("binary")).orderBy("doc_id").limit(2 * documents).collect()
     if not rows:
         return SentenceScorer(-10.0, {})
     return learn_scorer([bytes(r["text"] or b"") for r in rows], [int(r["toxic"]) for r in rows])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dockflow.llm import queries
 from dockflow.llm.language import identify_languages, learn_languages
+from dockflow.llm.storage import whole_texts
 from dockflow.llm.token_counts import PATTERN, _counter, build_tree, count_tokens, edit_tree, read_ranks, recount_edited
 from dockflow.llm.toxicity import learn_scorer, score_toxicity
 from tests.llm.rows import documents, odd_texts
@@ -92,3 +93,12 @@ def test_token_counts_of_tables(spark):
         new = "New " + t[2:3] + "7" + t[3:] if t and len(t) > 3 else t
         assert got[k] == (new, len(encode(new or "")))
     assert count_tokens(counted.where("false")).collect() == []
+
+
+def test_samples_hold_whole_texts_only(spark):
+    rows = documents(spark, ["ab", "a" * 50, None, "b" * 30, "b" * 20, "b" * 20], langs=["x", "x", "x", "y", "y", "y"])
+    assert sorted(r["doc_id"] for r in whole_texts(rows, "lang", "text", 10).collect()) == [0, 2, 4, 5]
+    assert whole_texts(rows.where("false"), "lang", "text", 10).collect() == []
+    # A language with long texts only is learned too.
+    long = documents(spark, ["the cat sat on the mat and the dog " * 90, "der hund und die katze sind nicht hier"], langs=["en", "de"])
+    assert [r["lang_pred"] for r in identify_languages(long, learn_languages(long)).orderBy("doc_id").collect()] == ["en", "de"]
