@@ -67,18 +67,26 @@ class BenchmarkIndex:
         self.shingle, self.threshold, self.radius = shingle, threshold, radius
         words = [split_words(t) for t in texts]
         self.shingles = [Counter(word_shingles(w, shingle)) for w in words]
-        self.known = {s for c in self.shingles for s in c}
+        # For each shingle the lengths of the items that hold it.
+        self.known: dict[bytes, tuple[int, ...]] = {}
+        for w, c in zip(words, self.shingles):
+            own = (len(w),)
+            for s in c:
+                lengths = self.known.get(s, ())
+                if len(w) not in lengths:
+                    self.known[s] = lengths + own if lengths else own
         self.vocabulary = {w for s in self.known for w in s.split()}
-        self.prints = np.zeros(len(texts), np.uint64)
+        self.prints = [0] * len(texts)
         self.by_length: dict[int, list[dict[int, list[int]]]] = {}
         self.flips = [sum(1 << b for b in c) for t in range(radius // BLOCKS + 1) for c in combinations(range(8), t)]
         for k, w in enumerate(words):
             if not w:
                 continue
             bits = shingle_bits(word_shingles(w, shingle))
-            self.prints[k] = np.packbits(2 * bits.sum(axis=0) > len(bits), bitorder="little").view("<u8")[0]
+            fingerprint = np.packbits(2 * bits.sum(axis=0) > len(bits), bitorder="little")
+            self.prints[k] = int(fingerprint.view("<u8")[0])
             blocks = self.by_length.setdefault(len(w), [defaultdict(list) for _ in range(BLOCKS)])
-            for block, value in zip(blocks, self.prints[k:k + 1].view(np.uint8)):
+            for block, value in zip(blocks, fingerprint):
                 block[int(value)].append(k)
 
     @classmethod
@@ -88,11 +96,13 @@ class BenchmarkIndex:
         vars(index).update(parts)
         return index
 
-    def near(self, length: int, fingerprint: np.uint64) -> set[int]:
+    def near(self, length: int, fingerprint: int) -> list[int]:
         """Items of this length whose fingerprint is within the radius."""
-        values = np.array([fingerprint], "<u8").view(np.uint8)
-        found = {k for block, v in zip(self.by_length[length], values) for flip in self.flips for k in block.get(int(v) ^ flip, ())}
-        return {k for k in found if int(self.prints[k] ^ fingerprint).bit_count() <= self.radius}
+        found: set[int] = set()
+        for block, v in zip(self.by_length[length], fingerprint.to_bytes(BITS // 8, "little")):
+            for flip in self.flips:
+                found.update(block.get(v ^ flip, ()))
+        return [k for k in found if (self.prints[k] ^ fingerprint).bit_count() <= self.radius]
 
     def leaks(self, text: str | None) -> list[Leak]:
         """For each item that the text holds, its most similar window (the first of equal ones)."""
@@ -108,16 +118,20 @@ class BenchmarkIndex:
         if count < 1 or known_words.sum() < size:
             return
         runs = np.concatenate([[0], np.cumsum(known_words)])
-        hit = np.zeros(count, np.int64)
-        for k in np.flatnonzero(runs[size:] - runs[:-size] == size):
-            hit[k] = b" ".join(words[k:k + size]) in self.known
-        hits = np.concatenate([[0], np.cumsum(hit)])
-        for length in self.by_length:
+        places: dict[int, list[int]] = defaultdict(list)
+        for k in np.flatnonzero(runs[size:] - runs[:-size] == size).tolist():
+            for length in self.known.get(b" ".join(words[k:k + size]), ()):
+                places[length].append(k)
+        for length, at in places.items():
             wide = length - size + 1          # shingles in a window
-            if min(length, self.shingle) != size or wide > count:
+            # Similar windows share most shingles with an item of their length; the others need no fingerprint.
+            need = math.ceil(self.threshold * wide - 1e-9)
+            if wide > count or len(at) < need:
                 continue
-            # Similar windows share most shingles with the item; the others need no fingerprint.
-            starts = np.flatnonzero(hits[wide:] - hits[:-wide] >= math.ceil(self.threshold * wide - 1e-9))
+            hits = np.zeros(count + 1, np.int64)
+            hits[np.array(at) + 1] = 1
+            hits = np.cumsum(hits)
+            starts = np.flatnonzero(hits[wide:] - hits[:-wide] >= need)
             for group in np.split(starts, np.flatnonzero(np.diff(starts) > wide) + 1) if len(starts) else ():
                 first, last = int(group[0]), int(group[-1]) + wide
                 for at in range(first, last - wide + 1, 4096):
@@ -131,11 +145,11 @@ class BenchmarkIndex:
         sums = np.concatenate([np.zeros((1, BITS), np.int32), np.cumsum(shingle_bits(shingles), axis=0, dtype=np.int32)])
         own = starts - first
         prints = np.packbits(2 * (sums[own + wide] - sums[own]) > wide, axis=1, bitorder="little").view("<u8").ravel()
-        for k, fingerprint in zip(own, prints):
+        for k, fingerprint in zip(own.tolist(), prints.tolist()):
             for item in self.near(length, fingerprint):
                 alike = similarity(self.shingles[item], Counter(shingles[k:k + wide]))
                 if alike >= self.threshold and (item not in best or alike > best[item].similarity):
-                    best[item] = Leak(item, alike, first + int(k))
+                    best[item] = Leak(item, alike, first + k)
 
 
 def item_blocks(items: DataFrame, item_id: str, text: str) -> Iterator[list]:

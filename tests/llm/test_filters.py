@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -140,3 +141,30 @@ def test_leaks_are_found_and_clean_documents_left(spark):
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == set(range(len(texts))) - set(want)
     assert find_leaks(docs, bench.where("false")).collect() == [] == find_leaks(docs.where("false"), bench).collect()
+
+
+def test_leaks_match_a_comparison_of_all_windows(spark):
+    # Made-up prose: each document holds two items, with some words changed.
+    r = random.Random(5)
+    def words(n):
+        return [r.choice("abcdefghijklmnop") * r.randrange(1, 6) for _ in range(n)]
+    items = [words(r.choice([12, 30, 31, 60])) for _ in range(24)]
+    texts = []
+    for k in range(60):
+        parts = [words(r.randrange(20))]
+        for item in (items[k % 24], items[(7 * k + 3) % 24]):
+            parts += [[w if r.random() > 0.02 else "new" for w in item], words(r.randrange(20))]
+        texts.append([w for p in parts for w in p])
+    shingles = [Counter(zip(*[item[k:] for k in range(5)])) for item in items]
+    expected = set()
+    for d, t in enumerate(texts):
+        runs = list(zip(*[t[k:] for k in range(5)]))
+        for i, item in enumerate(items):
+            wide = len(item) - 4
+            shared = max((sum((Counter(runs[k:k + wide]) & shingles[i]).values()) for k in range(len(runs) - wide + 1)), default=0)
+            if shared / (2 * wide - shared) >= 0.8:
+                expected.add((d, i))
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = {(x["doc_id"], x["item_id"]) for x in find_leaks(documents(spark, [" ".join(t) for t in texts]), bench).collect()}
+    assert len(expected) > 60
+    assert got <= expected and len(got) >= 0.98 * len(expected)
