@@ -67,17 +67,18 @@ def stream_station_counts(spark: SparkSession, root: str, work: str | None = Non
     """Departure and return counts per station and month, kept current as trips stream in."""
     work = work or new_work_dir(spark, "stream_station_counts")
     updates = sj.station_count_updates(stream_table(spark, root, "trip_records"))
-    sj.run_until_caught_up(sj.batch_sink(updates, f"{work}/checkpoint", sj.write_changes(f"{work}/changes"), "update"))
-    return sj.latest_by_key(spark.read.parquet(f"{work}/changes"), ["month", "name"])
+    write = sj.upsert_batches(f"{work}/counts", sj.COUNT_SCHEMA, ["month", "name"], ["month"])
+    sj.run_until_caught_up(sj.batch_sink(updates, f"{work}/checkpoint", write, "update"))
+    return sj.read_upserts(spark, f"{work}/counts", sj.COUNT_SCHEMA, ["month"])
 
 
 def stream_daily_averages(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Rows and mean measures per calendar day, kept current as trips stream in, late rows included."""
     work = work or new_work_dir(spark, "stream_daily_averages")
     updates = sj.daily_average_updates(stream_table(spark, root, "trip_records"))
-    sj.run_until_caught_up(sj.batch_sink(updates, f"{work}/checkpoint", sj.write_changes(f"{work}/changes"), "update"))
-    out = sj.latest_by_key(spark.read.parquet(f"{work}/changes"), ["year", "month", "day"])
-    return out.select("year", "month", "day", "trips", "distance_m", "duration_sec", "air_temp_c")
+    write = sj.upsert_batches(f"{work}/averages", sj.AVERAGE_SCHEMA, ["year", "month", "day"], ["year", "month"])
+    sj.run_until_caught_up(sj.batch_sink(updates, f"{work}/checkpoint", write, "update"))
+    return sj.read_upserts(spark, f"{work}/averages", sj.AVERAGE_SCHEMA, ["year", "month"])
 
 
 def stream_kv_merge(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

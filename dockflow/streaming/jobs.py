@@ -34,6 +34,8 @@ ROUTED_SCHEMA = ("notification_id BIGINT, status INT, record_no INT, object_key
 MERGED_SCHEMA = "table_name STRING, id STRING, body STRING, first_put_at TIMESTAMP_NTZ"
 ITEM_SCHEMA = "table_name STRING, id STRING, body STRING"
 REDELIVERY_SCHEMA = "message_id STRING, key STRING, redeliver BOOLEAN"
+COUNT_SCHEMA = "month INT, name STRING, departure_count BIGINT, return_count BIGINT"
+AVERAGE_SCHEMA = "year INT, month INT, day INT, trips BIGINT, distance_m DOUBLE, duration_sec DOUBLE, air_temp_c DOUBLE"
 VERSION_SCHEMA = "object_key STRING, landed_at TIMESTAMP_NTZ"
 LINE_SCHEMA = f"{VERSION_SCHEMA}, line_no INT, line STRING"
 
@@ -205,21 +207,33 @@ def daily_average_updates(trips: DataFrame) -> DataFrame:
     return flows.daily_averages(d, by=["year", "month"], with_trips=True)
 
 
-def write_changes(changes_root: str) -> Callable[[DataFrame, int], None]:
-    """A batch writer that stores each batch's updated rows under ``batch_id``.
+def upsert_batches(table: str, schema: str, keys: list[str], parts: list[str]) -> Callable[[DataFrame, int], None]:
+    """A batch writer that keeps the newest row of each key, and writes anew only the ``parts`` that a batch touches.
 
-    A replayed batch overwrites its own folder, so the change log stays exactly-once.
+    Parts are key columns of few values, such as months. Each part has two folders, taken in turn: a batch
+    reads what the one before left and overwrites the other. So the table does not grow with the
+    stream, and a replayed batch finds the state before it again.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, changes_root, batch_id)
+        new = batch.checkpoint()   # used several times, while the stream's state should be read once
+        before = _newest_parts(read_batches(batch.sparkSession, table, f"{schema}, turn INT").where(F.col("batch_id") < batch_id), parts)
+        old = before.join(F.broadcast(new.select(*parts).distinct()), parts, "left_semi")
+        turns = old.groupBy(*parts).agg(F.first("turn").alias("turn"))
+        after = old.select(*new.columns).join(new, keys, "left_anti").union(new).join(F.broadcast(turns), parts, "left")
+        after = after.withColumn("turn", 1 - F.coalesce("turn", F.lit(1))).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        (after.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*parts, "turn").parquet(table))
     return write
 
 
-def latest_by_key(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """The newest version of each key in a change log (the row of the greatest ``batch_id``)."""
-    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    latest = F.max_by(F.struct(*values), "batch_id")
-    return changes.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[f"_v.{c}" for c in values])
+def read_upserts(spark: SparkSession, table: str, schema: str, parts: list[str]) -> DataFrame:
+    """The rows that :func:`upsert_batches` keeps, one per key; no rows before the first batch."""
+    return _newest_parts(read_batches(spark, table, f"{schema}, turn INT"), parts).select([c.split()[0] for c in schema.split(", ")])
+
+
+def _newest_parts(rows: DataFrame, parts: list[str]) -> DataFrame:
+    newest = rows.groupBy(*parts).agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(F.broadcast(newest), [*parts, "batch_id"], "left_semi")
 
 
 def kv_merge_batches(folder: str) -> Callable[[DataFrame, int], None]:

@@ -14,6 +14,7 @@ from dockflow.plans import streams as jobs
 from dockflow.plans.files import HANDLE_NOTIFICATIONS_SQL
 from dockflow.plans.loads import KV_MERGE_PUTS_SQL
 from dockflow.session import new_work_dir
+from dockflow.streaming.jobs import read_upserts, upsert_batches
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -101,3 +102,19 @@ def test_late_rows_count_like_any_other(spark, duck, tmp_path, job, table, sql):
         _write_part(src, table, folder, part, n * part // 3, n * (part + 1) // 3, None)
         out = job(spark, str(tmp_path), work)
     assert_same(out, duck("odd"), sql)
+
+
+def test_updated_table_keeps_newest_rows_in_two_folders_a_part(spark):
+    table, schema = f"{new_work_dir(spark, 'upserts')}/table", "month INT, name STRING, n BIGINT"
+    write = upsert_batches(table, schema, ["month", "name"], ["month"])
+    batches = [[(1, "a", 1), (2, "a", 1)], [(1, "a", 2), (1, "b", 1)], [], [(1, "b", 5)], [(1, "a", 7), (3, "c", 1)]]
+    state = {}
+    for k, rows in enumerate(batches):
+        for _ in range(2):   # the second time is a replay
+            write(spark.createDataFrame(rows, schema), k)
+        state |= {r[:2]: r[2] for r in rows}
+        got = read_upserts(spark, table, schema, ["month"]).collect()
+        assert sorted(map(tuple, got)) == sorted((*k, n) for k, n in state.items())
+    stored = spark.read.parquet(table)
+    assert stored.where("month = 1").select("turn").distinct().count() == 2
+    assert stored.where("month = 2").count() == 1   # no later batch touched it
