@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.functions import clean
+from dockflow.functions import clean, day_of_month
 
 
 def departure_counts(df: DataFrame, origin: str = "departure_name", by: Sequence[str] = ()) -> DataFrame:
@@ -63,5 +63,5 @@ def daily_averages(df: DataFrame, ts_col: str = "departure_at",
     if with_trips:
         aggs = [F.count(F.lit(1)).alias("trips"), *aggs]
     return (df.where(F.col(ts_col).isNotNull())
-            .withColumn("day", F.dayofmonth(ts_col))
+            .withColumn("day", day_of_month(ts_col))
             .groupBy(*by, "day").agg(*aggs))

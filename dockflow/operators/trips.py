@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.functions import clean, month_name, parse_timestamp
+from dockflow.functions import clean, day_of_month, month_name, month_of_year, parse_timestamp
 from dockflow.session import broadcast_if_small
 
 MEASURES = ("distance_m", "duration_sec", "air_temp_c")
@@ -28,13 +28,13 @@ def dated_rows(df: DataFrame, text_col: str = "departure") -> DataFrame:
     return (df.withColumn("departure_at", ts)
             .where(F.col("departure_at").isNotNull())
             .withColumn("year", F.year("departure_at"))
-            .withColumn("month", F.month("departure_at"))
-            .withColumn("day", F.dayofmonth("departure_at")))
+            .withColumn("month", month_of_year("departure_at"))
+            .withColumn("day", day_of_month("departure_at")))
 
 
 def month_filter(df: DataFrame, ts_col: str, month: int) -> DataFrame:
     """Rows whose timestamp falls in month of year ``month`` (1..12), any year."""
-    return df.where(F.month(ts_col) == month)
+    return df.where(month_of_year(ts_col) == month)
 
 
 def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
@@ -60,9 +60,9 @@ def parse_trip_records(trips: DataFrame) -> DataFrame:
     return t.select(
         "id",
         ts.alias("departure_at"),
-        F.month(ts).alias("month"),
+        month_of_year(ts).alias("month"),
         month_name(ts).alias("month_name"),
-        F.dayofmonth(ts).alias("day"),
+        day_of_month(ts).alias("day"),
         "departure_name",
         "return_name",
         *[clean(m).alias(m) for m in MEASURES],

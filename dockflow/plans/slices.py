@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.functions import JSON_OPTIONS, MONTH_NAMES, clean, month_name, month_name_of_number, parse_timestamp
+from dockflow.functions import (
+    JSON_OPTIONS, MONTH_NAMES, clean, month_key, month_name, month_name_of_number, month_of_year, parse_timestamp,
+)
 from dockflow.functions.items import pack_text_body
 from dockflow.operators import flows
 from dockflow.operators import trips as tr
@@ -82,11 +84,11 @@ def land_months(trips: DataFrame, landing: str) -> None:
     without a station that trips both leave and reach gets a count file with no rows.
     """
     dated = tr.with_departure_at(trips).where(F.col("departure_at").isNotNull())
-    dated = dated.withColumn("month", F.month("departure_at"))
+    dated = dated.withColumn("month", month_of_year("departure_at"))
     counts = flows.station_flow(dated.select("month", "departure_name", "return_name"), by=["month"])
     counts = row_index(counts, ["name"], by=["month"], name="id")
     count_files = counts.select(
-        F.concat(month_name_of_number("month"), F.lit("_count.csv")).alias("object_key"),
+        month_key(month_name_of_number("month"), "count").alias("object_key"),
         F.col("id").alias(""), "name", "departure_count", "return_count").checkpoint()
     fs.land_dataset(count_files, "object_key", landing)
     with_counts = {r["object_key"] for r in count_files.select("object_key").distinct().collect()}
