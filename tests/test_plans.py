@@ -71,3 +71,13 @@ def test_late_rows_windows_are_partitioned_by_block(spark):
     plan = _plan(trips.late_trip_rows(spark, data_dir("sf0.001")))
     windows = re.findall(r"Window \[.*?\], \[(.*?)\]", plan)
     assert any("block" in w for w in windows)
+
+
+def _grouped_by(plan: str) -> list[str]:
+    """What each aggregate of the plan groups by and computes, without column numbers."""
+    return [re.sub(r"#\d+L?", "", a) for a in re.findall(r"Aggregate\((keys=\[.*)", plan)]
+
+
+def test_substring_pairs_are_never_gathered_again(spark):
+    groups = _grouped_by(_plan(files.pair_files_substring(spark, data_dir("sf0.001"))))
+    assert groups and not any("data_event_id" in g and "count_key" in g for g in groups)
