@@ -17,9 +17,11 @@ TRIP_MEASURES = {"distance_m": ["distance (m)"], "duration_sec": ["duration (sec
                  "air_temp_c": ["Air temperature (degC)", "air_temp"]}
 
 
-def ingest_trip_files(spark: SparkSession, landing: str) -> DataFrame:
+def ingest_trip_files(spark: SparkSession, landing: str | DataFrame) -> DataFrame:
     """Every record of the landing area's trip files, written to a trip table or a reject table.
 
+    ``landing`` is a folder of files or their lines, see :func:`scan_layouts`.
+
     Readable records become trips with numeric measures. The others keep their text and file in
     the reject table, so that they can be mended and landed again. Returns both tables' rows.
     """

@@ -48,6 +48,14 @@ def test_layouts_join_by_name_and_broken_records_are_set_apart(spark, tmp_path):
     assert scan_layouts(spark, landing, {"id": ["id"]}, "no such column").collect() == []
 
 
+def test_many_layouts_are_read_in_one_pass(spark, tmp_path):
+    landing = land(tmp_path, {f"f{k}.csv": f'{"x," * k}departure\n{"1," * k}"d{k}\n, ""5"" "\n\n{"2," * k}5" wide\n{"3," * k}"open' for k in range(6)})
+    rows = scan_layouts(spark, landing, {"departure": ["departure"]}, "departure")
+    assert rows._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    want = {(f"f{k}.csv", True, f'd{k}\n, "5" ', None) for k in range(6)} | {(f"f{k}.csv", True, '5" wide', None) for k in range(6)}
+    assert {tuple(r) for r in rows.collect()} == want | {(f"f{k}.csv", False, None, f'{"3," * k}"open') for k in range(6)}
+
+
 def test_month_files_keep_line_breaks_and_report_empty_count_files(spark, tmp_path):
     rows = [(k, f"2020-05-0{k} 08:00:00", None, 1, "Main\nSquare", 2, "Main\nSquare" if k == 1 else "B", 1.0, 1.0, 1.0, 1.0) for k in (1, 2)]
     rows.append((3, "2020-07-01 08:00:00", None, 1, "one way", 2, "B", 1.0, 1.0, 1.0, 1.0))
