@@ -82,12 +82,13 @@ def round_trip_share_by_month(trips: DataFrame) -> DataFrame:
 def station_activity_span(trips: DataFrame) -> DataFrame:
     """First and last departure, active days and trips per departure station id."""
     t = dated_rows(trips.select("id", "departure", "departure_id")).where(F.col("departure_id").isNotNull())
-    # Fold repeats and same-day rows first, so the per-station step sees one row per (id, date).
-    per_day = (t.groupBy("departure_id", F.to_date("departure_at").alias("d"), "id")
-               .agg(F.min("departure_at").alias("lo"), F.max("departure_at").alias("hi")))
-    return (per_day.groupBy("departure_id")
-            .agg(F.min("lo").alias("first_departure"), F.max("hi").alias("last_departure"),
-                 F.count_distinct("d").alias("active_days"), F.count_distinct("id").alias("trips")))
+    # Times fold into one row per station and day at once, so only bare ids are kept apart to count trips.
+    days = t.groupBy("departure_id", F.to_date("departure_at").alias("d")).agg(
+        F.min("departure_at").alias("lo"), F.max("departure_at").alias("hi"))
+    spans = days.groupBy("departure_id").agg(
+        F.min("lo").alias("first_departure"), F.max("hi").alias("last_departure"), F.count(F.lit(1)).alias("active_days"))
+    counts = t.select("departure_id", "id").distinct().groupBy("departure_id").agg(F.count("id").alias("trips"))
+    return spans.join(counts, "departure_id").select("departure_id", "first_departure", "last_departure", "active_days", "trips")
 
 
 def late_trip_rows(trips: DataFrame, min_lag_sec: int = 86400, block_size: int = 1 << 20) -> DataFrame:

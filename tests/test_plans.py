@@ -81,3 +81,9 @@ def _grouped_by(plan: str) -> list[str]:
 def test_substring_pairs_are_never_gathered_again(spark):
     groups = _grouped_by(_plan(files.pair_files_substring(spark, data_dir("sf0.001"))))
     assert groups and not any("data_event_id" in g and "count_key" in g for g in groups)
+
+
+def test_stations_trips_are_counted_by_bare_ids(spark):
+    groups = _grouped_by(_plan(trips.station_activity_span(spark, data_dir("sf0.001"))))
+    by_id = [g for g in groups if re.match(r"keys=\[[^]]*\bid\b", g)]
+    assert by_id and all("functions=[]" in g and "departure_at" not in g for g in by_id)
