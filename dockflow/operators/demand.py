@@ -19,12 +19,12 @@ def bikes_in_use(trips: DataFrame) -> DataFrame:
     A trip counts from its departure up to, but not at, its return. Departures add a bike and returns
     take one away, so a day needs only its own changes and the number of bikes out at midnight.
     """
-    t = dated_rows(distinct_trips(trips.select("id", "departure", "return_time")))
-    t = t.withColumn("return_at", parse_timestamp("return_time")).where("return_at > departure_at")
-    ends = F.explode(F.array(F.struct(F.col("departure_at").alias("at"), F.lit(1).alias("change")),
-                             F.struct(F.col("return_at").alias("at"), F.lit(-1).alias("change"))))
-    changes = (t.select(ends.alias("e")).groupBy("e.at").agg(F.sum("e.change").alias("change"))
-               .withColumn("day", F.to_date("at")))
+    # Parsed times take less room than their texts while copies are found.
+    t = distinct_trips(trips.select("id", parse_timestamp("departure").alias("departure_at"), parse_timestamp("return_time").alias("return_at"))
+                       .where("return_at > departure_at"))
+    ends = F.explode(F.array(F.struct(F.col("departure_at").alias("at"), F.lit(1).cast("bigint").alias("change")),
+                             F.struct(F.col("return_at").alias("at"), F.lit(-1).cast("bigint").alias("change"))))
+    changes = t.select(ends.alias("e")).select("e.at", "e.change", F.to_date("e.at").alias("day"))
     left = DAY - (wall_micros("at") - wall_micros(F.col("day").cast("timestamp_ntz")))
     days = changes.groupBy("day").agg(F.sum("change").alias("change"), F.sum(F.col("change") * left).alias("micros"))
     # One row a day from here on: the bikes out at each midnight, also on days without a change.
@@ -36,8 +36,9 @@ def bikes_in_use(trips: DataFrame) -> DataFrame:
                      F.col("out").alias("carried"), F.lit(0).cast("bigint").alias("micros")))
     days = days.select("day", "carried", "micros").union(quiet)
     midnight = days.select(F.col("day").cast("timestamp_ntz").alias("at"), F.col("carried").alias("change"), "day")
-    moments = midnight.union(changes.select("at", "change", "day")).groupBy("day", "at").agg(F.sum("change").alias("change"))
-    bikes = F.sum("change").over(Window.partitionBy("day").orderBy("at"))
+    moments = midnight.union(changes.select("at", "change", "day"))
+    # All changes of one moment count together.
+    bikes = F.sum("change").over(Window.partitionBy("day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow))
     peaks = (moments.withColumn("bikes", bikes).groupBy("day")
              .agg(F.max("bikes").alias("peak_bikes"), F.min_by("at", F.struct(-F.col("bikes"), "at")).alias("peak_at")))
     hours = (F.col("carried") * DAY + F.col("micros")) / 3.6e9

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from dockflow.plans import files, loads, network, slices, trips
+from dockflow.plans import files, fleet, loads, network, slices, trips
 from tests.conftest import data_dir
 
 # Jobs whose result is computed lazily (nothing is written when the plan is built).
@@ -87,3 +87,10 @@ def test_stations_trips_are_counted_by_bare_ids(spark):
     groups = _grouped_by(_plan(trips.station_activity_span(spark, data_dir("sf0.001"))))
     by_id = [g for g in groups if re.match(r"keys=\[[^]]*\bid\b", g)]
     assert by_id and all("functions=[]" in g and "departure_at" not in g for g in by_id)
+
+
+def test_copies_of_trips_in_use_are_found_by_parsed_times(spark):
+    groups = _grouped_by(_plan(fleet.bikes_in_use(spark, data_dir("sf0.001"))))
+    by_id = [g for g in groups if re.match(r"keys=\[[^]]*\bid\b", g)]
+    assert by_id and not any(re.search(r"\b(departure|return_time)\b(?!_)", g.split("]")[0]) for g in by_id)
+    assert not any(re.match(r"keys=\[(day, )?at\b", g) for g in groups)
