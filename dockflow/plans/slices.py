@@ -55,7 +55,7 @@ def compact_month_slices(spark: SparkSession, root: str) -> DataFrame:
     trips = tr.with_departure_at(_trips(spark, root))
     fs.month_split_write(trips.select(*TRIP_COLUMNS, "departure_at"), "departure_at", slices)
     schema = SCHEMAS["trip_records"] + ", departure_at TIMESTAMP_NTZ, month_name STRING"
-    fs.compact_partitions(fs.csv_scan_typed(spark, slices, schema), ["month_name"], compacted)
+    fs.compact_partitions(fs.csv_scan_typed(spark, slices, schema), "month_name", slices, compacted)
     back = fs.csv_scan_typed(spark, compacted, schema)
     return (back.groupBy("month_name")
             .agg(F.count_distinct(F.col("_metadata.file_path")).alias("file_count"),

@@ -7,7 +7,9 @@ spaces in names are kept, and timestamps keep their microseconds.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "maxRecordsPerFile": "1000000",
+    "compression": "gzip",
 }
 # Quoted fields may hold line breaks, so each file is read from its start by one task. Files that
 # this module writes are kept small enough for that.
@@ -97,14 +100,23 @@ def month_scan(spark: SparkSession, root: str, month: str, schema: str | None =
     return reader.csv(root).where(F.col("month_name") == month)
 
 
-def compact_partitions(df: DataFrame, by: Sequence[str], root: str, max_records_per_file: int | None = None) -> None:
-    """Rewrite ``df`` partitioned by ``by`` with one file per partition value.
+def compact_partitions(df: DataFrame, by: str, source: str, root: str, max_records_per_file: int | None = None) -> None:
+    """Rewrite ``df``, read from the folder ``source`` partitioned by ``by``, with one file per partition value.
 
-    Each value's rows meet in one writing task; ``max_records_per_file`` caps file size
-    when a value is too large for one file. ``root`` must not be the folder ``df`` reads.
+    The task that writes a value's file reads that value's files itself, compressed as they are, so no
+    row is shuffled or sorted; values are written side by side. ``max_records_per_file`` caps file size when a
+    value is too large for one file. Values must be plain names, and ``root`` must not be ``source``.
     """
-    writer = df.repartition(*by).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).partitionBy(*by)
-    writer.option("maxRecordsPerFile", max_records_per_file or 0).csv(root)
+    options = CSV_WRITE_OPTIONS | {"maxRecordsPerFile": str(max_records_per_file or 0)}
+    df.limit(0).write.mode("overwrite").options(**options).partitionBy(by).csv(root)
+    files = df.sparkSession.read.format("binaryFile").load(source)
+    values = [r[0] for r in files.select(by).distinct().collect()] if by in files.columns else []
+
+    def rewrite(value: str) -> None:
+        df.where(F.col(by) == value).drop(by).coalesce(1).write.options(**options).csv(f"{root}/{by}={value}")
+
+    with ThreadPool(max(1, len(values))) as pool:
+        pool.map(inheritable_thread_target(df.sparkSession)(rewrite), values)
 
 
 def indexed_csv_write(df: DataFrame, order: Sequence[str], root: str, by: Sequence[str] = ()) -> DataFrame:

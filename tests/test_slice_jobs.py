@@ -2,11 +2,13 @@
 
 import json
 import math
+from pathlib import Path
 
 import pytest
 
 from dockflow.plans import slices as jobs
 from dockflow.plans import trips as trip_jobs
+from dockflow.sources import files as fs
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -77,3 +79,14 @@ def test_pack_trip_items_text(spark):
     lines = rows[0].body.split("\n")
     assert [ln.split()[0] for ln in lines] == jobs.PACK_FIELDS + ["key"]
     assert len({len(ln) for ln in lines}) == 1
+
+
+def test_slices_are_compacted_where_their_files_are_read(spark, tmp_path):
+    source, root = f"{tmp_path}/parts", f"{tmp_path}/whole"
+    rows = spark.range(0, 60, 1, 6).selectExpr("id", "'two\\nlines' AS name", "IF(id % 3 = 0, 'may', 'june') AS month_name")
+    rows.write.options(**fs.CSV_WRITE_OPTIONS).partitionBy("month_name").csv(source)
+    parts = fs.csv_scan_typed(spark, source, "id BIGINT, name STRING, month_name STRING")
+    fs.compact_partitions(parts, "month_name", source, root)
+    assert sorted(f.parent.name for f in Path(root).rglob("*.csv.gz")) == ["month_name=june", "month_name=may"]
+    back = fs.csv_scan_typed(spark, root, "id BIGINT, name STRING, month_name STRING")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
