@@ -77,9 +77,12 @@ def remove_items(items: DataFrame, store: str) -> None:
         bk.publish(missing_items(stored_beside(gone, store), gone, STORE_KEYS), store, replaced=touched)
 
 
-def replace_tables(items: DataFrame, store: str) -> None:
-    """Let ``items`` take the place of all that ``store`` holds; readers see the old tables until all are written."""
-    bk.publish(items, store, replaced={p[:2] for p in bk.live_parts(items.sparkSession, store)})
+def replace_tables(items: DataFrame, store: str, gathered: bool = False) -> None:
+    """Let ``items`` take the place of all that ``store`` holds; readers see the old tables until all are written.
+
+    ``gathered`` items already lie together by source file and are written as they lie.
+    """
+    bk.publish(items, store, replaced={p[:2] for p in bk.live_parts(items.sparkSession, store)}, gathered=gathered)
 
 
 def reset_tables(spark: SparkSession, store: str) -> None:

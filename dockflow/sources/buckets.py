@@ -67,12 +67,18 @@ def read_parts(spark: SparkSession, store: str, parts: Collection[Part], more: s
     return picked.select([f.split()[0] for f in schema.split(", ")])
 
 
-def publish(items: DataFrame, store: str, replaced: Collection[Bucket] = ()) -> None:
-    """Write the items and make them visible, in place of all that the ``replaced`` buckets held."""
+def publish(items: DataFrame, store: str, replaced: Collection[Bucket] = (), gathered: bool = False) -> None:
+    """Write the items and make them visible, in place of all that the ``replaced`` buckets held.
+
+    Items are first brought together by bucket, unless they are ``gathered`` already.
+    """
     spark, run = items.sparkSession, uuid.uuid4().hex
-    # Rebalancing gives few files, and splits a bucket that holds much of the data over several tasks.
-    (items.withColumn("bucket", bucket_of("body")).hint("rebalance", "table_name", "bucket").withColumn("run", F.lit(run))
-     .write.mode("append").partitionBy("table_name", "bucket", "run").parquet(f"{store}/items"))
+    items = items.withColumn("bucket", bucket_of("body"))
+    if not gathered:
+        # Rebalancing gives few files, and splits a bucket that holds much of the data over several tasks.
+        items = items.hint("rebalance", "table_name", "bucket")
+    (items.withColumn("run", F.lit(run)).write.mode("append").option("compression", "zstd")
+     .partitionBy("table_name", "bucket", "run").parquet(f"{store}/items"))
     written = (spark.read.schema("table_name STRING, bucket INT, run STRING").parquet(f"{store}/items")
                .where(F.col("run") == run).select("table_name", "bucket").distinct().collect())
     version = (read_commits(spark, store).agg(F.max("version")).first()[0] or 0) + 1

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from dockflow.plans import files, fleet, loads, network, slices, trips
+from dockflow.plans import exports, files, fleet, loads, network, slices, trips
 from tests.conftest import data_dir
 
 # Jobs whose result is computed lazily (nothing is written when the plan is built).
@@ -94,3 +94,11 @@ def test_copies_of_trips_in_use_are_found_by_parsed_times(spark):
     by_id = [g for g in groups if re.match(r"keys=\[[^]]*\bid\b", g)]
     assert by_id and not any(re.search(r"\b(departure|return_time)\b(?!_)", g.split("]")[0]) for g in by_id)
     assert not any(re.match(r"keys=\[(day, )?at\b", g) for g in groups)
+
+
+def test_exported_trips_are_not_shuffled_as_bodies(spark, tmp_path):
+    slices.land_months(spark.read.parquet(data_dir("sf0.001") + "/trip_records.parquet").limit(300), str(tmp_path))
+    plan = _plan(exports.landing_items(spark, str(tmp_path)))
+    groups = _grouped_by(plan)
+    assert not any(re.match(r"keys=\[[^]]*\bbody\b", g) and "count_month" not in g for g in groups), groups
+    assert "SortMergeJoin" not in plan
