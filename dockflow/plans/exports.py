@@ -56,6 +56,6 @@ def publish_trip_export(spark: SparkSession, root: str, work: str | None = None)
     A second run on the same ``work`` folder lands the same files and leaves the same items.
     """
     work = work or new_work_dir(spark, "publish_trip_export")
-    land_months(read_table(spark, root, "trip_records"), f"{work}/landing")
+    land_months(read_table(spark, root, "trip_records"), f"{work}/landing", compression="gzip")
     kv.replace_tables(landing_items(spark, f"{work}/landing"), f"{work}/tables", gathered=True)
     return kv.read_kv_tables(spark, f"{work}/tables")

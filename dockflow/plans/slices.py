@@ -53,7 +53,7 @@ def compact_month_slices(spark: SparkSession, root: str) -> DataFrame:
     slices = new_work_dir(spark, "month_slices")
     compacted = new_work_dir(spark, "month_slices_compacted")
     trips = tr.with_departure_at(_trips(spark, root))
-    fs.month_split_write(trips.select(*TRIP_COLUMNS, "departure_at"), "departure_at", slices)
+    fs.month_split_write(trips.select(*TRIP_COLUMNS, "departure_at"), "departure_at", slices, compression="gzip")
     schema = SCHEMAS["trip_records"] + ", departure_at TIMESTAMP_NTZ, month_name STRING"
     fs.compact_partitions(fs.csv_scan_typed(spark, slices, schema), "month_name", slices, compacted)
     back = fs.csv_scan_typed(spark, compacted, schema)
@@ -76,7 +76,7 @@ def station_counts_file(spark: SparkSession, root: str, month: int = 5) -> DataF
     return fs.csv_scan_typed(spark, path, COUNT_FILE_SCHEMA)
 
 
-def land_months(trips: DataFrame, landing: str) -> None:
+def land_months(trips: DataFrame, landing: str, compression: str = "none") -> None:
     """Land one data file and one station-count file per month of year, years pooled.
 
     Count files land first, so a loader waiting on a data file always finds its counts.
@@ -100,7 +100,7 @@ def land_months(trips: DataFrame, landing: str) -> None:
     data_files = fs.to_export_headers(
         dated.withColumn("object_key", F.concat(month_name_of_number("month"), F.lit(".csv")))
         .select(*TRIP_COLUMNS, "object_key"))
-    fs.land_dataset(data_files, "object_key", landing)
+    fs.land_dataset(data_files, "object_key", landing, compression)
 
 
 def prepare_months(spark: SparkSession, root: str) -> DataFrame:

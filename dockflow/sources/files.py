@@ -23,7 +23,6 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "maxRecordsPerFile": "1000000",
-    "compression": "gzip",
 }
 # Quoted fields may hold line breaks, so each file is read from its start by one task. Files that
 # this module writes are kept small enough for that.
@@ -81,14 +80,15 @@ def directory_scan(spark: SparkSession, root: str, glob: str = "*.csv", schema:
     return df.withColumn("object_key", object_key(F.col("_metadata.file_path")))
 
 
-def month_split_write(df: DataFrame, ts_col: str, root: str) -> DataFrame:
+def month_split_write(df: DataFrame, ts_col: str, root: str, compression: str = "none") -> DataFrame:
     """Write one slice per month of year (``month_name=<name>``) in one pass; undated rows go nowhere.
 
     Rows are first gathered by month, large months in several parts, so the number of files follows
     the size of the data. Returns the rows written, with ``month_name``.
     """
     named = df.withColumn("month_name", month_name(ts_col)).where(F.col("month_name").isNotNull())
-    named.hint("rebalance", "month_name").write.mode("overwrite").options(**CSV_WRITE_OPTIONS).partitionBy("month_name").csv(root)
+    (named.hint("rebalance", "month_name").write.mode("overwrite").options(**CSV_WRITE_OPTIONS, compression=compression)
+     .partitionBy("month_name").csv(root))
     return named
 
 
@@ -107,7 +107,7 @@ def compact_partitions(df: DataFrame, by: str, source: str, root: str, max_recor
     row is shuffled or sorted; values are written side by side. ``max_records_per_file`` caps file size when a
     value is too large for one file. Values must be plain names, and ``root`` must not be ``source``.
     """
-    options = CSV_WRITE_OPTIONS | {"maxRecordsPerFile": str(max_records_per_file or 0)}
+    options = CSV_WRITE_OPTIONS | {"maxRecordsPerFile": str(max_records_per_file or 0), "compression": "gzip"}
     df.limit(0).write.mode("overwrite").options(**options).partitionBy(by).csv(root)
     files = df.sparkSession.read.format("binaryFile").load(source)
     values = [r[0] for r in files.select(by).distinct().collect()] if by in files.columns else []
@@ -130,7 +130,7 @@ def indexed_csv_write(df: DataFrame, order: Sequence[str], root: str, by: Sequen
     return numbered.select(*cols)
 
 
-def land_dataset(df: DataFrame, key_col: str, root: str) -> None:
+def land_dataset(df: DataFrame, key_col: str, root: str, compression: str = "none") -> None:
     """Land rows under their object key, replacing only the keys present in ``df``.
 
     Each key is a folder ``<key_col>=<key>`` of CSV parts written in parallel; a rerun
@@ -138,7 +138,7 @@ def land_dataset(df: DataFrame, key_col: str, root: str) -> None:
     first gathered by key, so that small keys do not fall into one file per task.
     """
     (df.hint("rebalance", key_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .options(**CSV_WRITE_OPTIONS).partitionBy(key_col).csv(root))
+     .options(**CSV_WRITE_OPTIONS, compression=compression).partitionBy(key_col).csv(root))
 
 
 def landed_keys(spark: SparkSession, landing: str) -> DataFrame:
